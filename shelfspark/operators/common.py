@@ -48,11 +48,33 @@ def number_rows(
     )
     w = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = tagged.join(offsets, on=["_pid", *partition_by], how="inner")
+    joined = join_null_safe(tagged, offsets, ["_pid", *partition_by], "inner")
     pos = (F.col("_mid") - F.col("_first") + F.col("_before") + 1).cast("int")
     return joined.withColumn(name, pos).drop("_pid", "_mid", "_first", "_before")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; keeps one copy of the keys.
+
+    Grant and catalogue keys may be NULL in dirty rows; a plain equi-join would
+    silently drop them.
+    """
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return out
+    if how in ("right", "right_outer", "full", "full_outer", "outer"):
+        for k in keys:
+            out = out.withColumn(k, F.coalesce(left[k], F.col(f"_r_{k}")))
+    return out.drop(*[f"_r_{k}" for k in keys])
+
+
 def top_k_per_group(
     df: DataFrame,
     partition_by: Sequence[str],
