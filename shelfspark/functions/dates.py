@@ -22,7 +22,7 @@ BR_DATE_RE = r"^\d{2}/\d{2}/\d{4}$"
 
 def _try_date(c: Column, fmt: str) -> Column:
     # try_to_date returns NULL instead of failing on impossible dates.
-    return F.try_to_date(c, F.lit(fmt))
+    return F.try_to_date(c, fmt)
 
 
 def iso_date(c: str | Column) -> Column:

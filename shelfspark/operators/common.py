@@ -37,20 +37,20 @@ def number_rows(
     keys = [F.col(c) for c in partition_by]
     sort_keys = [c.asc_nulls_first() for c in keys] + _cols(order)
     ranged = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
+    tagged = ranged.withColumn("__nr_pid", F.spark_partition_id()).withColumn(
+        "__nr_mid", F.monotonically_increasing_id()
     )
     # One row per (partition, group): where the group starts in that partition
     # and how many of its rows the partition holds. A group spans at most all
     # partitions, so the offsets window below is bounded per group.
-    stats = tagged.groupBy("_pid", *partition_by).agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    stats = tagged.groupBy("__nr_pid", *partition_by).agg(
+        F.min("__nr_mid").alias("__nr_first"), F.count(F.lit(1)).alias("__nr_n")
     )
-    w = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = join_null_safe(tagged, offsets, ["_pid", *partition_by], "inner")
-    pos = (F.col("_mid") - F.col("_first") + F.col("_before") + 1).cast("int")
-    return joined.withColumn(name, pos).drop("_pid", "_mid", "_first", "_before")
+    w = Window.partitionBy(*partition_by).orderBy("__nr_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.withColumn("__nr_before", F.coalesce(F.sum("__nr_n").over(w), F.lit(0))).drop("__nr_n")
+    joined = join_null_safe(tagged, offsets, ["__nr_pid", *partition_by], "inner")
+    pos = (F.col("__nr_mid") - F.col("__nr_first") + F.col("__nr_before") + 1).cast("int")
+    return joined.withColumn(name, pos).drop("__nr_pid", "__nr_mid", "__nr_first", "__nr_before")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
