@@ -238,17 +238,13 @@ def grant_all(
 ) -> DataFrame:
     """Give every listed user all pages and every raw non-blank division value."""
     raw_div = F.when(trimmed_or_null("division").isNotNull(), F.col("division"))
-    targets = F.concat(
-        F.transform(_str_array(PAGES), lambda p: F.struct(F.lit("page").alias("kind"), p.alias("target"))),
-        F.transform(
-            _all_divisions(records, raw_div), lambda d: F.struct(F.lit("division").alias("kind"), d.alias("target"))
-        ),
-    )
-    wanted = usernames.select("username").distinct().select("username", F.explode(targets).alias("t")).select(
-        F.col("t.kind").alias("kind"), "username", F.col("t.target").alias("target")
+    listed = usernames.select("username").distinct()
+    pages = listed.select(F.lit("page").alias("kind"), "username", F.explode(_str_array(PAGES)).alias("target"))
+    divs = listed.select(
+        F.lit("division").alias("kind"), "username", F.explode(_all_divisions(records, raw_div)).alias("target")
     )
     current = current_grant_pairs(page_grants, division_grants)
-    new = wanted.join(current, _KEY, "left_anti")
+    new = pages.unionByName(divs).join(current, _KEY, "left_anti")
     return current.withColumn("added", F.lit(False)).unionByName(new.withColumn("added", F.lit(True)))
 
 
@@ -282,7 +278,8 @@ def reconcile_grants(page_grants: DataFrame, desired: DataFrame, scopes: DataFra
     want = desired.select("page", "username").distinct().join(scope, "username", "left_semi").withColumn("_w", F.lit(True))
     j = scoped.join(want, ["page", "username"], "full_outer")
     state = F.when(F.col("_b") & F.col("_w"), "kept").when(F.col("_b"), "removed").otherwise("added")
-    return unscoped.withColumn("state", F.lit("kept")).unionByName(j.select("page", "username", state.alias("state")))
+    kept = unscoped.select("page", "username", F.lit("kept").alias("state"))
+    return kept.unionByName(j.select("page", "username", state.alias("state")))
 
 
 def append_grant_audit(
