@@ -46,12 +46,20 @@ HEADER_ALIASES = {
     "notes": ("observacoes", "observacao"),
 }
 
+# Fields a keyed merge overwrites, NULLs included.
+MERGED_FIELDS = (
+    "collection", "title", "notation", "shelf", "registered_on", "located_on", "notes", "division", "located",
+)
+
 # Spreadsheet texts read as "located = yes".
 LOCATED_YES = ("sim", "s", "true", "1", "yes")
 
 # Longest text a catalogue column holds.
 MAX_TEXT = 255
 
+# Rows a worksheet can hold; bounds the row numbers of one uploaded file.
+SHEET_ROWS = 1_048_576
+
 
 def _alias_table(spark: SparkSession, aliases: dict) -> DataFrame:
     rows = [(a, f) for f, names in aliases.items() for a in names]
@@ -143,8 +151,11 @@ def clean_rows(conformed: DataFrame) -> DataFrame:
 
 def check_domains(upload_files: DataFrame, upload_rows: DataFrame, divisions=DIVISIONS) -> DataFrame:
     """Accept or reject each upload file whole, with the first failing reason."""
-    pos = header_positions(upload_files)
-    rows = clean_rows(conform_headers(upload_files, upload_rows))
+    return check_cleaned(header_positions(upload_files), clean_rows(conform_headers(upload_files, upload_rows)), divisions)
+
+
+def check_cleaned(pos: DataFrame, rows: DataFrame, divisions=DIVISIONS) -> DataFrame:
+    """``check_domains`` over precomputed header positions and cleaned rows."""
     valid = rows.where(F.col("outcome") == "valid")
     too_long = F.lit(False)
     for c in ("collection", "code", "notation", "shelf", "division"):
@@ -167,9 +178,29 @@ def check_domains(upload_files: DataFrame, upload_rows: DataFrame, divisions=DIV
 
 def accepted_valid_rows(upload_files: DataFrame, upload_rows: DataFrame) -> DataFrame:
     """Valid cleaned rows of accepted files."""
-    rows = clean_rows(conform_headers(upload_files, upload_rows)).where(F.col("outcome") == "valid")
-    acc = check_domains(upload_files, upload_rows).where("accepted").select("source_file")
-    return rows.join(acc, "source_file", "left_semi")
+    return prepare_upload(upload_files, upload_rows).valid
+
+
+class UploadBatch:
+    """The shared stages of one upload run, built once and reused by every
+    output (outcomes, summary, new catalogue, audit)."""
+
+    def __init__(self, upload_files: DataFrame, upload_rows: DataFrame, divisions=DIVISIONS):
+        self.positions = header_positions(upload_files)
+        usable = self.positions.where(F.col("code_pos").isNotNull() & F.col("division_pos").isNotNull())
+        rows = distinct_upload_rows(upload_rows).join(usable, "source_file", "inner")
+        self.conformed = rows.select(
+            "source_file", "row_no",
+            *[F.try_element_at("cells", F.col(f"{f}_pos")).alias(f) for f in UPLOAD_FIELDS],
+        )
+        self.clean = clean_rows(self.conformed)
+        self.checked = check_cleaned(self.positions, self.clean, divisions)
+        accepted = self.checked.where("accepted").select("source_file")
+        self.valid = self.clean.where(F.col("outcome") == "valid").join(accepted, "source_file", "left_semi")
+
+
+def prepare_upload(upload_files: DataFrame, upload_rows: DataFrame, divisions=DIVISIONS) -> UploadBatch:
+    return UploadBatch(upload_files, upload_rows, divisions)
 
 
 def _max_id(records: DataFrame):
@@ -177,31 +208,47 @@ def _max_id(records: DataFrame):
     return records.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("m")).scalar()
 
 
-def upsert_records(records: DataFrame, valid_rows: DataFrame) -> DataFrame:
-    """Outcome of the keyed merge for every valid row, applied in
-    (source_file, row_no) order: 'updated' when its code already exists or an
-    earlier row brought it, else 'inserted' with a new id above every id.
+def assign_codes(records: DataFrame, valid_rows: DataFrame, upload_files: DataFrame) -> DataFrame:
+    """One row per code among the valid upload rows, applied in
+    (source_file, row_no) order: the first and last row, the final values
+    (last row wins, NULLs included), how many rows carry it, and the record it
+    lands on: the existing record with exactly that code, or a new id.
 
-    Work is per code: the first row of each code (``min`` of the row order,
-    aggregated partially) and one lookup of existing codes. A code repeated on a
-    large share of the rows is reduced to one row before any join.
+    New ids are ``max(id) + file_rank * SHEET_ROWS + row_no`` of the code's
+    first row: distinct (a sheet has at most ``SHEET_ROWS`` rows), above every
+    existing id and stable under re-execution, without numbering all rows.
+    Everything is one partial aggregation per code, so a code repeated on a
+    large share of the rows shrinks to one row before any join.
     """
     order = F.struct("source_file", "row_no")
-    first = valid_rows.groupBy("code").agg(F.min(order).alias("_first"))
-    existing = records.where(F.col("code").isNotNull()).select(F.col("code"), F.col("id").alias("_rid"))
-    codes = first.join(existing, "code", "left")
-    new_codes = codes.where(F.col("_rid").isNull())
-    numbered = number_rows(
-        new_codes.select("code", "_first", F.col("_first.source_file").alias("_f"), F.col("_first.row_no").alias("_r")),
-        [F.asc("_f"), F.asc("_r")],
-        name="_n",
+    per_code = valid_rows.groupBy("code").agg(
+        F.min(order).alias("_first"),
+        F.max_by(F.struct(*MERGED_FIELDS), order).alias("_v"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    existing = records.where(F.col("code").isNotNull()).select(F.col("code").alias("_ecode"), F.col("id").alias("_rid"))
+    # Files are ranked from the (small) upload register, not from the rows.
+    files = upload_files.select("source_file").distinct()
+    ranks = number_rows(files, [F.asc("source_file")], name="_file_rank")
+    j = per_code.join(existing, per_code["code"] == existing["_ecode"], "left").join(
+        ranks, F.col("_first.source_file") == ranks["source_file"], "left"
+    )
+    new_id = _max_id(records) + (F.col("_file_rank").cast("long") - 1) * F.lit(SHEET_ROWS) + F.col("_first.row_no")
+    return j.select(
+        "code", "_first", "_v", "_rows",
+        F.col("_rid").isNull().alias("_new"),
+        F.coalesce(F.col("_rid"), new_id).cast("long").alias("record_id"),
     )
-    new_ids = numbered.select("code", (_max_id(records) + F.col("_n")).alias("_nid"))
-    per_code = codes.join(new_ids, "code", "left").select(
-        "code", "_first", F.coalesce("_rid", "_nid").alias("record_id"), F.col("_rid").isNotNull().alias("_existed")
+
+
+def upsert_records(valid_rows: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Outcome of the keyed merge for every valid row: 'updated' when its code
+    already exists or an earlier row brought it, else 'inserted'."""
+    per_code = assigned
+    j = valid_rows.select("source_file", "row_no", "code").join(
+        per_code.select("code", "_first", "_new", "record_id"), "code", "inner"
     )
-    j = valid_rows.select("source_file", "row_no", "code").join(per_code, "code", "inner")
-    inserted = ~F.col("_existed") & (F.struct("source_file", "row_no") == F.col("_first"))
+    inserted = F.col("_new") & (F.struct("source_file", "row_no") == F.col("_first"))
     return j.select(
         "source_file", "row_no", "code",
         F.when(inserted, "inserted").otherwise("updated").alias("outcome"),
@@ -229,46 +276,32 @@ def ingest_summary(checked: DataFrame, keyed_rows: DataFrame, outcomes: DataFram
     )
 
 
-MERGED_FIELDS = (
-    "collection", "title", "notation", "shelf", "registered_on", "located_on", "notes", "division", "located",
-)
-
-
-def apply_upload(records: DataFrame, valid_rows: DataFrame, outcomes: DataFrame, actor: str, now: dt.datetime) -> DataFrame:
-    """The new catalogue after applying valid rows of accepted files.
+def apply_upload(records: DataFrame, assigned: DataFrame, actor: str, now: dt.datetime) -> DataFrame:
+    """The new catalogue after applying the per-code results of ``assign_codes``.
 
-    Per code, the last row (by source_file, row_no) holds the final values,
-    NULLs included. Existing records keep id and ``inserted_*`` and get
-    ``updated_*``; new codes become records with the ids ``upsert_records``
-    gave them, stamped as updated too when a later row rewrote them.
+    Existing records keep id and ``inserted_*`` and get the final values and
+    ``updated_*``; new codes become records, stamped as updated too when a
+    later row rewrote them. Other records are unchanged.
     """
-    order = F.struct("source_file", "row_no")
-    payload = F.struct(*MERGED_FIELDS)
-    last = valid_rows.groupBy("code").agg(F.max_by(payload, order).alias("_v"), F.count(F.lit(1)).alias("_rows"))
-    ids = outcomes.groupBy("code").agg(
-        F.first("record_id").alias("record_id"), F.bool_or(F.col("outcome") == "inserted").alias("_new")
-    )
-    per_code = last.join(ids, "code", "inner")
     now_lit = ts_lit(now)
-    upd = per_code.where(~F.col("_new")).select(F.col("code").alias("_code"), "_v")
+    upd = assigned.where(~F.col("_new")).select(F.col("code").alias("_code"), "_v")
     merged = records.join(upd, records["code"] == upd["_code"], "left")
     hit = F.col("_code").isNotNull()
     cols = []
     for c in records.columns:
         if c in MERGED_FIELDS:
-            cols.append(F.when(hit, F.col(f"_v.{c}")).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(hit, F.col(f"_v.{c}")).otherwise(records[c]).alias(c))
         elif c == "updated_by":
-            cols.append(F.when(hit, F.lit(actor)).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(hit, F.lit(actor)).otherwise(records[c]).alias(c))
         elif c == "updated_at":
-            cols.append(F.when(hit, now_lit).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(hit, now_lit).otherwise(records[c]).alias(c))
         else:
-            cols.append(F.col(c))
+            cols.append(records[c])
     updated = merged.select(*cols)
-    fresh = per_code.where("_new").select(
+    fresh = assigned.where("_new").select(
         F.col("record_id").alias("id"),
-        *[F.col(f"_v.{c}").alias(c) for c in ("collection", "title")],
         "code",
-        *[F.col(f"_v.{c}").alias(c) for c in ("notation", "shelf", "registered_on", "located_on", "notes", "division", "located")],
+        *[F.col(f"_v.{c}").alias(c) for c in MERGED_FIELDS],
         F.lit(actor).alias("inserted_by"),
         now_lit.alias("inserted_at"),
         F.when(F.col("_rows") > 1, F.lit(actor)).alias("updated_by"),
@@ -340,7 +373,8 @@ def entry_values(valid: DataFrame) -> DataFrame:
 
 def upsert_entries(records: DataFrame, entries: DataFrame, now: dt.datetime) -> DataFrame:
     """Apply valid manual entries: keyed by exact code they update or insert
-    (later repeats of a new code update it); notation-only entries always insert."""
+    (later repeats of a new code update it); notation-only entries always insert.
+    New records get ``max(id) + seq`` of the entry that created them."""
     vals = entry_values(validate_entries(entries).where(F.col("outcome") == "valid"))
     keyed = vals.where(F.col("code").isNotNull())
     loose = vals.where(F.col("code").isNull())
@@ -378,8 +412,10 @@ def upsert_entries(records: DataFrame, entries: DataFrame, now: dt.datetime) ->
         F.lit(None).cast("string").alias("updated_by"), F.lit(None).cast("timestamp_ntz").alias("updated_at"),
         *MERGED_FIELDS,
     )
-    fresh = number_rows(new_keyed.unionByName(new_loose), [F.asc("_order")], name="_n")
+    # New ids: the maximum id plus the seq of the entry that created the record
+    # (entries have distinct seqs), so no global numbering is needed.
+    fresh = new_keyed.unionByName(new_loose)
     fresh = fresh.select(
-        (_max_id(records) + F.col("_n")).cast("long").alias("id"), "*", now_lit.alias("inserted_at")
-    ).drop("_n", "_order")
+        (_max_id(records) + F.col("_order")).cast("long").alias("id"), "*", now_lit.alias("inserted_at")
+    ).drop("_order")
     return updated.unionByName(fresh.select(*records.columns))

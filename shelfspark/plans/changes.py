@@ -49,35 +49,34 @@ def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.check_domains(*_upload(spark, tables_dir))
 
 
-def upsert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _ingest(spark: SparkSession, tables_dir: str):
     files, rows = _upload(spark, tables_dir)
-    records = read_table(spark, tables_dir, "records", ["id", "code"])
-    return I.upsert_records(records, I.accepted_valid_rows(files, rows))
+    records = read_table(spark, tables_dir, "records")
+    batch = I.prepare_upload(files, rows)
+    assigned = I.assign_codes(records, batch.valid, files)
+    outcomes = I.upsert_records(batch.valid, assigned)
+    summary = I.ingest_summary(batch.checked, batch.clean, outcomes)
+    return records, batch, assigned, outcomes, summary
 
 
-def _ingest(spark: SparkSession, tables_dir: str, actor: str, now: dt.datetime):
-    files, rows = _upload(spark, tables_dir)
-    records = read_table(spark, tables_dir, "records")
-    valid = I.accepted_valid_rows(files, rows)
-    outcomes = I.upsert_records(records, valid)
-    checked = I.check_domains(files, rows)
-    summary = I.ingest_summary(checked, I.require_keys(I.conform_headers(files, rows)), outcomes)
-    return records, valid, outcomes, checked, summary
+def upsert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each valid row of the accepted uploads lands: inserted or updated."""
+    return _ingest(spark, tables_dir)[3]
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest(spark, tables_dir, UPLOAD_ACTOR, CHANGE_TIME)[4]
+    return _ingest(spark, tables_dir)[4]
 
 
 def upload_ingest(spark: SparkSession, tables_dir: str, actor=UPLOAD_ACTOR, now=CHANGE_TIME) -> DataFrame:
     """The catalogue after loading every accepted upload file."""
-    records, valid, outcomes, _checked, _summary = _ingest(spark, tables_dir, actor, now)
-    return I.apply_upload(records, valid, outcomes, actor, now)
+    records, _batch, assigned, _outcomes, _summary = _ingest(spark, tables_dir)
+    return I.apply_upload(records, assigned, actor, now)
 
 
 def append_audit_events(spark: SparkSession, tables_dir: str, actor=UPLOAD_ACTOR, now=CHANGE_TIME) -> DataFrame:
     """Audit rows, one per accepted upload file, with its ingest counts."""
-    summary = _ingest(spark, tables_dir, actor, now)[4]
+    summary = _ingest(spark, tables_dir)[4]
     return I.upload_audit_events(summary, read_table(spark, tables_dir, "audit_log", ["id"]), actor, now)
 
 

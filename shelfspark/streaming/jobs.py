@@ -231,10 +231,11 @@ def stream_uploads(
             rows.select("source_file").distinct(), "source_file", "left_semi"
         )
         records = _read_version(s, f"{out}/records", batch_id, records_path, RECORDS)
-        checked = I.check_domains(files, rows)
-        valid = I.accepted_valid_rows(files, rows)
-        outcomes = I.upsert_records(records, valid)
-        summary = I.ingest_summary(checked, I.require_keys(I.conform_headers(files, rows)), outcomes)
+        prepared = I.prepare_upload(files, rows)
+        checked = prepared.checked
+        assigned = I.assign_codes(records, prepared.valid, files).persist()
+        outcomes = I.upsert_records(prepared.valid, assigned)
+        summary = I.ingest_summary(checked, prepared.clean, outcomes)
         _overwrite(checked.where(~F.col("accepted")), batch_path(f"{out}/quarantine", batch_id))
         _overwrite(summary, batch_path(f"{out}/summary", batch_id))
         audit = summary.select(
@@ -247,8 +248,9 @@ def stream_uploads(
             )).alias("details"),
         )
         _overwrite(audit, batch_path(f"{out}/audit", batch_id))
-        _overwrite(I.apply_upload(records, valid, outcomes, actor, now), batch_path(f"{out}/records", batch_id))
+        _overwrite(I.apply_upload(records, assigned, actor, now), batch_path(f"{out}/records", batch_id))
         _overwrite(applied.unionByName(files.select("source_file")).distinct(), batch_path(f"{out}/applied_files", batch_id))
+        assigned.unpersist()
         rows.unpersist()
 
     return _start(rows_stream, run, checkpoint, trigger, "uploads")
