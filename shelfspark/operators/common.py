@@ -23,6 +23,32 @@ def _cols(cs: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``). When the
+    session names none, a folder under the SQL warehouse is used, which is
+    shared storage on a cluster."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used where later steps must see exactly the same rows in exactly the same
+    partitions (positions derived from partition ids), and to cut long
+    lineages; a lost executor then re-reads files instead of recomputing.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -31,14 +57,20 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``: 1-based position of each row within its group by ``order``.
 
-    ``order`` must be a total order within a group (end it with a unique key), so
-    that recomputing a lost partition numbers its rows the same way.
+    ``order`` must be a total order within a group (end it with a unique key).
+
+    The rows are range-partitioned on (group, order) and sorted, so a hot group
+    spreads over many tasks, and each row is tagged with its partition and its
+    index there. The tagged rows are materialized once: range bounds come from
+    sampling, so two evaluations could place rows differently. Positions are
+    then the index inside the partition plus the number of rows of the same
+    group in earlier partitions, from a small per-(partition, group) table.
     """
     keys = [F.col(c) for c in partition_by]
     sort_keys = [c.asc_nulls_first() for c in keys] + _cols(order)
     ranged = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    tagged = ranged.withColumn("__nr_pid", F.spark_partition_id()).withColumn(
-        "__nr_mid", F.monotonically_increasing_id()
+    tagged = materialize(
+        ranged.withColumn("__nr_pid", F.spark_partition_id()).withColumn("__nr_mid", F.monotonically_increasing_id())
     )
     # One row per (partition, group): where the group starts in that partition
     # and how many of its rows the partition holds. A group spans at most all
