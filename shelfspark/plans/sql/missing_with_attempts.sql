@@ -5,7 +5,7 @@ WITH a AS (
 ), c AS (SELECT * FROM a WHERE st IN ('PROCURANDO', 'NAO_ENCONTRADO', 'ENCONTRADO')),
 per AS (
   SELECT record_id, count(*) AS attempts, count(*) FILTER (WHERE st = 'ENCONTRADO') AS successful,
-         arg_max(st, (created_at, id)) AS last_status, arg_max(created_at, (created_at, id)) AS last_attempt_at
+         arg_max({'s': st}, (created_at, id)).s AS last_status, max(created_at) AS last_attempt_at
   FROM c GROUP BY record_id
 )
 SELECT r.id, r.code, trim(r.division) AS division, coalesce(per.attempts, 0) AS attempts,
