@@ -117,13 +117,18 @@ def fold_text(c: str | Column) -> Column:
     c = F.coalesce(col(c), F.lit(""))
     c = strip(F.regexp_replace(c, "\u00a0", " "))
     c = F.lower(strip_accents(c))
-    return F.regexp_replace(c, r"(?U)\s+", " ")
+    return F.regexp_replace(c, rf"(?U){_WS}+", " ")
+
+
+# Space characters whose compatibility decomposition is a plain space.
+_SPACE_LIKE_RE = r"[\x{00a0}\x{2000}-\x{200a}\x{202f}\x{205f}\x{3000}]"
 
 
 def slugify(c: str | Column) -> Column:
     """Machine-safe slug: no accents, lower case, space '-' '/' to '_', other
     non-word characters dropped. NULL stays NULL."""
-    c = F.lower(strip_accents(col(c)))
+    c = F.regexp_replace(col(c), _SPACE_LIKE_RE, " ")
+    c = F.lower(strip_accents(c))
     c = F.regexp_replace(c, r"[ \-/]", "_")
     return F.regexp_replace(c, r"(?U)[^\p{L}\p{Nd}_]", "")
 
