@@ -107,10 +107,12 @@ def decode_first_sheet(data: bytes) -> Iterator[tuple[int, list]]:
 
 
 def _trim_trailing(values: list) -> list:
+    """Drop trailing empty cells. A cell holding empty text stays '' so that
+    text round-trips exactly; only an absent cell is NULL."""
     out = list(values)
-    while out and (out[-1] is None or out[-1] == ""):
+    while out and out[-1] is None:
         out.pop()
-    return [None if v == "" else v for v in out]
+    return out
 
 
 def encode_workbook(sheet_name: str, rows: Iterator[tuple[int, Sequence]]) -> bytes:
@@ -226,8 +228,8 @@ def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Rows of the first sheet of every workbook under ``path``: file name,
-    sheet row number, the header row and the row's cells, all as text (empty
-    cells NULL, trailing empties dropped). The header row itself is not a row."""
+    sheet row number, the header row and the row's cells, all as text (absent
+    cells NULL, trailing ones dropped). The header row itself is not a row."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
     # One workbook per task: round-robin the (few, large) files over partitions.
     n = max(files.select("path").count(), 1)
