@@ -423,8 +423,10 @@ def redelivered_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
-def approx_daily_searchers(attempts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct searchers per day (relative sd ``rsd``)."""
+def approx_daily_searchers(attempts: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog estimate of distinct searchers per day (relative sd ``rsd``,
+    so a 5% error is 2.5 standard deviations; small days are counted exactly by
+    the sketch's sparse range)."""
     counted = counted_attempts(attempts)
     return counted.groupBy(F.to_date("created_at").alias("day")).agg(
         F.approx_count_distinct("created_by", rsd=rsd).cast("double").alias("searchers")
