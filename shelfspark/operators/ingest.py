@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date, ts_lit, upload_date
@@ -61,25 +61,24 @@ MAX_TEXT = 255
 SHEET_ROWS = 1_048_576
 
 
-def _alias_table(spark: SparkSession, aliases: dict) -> DataFrame:
-    rows = [(a, f) for f, names in aliases.items() for a in names]
-    return spark.createDataFrame(rows, "alias string, field string")
-
-
 def header_positions(upload_files: DataFrame, aliases: dict = HEADER_ALIASES) -> DataFrame:
     """Per file, the 1-based cell position of each field (NULL when absent).
-    The leftmost header that folds to an alias of a field wins."""
-    spark = upload_files.sparkSession
-    heads = upload_files.select("source_file", F.posexplode("headers").alias("_pos", "_h"))
-    heads = heads.where(F.col("_h").isNotNull()).withColumn("alias", fold_text("_h"))
-    matched = heads.join(F.broadcast(_alias_table(spark, aliases)), "alias", "inner")
-    firsts = matched.groupBy("source_file", "field").agg(F.min("_pos").alias("_pos"))
-    per_file = firsts.groupBy("source_file").agg(F.map_from_entries(F.collect_list(F.struct("field", "_pos"))).alias("_m"))
-    files = upload_files.select("source_file").join(per_file, "source_file", "left")
-    return files.select(
-        "source_file",
-        *[(F.try_element_at(F.col("_m"), F.lit(f)) + 1).alias(f"{f}_pos") for f in UPLOAD_FIELDS],
-    )
+    The leftmost header that folds to an alias of a field wins.
+
+    A plain projection over the file register: the headers are folded with a
+    lambda over the array and each field takes the first matching position, so
+    no explode, join or shuffle is needed.
+    """
+    folded = F.transform("headers", lambda h: F.when(h.isNotNull(), fold_text(h)))
+
+    def matches(names):
+        return lambda h: F.coalesce(h.isin(*names), F.lit(False))
+
+    cols = []
+    for f in UPLOAD_FIELDS:
+        hit = F.array_position(F.transform("_folded", matches(aliases[f])), True)
+        cols.append(F.when(hit > 0, hit.cast("int")).alias(f"{f}_pos"))
+    return upload_files.select("source_file", folded.alias("_folded")).select("source_file", *cols)
 
 
 def distinct_upload_rows(upload_rows: DataFrame) -> DataFrame:
