@@ -36,7 +36,7 @@ def upload_date(c: str | Column) -> Column:
     s = strip(col(c))
     return (
         F.when(s.rlike(ISO_DATE_RE), _try_date(s, "yyyy-MM-dd"))
-        .when(s.rlike(ISO_DATETIME_RE), _try_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
+        .when(s.rlike(ISO_DATETIME_RE), F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))))
         .when(s.rlike(BR_DATE_RE), _try_date(s, "dd/MM/yyyy"))
     )
 
