@@ -56,6 +56,12 @@ def is_located(located: str | Column = "located") -> Column:
     return F.coalesce(col(located), F.lit(False))
 
 
+def located_true(located: str | Column = "located") -> Column:
+    """Filter form of the located rule: ``located = true`` drops NULL and false
+    alike and, unlike ``coalesce``, is pushed down to the Parquet scan."""
+    return col(located) == F.lit(True)
+
+
 def flag_missing(located: str | Column = "located") -> Column:
     return ~is_located(located)
 

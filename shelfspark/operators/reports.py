@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import add_months, as_date, trailing_year_start, ts_lit
 from ..functions.rules import (
     FOUND, accepted_status, count_if, exact_note_missing, flag_missing, is_located,
-    note_missing, percent,
+    located_true, note_missing, percent,
 )
 from ..functions.text import division_key, division_upper_key, format_count_br, is_blank, trim_spaces
 from .common import day_spine, month_spine, number_rows, top_k, top_k_per_group
@@ -198,7 +198,7 @@ def finds_this_month(records: DataFrame, as_of: str | dt.date, k: int = 200) ->
     first = d.replace(day=1)
     last = add_months(first, 1) - dt.timedelta(days=1)
     found = records.where(
-        is_located() & (F.col("located_on") >= F.lit(first)) & (F.col("located_on") <= F.lit(last))
+        located_true() & (F.col("located_on") >= F.lit(first)) & (F.col("located_on") <= F.lit(last))
     ).select(
         "id", "code", "title", F.upper(trim_spaces("division")).alias("division"), "located_on", "updated_by"
     )
@@ -235,7 +235,7 @@ def division_daily_intake(records: DataFrame, as_of: str | dt.date) -> DataFrame
 def division_daily_finds(records: DataFrame, as_of: str | dt.date) -> DataFrame:
     start = trailing_year_start(as_of).date()
     return (
-        _with_division(records.where(is_located() & (F.col("located_on") >= F.lit(start))))
+        _with_division(records.where(located_true() & (F.col("located_on") >= F.lit(start))))
         .groupBy(F.col("_division").alias("division"), "located_on")
         .agg(F.count(F.lit(1)).alias("found"))
     )
@@ -288,7 +288,7 @@ def division_recent_finds(records: DataFrame, as_of: str | dt.date) -> DataFrame
     """
     start = trailing_year_start(as_of).date()
     cols = records.columns
-    found = _with_division(records.where(is_located() & (F.col("located_on") >= F.lit(start))))
+    found = _with_division(records.where(located_true() & (F.col("located_on") >= F.lit(start))))
     found = found.withColumnRenamed("_division", "division_key")
     numbered = number_rows(found, [F.desc("located_on"), F.desc("id")], partition_by=["division_key"])
     return numbered.select("division_key", "pos", *cols)
