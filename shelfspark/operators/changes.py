@@ -32,10 +32,19 @@ def _flag(c: str) -> Column:
 
 
 def _overlay(
-    records: DataFrame, latest: DataFrame, key: str, fields, stamp_by: Column | None, stamp_at: Column | None
+    records: DataFrame, latest: DataFrame, key: str, fields, stamp_by: Column | None, stamp_at: Column | None,
+    _checked: bool = False,
 ) -> DataFrame:
     """Left-join ``latest`` (one row per key with struct ``_v``) onto records and
-    take the struct's fields where it matched."""
+    take the struct's fields where it matched.
+
+    Records whose key is NULL can match nothing; they bypass the join instead
+    of all hashing to one partition of it.
+    """
+    if key != "id" and not _checked:
+        keyed = records.where(F.col(key).isNotNull())
+        unkeyed = records.where(F.col(key).isNull())
+        return _overlay(keyed, latest, key, fields, stamp_by, stamp_at, _checked=True).unionByName(unkeyed)
     j = records.join(latest, records[key] == latest["_key"], "left")
     hit = F.col("_key").isNotNull()
     cols = []

@@ -284,19 +284,23 @@ def apply_upload(records: DataFrame, assigned: DataFrame, actor: str, now: dt.da
     """
     now_lit = ts_lit(now)
     upd = assigned.where(~F.col("_new")).select(F.col("code").alias("_code"), "_v")
-    merged = records.join(upd, records["code"] == upd["_code"], "left")
+    # Records without a code can match nothing; they skip the join rather than
+    # all hashing to one of its partitions.
+    unkeyed = records.where(F.col("code").isNull())
+    records_keyed = records.where(F.col("code").isNotNull())
+    merged = records_keyed.join(upd, records_keyed["code"] == upd["_code"], "left")
     hit = F.col("_code").isNotNull()
     cols = []
     for c in records.columns:
         if c in MERGED_FIELDS:
-            cols.append(F.when(hit, F.col(f"_v.{c}")).otherwise(records[c]).alias(c))
+            cols.append(F.when(hit, F.col(f"_v.{c}")).otherwise(records_keyed[c]).alias(c))
         elif c == "updated_by":
-            cols.append(F.when(hit, F.lit(actor)).otherwise(records[c]).alias(c))
+            cols.append(F.when(hit, F.lit(actor)).otherwise(records_keyed[c]).alias(c))
         elif c == "updated_at":
-            cols.append(F.when(hit, now_lit).otherwise(records[c]).alias(c))
+            cols.append(F.when(hit, now_lit).otherwise(records_keyed[c]).alias(c))
         else:
-            cols.append(records[c])
-    updated = merged.select(*cols)
+            cols.append(records_keyed[c])
+    updated = merged.select(*cols).unionByName(unkeyed)
     fresh = assigned.where("_new").select(
         F.col("record_id").alias("id"),
         "code",
@@ -387,19 +391,21 @@ def upsert_entries(records: DataFrame, entries: DataFrame, now: dt.datetime) ->
     per_code = per_code.join(existing, per_code["code"] == existing["_code"], "left")
     now_lit = ts_lit(now)
     upd = per_code.where(F.col("_hit")).select("_code", "_v")
-    merged = records.join(upd, records["code"] == upd["_code"], "left")
+    unkeyed = records.where(F.col("code").isNull())
+    records_keyed = records.where(F.col("code").isNotNull())
+    merged = records_keyed.join(upd, records_keyed["code"] == upd["_code"], "left")
     hit = F.col("_v").isNotNull()
     cols = []
     for c in records.columns:
         if c in MERGED_FIELDS:
-            cols.append(F.when(hit, F.col(f"_v.{c}")).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(hit, F.col(f"_v.{c}")).otherwise(records_keyed[c]).alias(c))
         elif c == "updated_by":
-            cols.append(F.when(hit, F.col("_v.submitted_by")).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(hit, F.col("_v.submitted_by")).otherwise(records_keyed[c]).alias(c))
         elif c == "updated_at":
-            cols.append(F.when(hit, now_lit).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(hit, now_lit).otherwise(records_keyed[c]).alias(c))
         else:
-            cols.append(F.col(c))
-    updated = merged.select(*cols)
+            cols.append(records_keyed[c])
+    updated = merged.select(*cols).unionByName(unkeyed)
     new_keyed = per_code.where(F.col("_hit").isNull()).select(
         "code", F.col("_first_seq").alias("_order"), F.col("_first_by").alias("inserted_by"),
         F.when(F.col("_rows") > 1, F.col("_v.submitted_by")).alias("updated_by"),
