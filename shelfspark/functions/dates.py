@@ -46,6 +46,31 @@ def format_date_br(c: str | Column) -> Column:
     return F.coalesce(F.date_format(col(c), "dd/MM/yyyy"), F.lit(""))
 
 
+def format_text_date_br(c: str | Column) -> Column:
+    """Date text (ISO or day-first) as ``dd/MM/yyyy``; text that is not a date
+    passes through unchanged; NULL as ''."""
+    c = col(c)
+    s = strip(c)
+    parsed = F.when(s.rlike(ISO_DATE_RE), _try_date(s, "yyyy-MM-dd")).when(s.rlike(BR_DATE_RE), _try_date(s, "dd/MM/yyyy"))
+    return F.coalesce(F.date_format(parsed, "dd/MM/yyyy"), c, F.lit(""))
+
+
+def format_text_datetime_br(c: str | Column) -> Column:
+    """Date-time text (ISO with time, ISO date, or day-first with time) as
+    ``dd/MM/yyyy HH:mm``; a plain date gets no time; other text passes through."""
+    c = col(c)
+    s = strip(c)
+    ts = F.coalesce(
+        F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")),
+        F.try_to_timestamp(s, F.lit("dd/MM/yyyy HH:mm:ss")),
+        F.try_to_timestamp(s, F.lit("dd/MM/yyyy HH:mm")),
+    )
+    date_only = F.when(s.rlike(ISO_DATE_RE), _try_date(s, "yyyy-MM-dd"))
+    return F.coalesce(
+        F.date_format(ts, "dd/MM/yyyy HH:mm"), F.date_format(date_only, "dd/MM/yyyy"), c, F.lit("")
+    )
+
+
 def format_datetime_br(c: str | Column) -> Column:
     """Timestamp as ``dd/MM/yyyy HH:mm`` (seconds dropped); NULL as ''."""
     return F.coalesce(F.date_format(col(c), "dd/MM/yyyy HH:mm"), F.lit(""))

@@ -82,3 +82,14 @@ def test_like_pattern_keeps_wildcards_live(spark):
     assert got == [True, True, False, None]
     assert like_pattern("50\\%") == "%50\\%%"
     assert like_pattern("x\\y") == "%xy%"
+
+
+def test_text_date_formats(spark):
+    from shelfspark.functions.dates import format_text_date_br, format_text_datetime_br
+
+    df = _column(spark, ["2024-03-05", "05/03/2024", "not a date", None, "2024-03-05 14:07:09", "31/02/2024"])
+    got = [tuple(r) for r in df.select(format_text_date_br("s"), format_text_datetime_br("s")).collect()]
+    assert got == [
+        ("05/03/2024", "05/03/2024"), ("05/03/2024", "05/03/2024"), ("not a date", "not a date"), ("", ""),
+        ("2024-03-05 14:07:09", "05/03/2024 14:07"), ("31/02/2024", "31/02/2024"),
+    ]
