@@ -456,3 +456,38 @@ def distinct_divisions(records: DataFrame) -> DataFrame:
         ).alias("f")
     ).select("f.mode", "f.division").distinct()
     return number_rows(forms, [F.asc("division")], partition_by=["mode"]).select("mode", "pos", "division")
+
+
+def search_success_by_division(records: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per division: records searched at least once, records with a successful
+    search, the success rate, and how many searched records are still missing
+    by the flag. Attempts are reduced to one row per record before the join."""
+    per_record = counted_attempts(attempts).where(F.col("record_id").isNotNull()).groupBy("record_id").agg(
+        F.bool_or("successful").alias("_hit")
+    )
+    recs = _with_division(records.select("id", "division", "located"))
+    joined = recs.join(per_record, recs["id"] == per_record["record_id"], "inner")
+    agg = joined.groupBy(F.col("_division").alias("division")).agg(
+        F.count(F.lit(1)).alias("searched"),
+        count_if(F.col("_hit")).alias("found_by_search"),
+        count_if(flag_missing()).alias("still_missing"),
+    )
+    return agg.select(
+        "division", "searched", "found_by_search", percent("found_by_search", "searched").alias("pct_found"),
+        "still_missing",
+    )
+
+
+def stale_missing(records: DataFrame, attempts: DataFrame, as_of: str | dt.date, days: int = 180) -> DataFrame:
+    """Flag-missing records whose last counted search is older than ``days``
+    before ``as_of`` (or that were never searched): the reading room's queue,
+    oldest search first (never searched first of all), then by id."""
+    cutoff = dt.datetime.combine(as_date(as_of) - dt.timedelta(days=days), dt.time())
+    last = counted_attempts(attempts).where(F.col("record_id").isNotNull()).groupBy("record_id").agg(
+        F.max("created_at").alias("last_attempt_at")
+    )
+    missing = records.where(flag_missing()).select("id", "code", trim_spaces("division").alias("division"))
+    j = missing.join(last, missing["id"] == last["record_id"], "left")
+    stale = j.where(F.col("last_attempt_at").isNull() | (F.col("last_attempt_at") < ts_lit(cutoff)))
+    numbered = number_rows(stale, [F.asc_nulls_first("last_attempt_at"), F.asc("id")])
+    return numbered.select("pos", "id", "code", "division", "last_attempt_at")

@@ -166,3 +166,19 @@ def approx_top_notations(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def distinct_divisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.distinct_divisions(_records(spark, tables_dir, "division"))
+
+
+def search_success_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.search_success_by_division(
+        _records(spark, tables_dir, "id", "division", "located"),
+        read_table(spark, tables_dir, "attempts", ["id", "record_id", "status"]),
+    )
+
+
+def stale_missing(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, days: int = 180) -> DataFrame:
+    return R.stale_missing(
+        _records(spark, tables_dir, "id", "code", "division", "located"),
+        read_table(spark, tables_dir, "attempts", ["id", "record_id", "status", "created_at"]),
+        as_of,
+        days,
+    )
