@@ -387,15 +387,17 @@ def missing_share(records: DataFrame, divisions=("DIJUD", "DIPEX", "DIDAS")) ->
 
 def catalogue_coverage(case_files: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Missing case-file count as a rate of the legacy catalogue and of the
-    case-file table (three and two decimals)."""
-    cf = case_files.agg(F.count(F.lit(1)).alias("cf_total"), count_if(note_missing()).alias("m"))
-    cat = catalogue.agg(F.count(F.lit(1)).alias("cat_total"))
-    both = cf.crossJoin(cat)  # two one-row aggregates
-    a = both.select(
+    case-file table (three and two decimals). The catalogue size enters as a
+    scalar subquery, so no join is needed."""
+    cat_total = catalogue.agg(F.count(F.lit(1))).scalar()
+    cf = case_files.agg(F.count(F.lit(1)).alias("cf_total"), count_if(note_missing()).alias("m")).withColumn(
+        "cat_total", cat_total
+    )
+    a = cf.select(
         F.lit("catalogue").alias("population"), F.col("m").alias("missing"),
         F.col("cat_total").alias("total"), percent("m", "cat_total", scale=3).alias("pct"),
     )
-    b = both.select(
+    b = cf.select(
         F.lit("case_files").alias("population"), F.col("m").alias("missing"),
         F.col("cf_total").alias("total"), percent("m", "cf_total", scale=2).alias("pct"),
     )
