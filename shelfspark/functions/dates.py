@@ -104,8 +104,9 @@ def add_months(d: dt.date, n: int) -> dt.date:
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    """A zone-free timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A zone-free timestamp literal (built from text, so neither the Python
+    process's nor the session's time zone can shift it)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_range(c: str | Column, date_from: dt.date | None, date_to: dt.date | None) -> Column:

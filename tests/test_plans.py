@@ -30,3 +30,19 @@ def test_reports_read_only_needed_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<located:boolean,inserted_at:timestamp_ntz>" in plan
     assert "GreaterThanOrEqual(inserted_at" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    jobs = [reports.monthly_intake, reports.daily_attempts, reports.division_daily_intake, search.audit_page_totals,
+            changes.update_by_id]
+
+    def run():
+        return [sorted(map(tuple, j(spark, d).collect()), key=str) for j in jobs]
+
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert run() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
