@@ -118,3 +118,49 @@ def grant_commands(spark: SparkSession, tables_dir: str, out_dir: str, actor: st
     rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_commands")
     sinks.append_log(A.append_grant_audit(log.select("id"), changes, actor, now), f"{out_dir}/grant_audit")
     return out
+
+
+def _grant_states(result):
+    """Normalize a grant operator's result to (kind-free) pairs with a state:
+    'kept', 'added', 'removed' or 'absent'."""
+    cols = result.columns
+    if "state" in cols:
+        return result
+    flag = "added" if "added" in cols else "changed"
+    return result.withColumn("state", F.when(F.col(flag), "added").otherwise("kept")).drop(flag)
+
+
+def page_grant_job(spark: SparkSession, tables_dir: str, out_dir: str, result, actor: str, now: dt.datetime) -> dict:
+    """Write the outcome of ``grant_if_absent``, ``revoke_grants`` or
+    ``reconcile_grants``: the new page-grant table as a new version and one
+    grant-audit row per added (CONCEDIDO) or removed (REMOVIDO) pair."""
+    states = _grant_states(result).persist()
+    new = states.where(F.col("state").isin("kept", "added")).select("page", "username")
+    changes = states.where(F.col("state").isin("added", "removed")).select(
+        F.lit("page").alias("kind"), "username", F.col("page").alias("target"),
+        F.when(F.col("state") == "added", A.GRANTED).otherwise(A.REMOVED).alias("action"),
+        F.concat_ws("\u0000", "page", "username").alias("_order"),
+    )
+    path = sinks.write_version(new, f"{out_dir}/page_grants", f"{now:%Y%m%d%H%M%S}")
+    log = read_table(spark, tables_dir, "grant_audit", ["id"])
+    sinks.append_log(A.append_grant_audit(log, changes, actor, now, order_col="_order"), f"{out_dir}/grant_audit")
+    states.unpersist()
+    return {"page_grants": path}
+
+
+def division_grant_job(
+    spark: SparkSession, tables_dir: str, out_dir: str, result, actor: str, now: dt.datetime, grant: bool = True
+) -> dict:
+    """Write the outcome of ``bulk_division_change``: the new division-grant
+    table and one grant-audit row ('DIVISAO:' target) per changed pair. For a
+    grant the changed pairs are new and stay; for a revocation they go."""
+    new = result if grant else result.where(~F.col("changed"))
+    changes = result.where(F.col("changed")).select(
+        F.lit("division").alias("kind"), "username", F.col("division").alias("target"),
+        F.lit(A.GRANTED if grant else A.REMOVED).alias("action"),
+        F.concat_ws("\u0000", "username", "division").alias("_order"),
+    )
+    path = sinks.write_version(new.select("username", "division"), f"{out_dir}/division_grants", f"{now:%Y%m%d%H%M%S}")
+    log = read_table(spark, tables_dir, "grant_audit", ["id"])
+    sinks.append_log(A.append_grant_audit(log, changes, actor, now, order_col="_order"), f"{out_dir}/grant_audit")
+    return {"division_grants": path}

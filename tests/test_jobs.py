@@ -48,3 +48,24 @@ def test_grant_job_and_edit_jobs(spark, data_root, scratch):
     m = jobs.manual_entries(spark, d, f"{scratch}/m", NOW)
     assert spark.read.parquet(m["records"]).count() >= read_table(spark, d, "records").count()
     assert spark.read.parquet(f"{scratch}/m/audit_log").count() > 0
+
+
+def test_grant_jobs_write_table_and_audit(spark, data_root, scratch):
+    from shelfspark.operators import access as A
+    from shelfspark.plans import access as plans_access
+
+    d = os.path.join(data_root, "sf0.01")
+    pg = read_table(spark, d, "page_grants")
+    users = read_table(spark, d, "users")
+    adds = users.where(F.col("department") == "Protocolo").select(F.lit("search").alias("page"), "username")
+    result = A.grant_if_absent(pg, adds)
+    out = jobs.page_grant_job(spark, d, f"{scratch}/a", result, "acervo.admin", NOW)
+    new = spark.read.parquet(out["page_grants"])
+    added = result.where("added").count()
+    assert new.count() == pg.distinct().count() + added
+    assert spark.read.parquet(f"{scratch}/a/grant_audit").where("action = 'CONCEDIDO'").count() == added
+    bulk = plans_access.bulk_division_change(spark, d)
+    out = jobs.division_grant_job(spark, d, f"{scratch}/b", bulk, "acervo.admin", NOW)
+    audit = spark.read.parquet(f"{scratch}/b/grant_audit")
+    assert audit.count() == bulk.where("changed").count()
+    assert audit.where(~F.col("page").startswith("DIVISAO:")).count() == 0
