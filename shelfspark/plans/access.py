@@ -17,10 +17,12 @@ BULK_DIVISION = "DIDAS"
 
 
 def users_with_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user with a flag: admin or holder of at least one page grant."""
     return A.users_with_access(read_table(spark, tables_dir, "users"), read_table(spark, tables_dir, "page_grants"))
 
 
 def allowed_divisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The divisions each user may open on the division dashboards."""
     return A.allowed_divisions(
         read_table(spark, tables_dir, "users"),
         read_table(spark, tables_dir, "division_grants"),
@@ -29,10 +31,12 @@ def allowed_divisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def effective_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's menu entries in menu order."""
     return A.effective_pages(read_table(spark, tables_dir, "users"), read_table(spark, tables_dir, "page_grants"))
 
 
 def access_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per user with a boolean per page and per division, from explicit grants."""
     return A.access_matrix(
         read_table(spark, tables_dir, "users"),
         read_table(spark, tables_dir, "page_grants"),
@@ -41,10 +45,12 @@ def access_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grants_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page, the sorted list of users holding it."""
     return A.grants_by_page(read_table(spark, tables_dir, "page_grants"))
 
 
 def recent_grant_changes(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
+    """The latest k grant changes, with page and division targets told apart."""
     return A.recent_grant_changes(read_table(spark, tables_dir, "grant_audit"), k)
 
 
@@ -70,6 +76,7 @@ def append_grant_audit(spark: SparkSession, tables_dir: str, actor=ADMIN_ACTOR,
 
 
 def replay_grant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grant state implied by replaying the whole grant log, against the current grants."""
     return A.replay_grant_audit(
         read_table(spark, tables_dir, "grant_audit"),
         read_table(spark, tables_dir, "page_grants"),
@@ -80,6 +87,7 @@ def replay_grant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bulk_division_change(
     spark: SparkSession, tables_dir: str, filters=None, division=BULK_DIVISION, grant: bool = True
 ) -> DataFrame:
+    """Grant (or revoke) one division for every user matching name and department filters."""
     f = filters or BULK_FILTERS
     users = read_table(spark, tables_dir, "users")
     matching = S.users_filtered(users, f["name"], f["department"])

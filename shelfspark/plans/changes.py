@@ -29,23 +29,28 @@ def _upload(spark: SparkSession, tables_dir: str):
 
 # ------------------------------------------------------------------ uploads
 def conform_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upload row's raw cells by catalogue field, after matching the file's headers."""
     return I.conform_headers(*_upload(spark, tables_dir))
 
 
 def coerce_upload_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two date fields of conformed upload rows, parsed (bad values NULL)."""
     return I.coerce_dates(I.conform_headers(*_upload(spark, tables_dir)))
 
 
 def coerce_located(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The located cell of conformed upload rows as a boolean."""
     c = I.conform_headers(*_upload(spark, tables_dir))
     return c.select("source_file", "row_no", I.coerce_located("located").alias("located"))
 
 
 def require_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized code and division of upload rows and whether each row is valid."""
     return I.require_keys(I.conform_headers(*_upload(spark, tables_dir)))
 
 
 def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accept or reject each upload file whole, with the first failing reason."""
     return I.check_domains(*_upload(spark, tables_dir))
 
 
@@ -65,6 +70,7 @@ def upsert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted upload file: valid, skipped, inserted and updated rows."""
     return _ingest(spark, tables_dir)[4]
 
 
@@ -82,24 +88,29 @@ def append_audit_events(spark: SparkSession, tables_dir: str, actor=UPLOAD_ACTOR
 
 # ------------------------------------------------------------------ form edits
 def validate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manual entries checked: division required, exactly one of code and notation."""
     v = I.validate_entries(_edits(spark, tables_dir, "manual_entry"))
     return v.select("seq", "outcome", "reason", F.col("_notation").alias("notation"))
 
 
 def upsert_entries(spark: SparkSession, tables_dir: str, now=CHANGE_TIME) -> DataFrame:
+    """The catalogue after applying the valid manual entries."""
     return I.upsert_entries(read_table(spark, tables_dir, "records"), _edits(spark, tables_dir, "manual_entry"), now)
 
 
 def update_by_code(spark: SparkSession, tables_dir: str, now=CHANGE_TIME) -> DataFrame:
+    """The catalogue after the edits addressed by code."""
     return C.update_by_code(read_table(spark, tables_dir, "records"), _edits(spark, tables_dir, "edit_by_code"), now)
 
 
 def update_by_id(spark: SparkSession, tables_dir: str, now=CHANGE_TIME) -> DataFrame:
+    """The catalogue after the validated edits addressed by id."""
     new, _rejected = C.update_by_id(read_table(spark, tables_dir, "records"), _edits(spark, tables_dir, "edit_by_id"), now)
     return new
 
 
 def update_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue after the description edits addressed by exact code."""
     return C.update_description(read_table(spark, tables_dir, "records"), _edits(spark, tables_dir, "edit_description"))
 
 
@@ -120,6 +131,7 @@ def append_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mark_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue with every record that had a successful search flagged located."""
     return C.mark_found(
         read_table(spark, tables_dir, "records"),
         read_table(spark, tables_dir, "attempts", ["id", "record_id", "status", "created_by", "created_at"]),
@@ -128,18 +140,22 @@ def mark_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ display
 def format_record_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's dates in Brazilian display form."""
     return D.format_record_dates(
         read_table(spark, tables_dir, "records", ["id", "registered_on", "located_on", "inserted_at", "updated_at"])
     )
 
 
 def attempt_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Badge text and shortened note of each search attempt."""
     return D.attempt_labels(read_table(spark, tables_dir, "attempts", ["id", "status", "note"]))
 
 
 def compose_notations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notation composed from number, box and bundle for every form submission."""
     return D.compose_notations(read_table(spark, tables_dir, "record_edits", ["seq", "number", "box", "bundle"]))
 
 
 def slugify_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine-safe slug of every upload header."""
     return D.slugify_headers(read_table(spark, tables_dir, "upload_files", ["source_file", "headers"]))
