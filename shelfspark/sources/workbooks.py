@@ -208,13 +208,26 @@ WORKBOOK_ROWS = T.StructType([
 ])
 
 
+def _read_bytes(path: str) -> bytes:
+    """Read one file through Arrow's filesystem layer (local, HDFS or object
+    store URIs), inside the task that decodes it."""
+    from pyarrow import fs as pafs
+
+    if "://" in path and not path.startswith("file:"):
+        filesystem, p = pafs.FileSystem.from_uri(path)
+    else:
+        filesystem, p = pafs.LocalFileSystem(), _local_path(path)
+    with filesystem.open_input_stream(p) as f:
+        return f.read()
+
+
 def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+        for path in pdf["path"]:
             name = os.path.basename(_local_path(path))
             headers: list | None = None
             out = []
-            for r, cells in decode_first_sheet(bytes(content)):
+            for r, cells in decode_first_sheet(_read_bytes(path)):
                 if headers is None:
                     headers = _trim_trailing(cells)
                     continue
@@ -229,11 +242,15 @@ def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Rows of the first sheet of every workbook under ``path``: file name,
     sheet row number, the header row and the row's cells, all as text (absent
-    cells NULL, trailing ones dropped). The header row itself is not a row."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    # One workbook per task: round-robin the (few, large) files over partitions.
-    n = max(files.select("path").count(), 1)
-    return files.repartition(n).mapInPandas(_decode_files, WORKBOOK_ROWS)
+    cells NULL, trailing ones dropped). The header row itself is not a row.
+
+    Only the file paths are listed (the ``binaryFile`` content column is not
+    read) and spread one per task; each task reads and decodes its own file,
+    so no workbook bytes are shuffled or pass through the Spark driver.
+    """
+    paths = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
+    n = max(paths.count(), 1)
+    return paths.repartition(n).mapInPandas(_decode_files, WORKBOOK_ROWS)
 
 
 def read_workbook_headers(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
