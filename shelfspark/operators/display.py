@@ -32,7 +32,7 @@ def attempt_labels(attempts: DataFrame, width: int = 80) -> DataFrame:
         .when(F.col("status") == NOT_FOUND, STATUS_LABELS[NOT_FOUND])
         .otherwise(SEARCHING_LABEL)
     )
-    return attempts.dropDuplicates(["id"]).select("id", label.alias("label"), shorten("note", width).alias("summary"))
+    return attempts.select("id", "status", "note").distinct().select("id", label.alias("label"), shorten("note", width).alias("summary"))
 
 
 def compose_notations(edits: DataFrame) -> DataFrame:

@@ -82,8 +82,10 @@ def header_positions(upload_files: DataFrame, aliases: dict = HEADER_ALIASES) ->
 
 
 def distinct_upload_rows(upload_rows: DataFrame) -> DataFrame:
-    """Redelivered sheet rows are copies; keep one per (source_file, row_no)."""
-    return upload_rows.dropDuplicates(["source_file", "row_no"])
+    """Redelivered sheet rows are copies; keep one per (source_file, row_no).
+    The copies are identical rows, so a row-level distinct (a hash aggregate)
+    removes them."""
+    return upload_rows.distinct()
 
 
 def conform_headers(upload_files: DataFrame, upload_rows: DataFrame) -> DataFrame:

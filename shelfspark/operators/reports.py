@@ -30,8 +30,10 @@ def counted_attempts(attempts: DataFrame) -> DataFrame:
     """Search attempts as counted by reports: one row per id, known statuses only,
     with ``status`` normalized and a ``successful`` flag."""
     st = accepted_status("status")
+    # Copies of an id are identical rows, so a row-level distinct removes them;
+    # unlike dropDuplicates(["id"]) it plans as a hash aggregate.
     return (
-        attempts.dropDuplicates(["id"])
+        attempts.distinct()
         .withColumn("status", st)
         .where(F.col("status").isNotNull())
         .withColumn("successful", F.col("status") == FOUND)

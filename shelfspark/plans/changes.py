@@ -117,7 +117,7 @@ def update_description(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ attempts
 def append_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and normalize the attempt feed: one outcome row per attempt id."""
-    a = read_table(spark, tables_dir, "attempts").dropDuplicates(["id"])
+    a = read_table(spark, tables_dir, "attempts").distinct()
     st = accepted_status("status")
     return a.select(
         "id",
