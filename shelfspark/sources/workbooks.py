@@ -260,14 +260,14 @@ def read_workbook_headers(spark: SparkSession, path: str, glob: str = "*.xlsx")
     def heads(batches):
         for pdf in batches:
             rows = []
-            for p, content in zip(pdf["path"], pdf["content"]):
-                data = bytes(content)
+            for p in pdf["path"]:
+                data = _read_bytes(p)
                 first = next(decode_first_sheet(data), (1, []))
                 rows.append((os.path.basename(_local_path(p)), sheet_name_of(data), _trim_trailing(first[1])))
             yield pd.DataFrame(rows, columns=["source_file", "sheet_name", "headers"])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    return files.mapInPandas(heads, schema)
+    paths = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
+    return paths.mapInPandas(heads, schema)
 
 
 # ------------------------------------------------------------------ sinks

@@ -81,3 +81,28 @@ def test_empty_export_keeps_header(spark, data_root, scratch):
     data = open(os.path.join(scratch, manifest[0].file), "rb").read()
     assert dict(W.decode_first_sheet(data))[1] == list(CASE_FILE_COLUMNS)
     assert W.sheet_name_of(data) == "Resultados"
+
+
+def test_export_case_files_round_trip(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.1")
+    cards = read_table(spark, d, "case_files")
+    manifest = E.export_case_files(cards, scratch, rows_per_file=20).collect()
+    assert all(m.sheet_name == "Resultados" for m in manifest)
+    back = W.read_workbooks(spark, scratch)
+    types = {f.name: f.dataType for f in SCHEMAS["case_files"].fields}
+    typed = back.select(*[F.try_element_at("cells", F.lit(i + 1)).cast(types[c]).alias(c)
+                          for i, c in enumerate(CASE_FILE_COLUMNS)])
+    want = cards.where(F.coalesce(F.lower("notes").contains("não localizado"), F.lit(False))).withColumn(
+        "registered_at", F.date_trunc("second", "registered_at"))
+    assert sorted(map(tuple, typed.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert sum(m.rows for m in manifest) == want.count()
+
+
+def test_read_workbook_headers(spark, scratch):
+    # A made-up workbook with an accented, padded header row.
+    data = W.encode_workbook("Planilha1", iter([(1, [" Código de Referência", None, "Divisão"]), (2, ["A", None, "DIJUD"])]))
+    with open(os.path.join(scratch, "one.xlsx"), "wb") as f:
+        f.write(data)
+    rows = W.read_workbook_headers(spark, scratch).collect()
+    assert [(r.source_file, r.sheet_name, r.headers) for r in rows] == [
+        ("one.xlsx", "Planilha1", [" Código de Referência", None, "Divisão"])]
