@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date, ts_lit, upload_date
@@ -209,7 +209,9 @@ def _max_id(records: DataFrame):
     return records.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("m")).scalar()
 
 
-def assign_codes(records: DataFrame, valid_rows: DataFrame, upload_files: DataFrame) -> DataFrame:
+def assign_codes(
+    records: DataFrame, valid_rows: DataFrame, upload_files: DataFrame, max_id: Column | None = None
+) -> DataFrame:
     """One row per code among the valid upload rows, applied in
     (source_file, row_no) order: the first and last row, the final values
     (last row wins, NULLs included), how many rows carry it, and the record it
@@ -234,7 +236,8 @@ def assign_codes(records: DataFrame, valid_rows: DataFrame, upload_files: DataFr
     j = per_code.join(existing, per_code["code"] == existing["_ecode"], "left").join(
         ranks, F.col("_first.source_file") == ranks["source_file"], "left"
     )
-    new_id = _max_id(records) + (F.col("_file_rank").cast("long") - 1) * F.lit(SHEET_ROWS) + F.col("_first.row_no")
+    top = max_id if max_id is not None else _max_id(records)
+    new_id = top + (F.col("_file_rank").cast("long") - 1) * F.lit(SHEET_ROWS) + F.col("_first.row_no")
     return j.select(
         "code", "_first", "_v", "_rows",
         F.col("_rid").isNull().alias("_new"),
@@ -315,6 +318,15 @@ def apply_upload(records: DataFrame, assigned: DataFrame, actor: str, now: dt.da
     return updated.unionByName(fresh.select(*records.columns))
 
 
+def upload_changes(touched: DataFrame, assigned: DataFrame, actor: str, now: dt.datetime) -> DataFrame:
+    """Only the records an upload changes: the updated ones (from ``touched``,
+    the current rows of the codes it names) and the new ones. Used to write
+    a change set instead of rewriting the whole catalogue."""
+    full = apply_upload(touched, assigned, actor, now)
+    codes = assigned.select(F.col("code").alias("_c"))
+    return full.join(codes, full["code"] == codes["_c"], "left_semi")
+
+
 def upload_audit_events(summary: DataFrame, audit_log: DataFrame, actor: str, now: dt.datetime) -> DataFrame:
     """One UPLOAD_PLANILHA audit row per accepted file, with its counts as JSON.
     New ids continue above the log's maximum, in file-name order."""

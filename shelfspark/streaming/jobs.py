@@ -9,9 +9,13 @@
 
 Every job is a ``foreachBatch`` sink whose outputs live in directories named by
 batch id and are overwritten on replay, so a restarted query that re-runs a
-batch rewrites the same place instead of appending twice. State (the ids seen,
-the running totals, the catalogue version) is carried in those versioned
-directories and in Spark's checkpoint, never in driver memory.
+batch rewrites the same place instead of appending twice.
+
+Batches write change sets, not whole tables: the latest success per record,
+the count increments per (division, day), the records an upload changed. A
+batch only looks up the keys it touches, so its cost follows the batch, not the
+catalogue; the ``current_*`` readers compose base table plus committed change
+sets on demand. The ids already seen live in Spark's state store.
 """
 
 from __future__ import annotations
@@ -60,12 +64,25 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _read_version(spark: SparkSession, base: str, before: int, initial: str | None, schema) -> DataFrame:
-    prev = latest_batch(spark, base, before)
-    path = prev or initial
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def read_deltas(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
+    """All committed change sets under ``base`` (``batch=<id>`` folders), with
+    their batch id as column ``batch``; only batches below ``before`` if given."""
+    fs, p = _fs_and_path(spark, base)
+    ids = []
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                n = int(name.split("=", 1)[1])
+                if before is None or n < before:
+                    ids.append(n)
+    if not ids:
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("batch", F.lit(None).cast("long"))
+    paths = [batch_path(base, n) for n in sorted(ids)]
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).withColumn(
+        "batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("long")
+    )
 
 
 ATTEMPTS = SCHEMAS["attempts"]
@@ -92,7 +109,6 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None, name: str)
 def stream_mark_found(
     spark: SparkSession,
     attempts_source: str,
-    records_path: str,
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -103,9 +119,9 @@ def stream_mark_found(
 
     Per batch: accepted attempts go to ``attempt_log``, rejected ones to
     ``rejected_attempts``, one REGISTRAR_TENTATIVA row per accepted attempt to
-    ``audit``; the latest success per record is merged into ``successes`` and
-    the records it touches are restamped in the new ``records`` version. The
-    flag only ever turns on, so replays are harmless.
+    ``audit``, and the batch's latest success per record to ``successes``.
+    ``current_records_after_marks`` gives the catalogue with every success
+    applied. The flag only ever turns on, so replays are harmless.
     """
     out = out_dir.rstrip("/")
 
@@ -127,20 +143,12 @@ def stream_mark_found(
         )
         _overwrite(audit, batch_path(f"{out}/audit", batch_id))
 
+        # The batch's latest success per record; the catalogue itself is not rewritten.
         wins = accepted.where((F.col("status") == FOUND) & F.col("record_id").isNotNull())
-        prev_s = _read_version(s, f"{out}/successes", batch_id, None, SUCCESSES)
-        both = prev_s.unionByName(wins.select("record_id", "created_by", "created_at", "id"))
-        merged = both.groupBy("record_id").agg(
+        delta = wins.groupBy("record_id").agg(
             F.max_by(F.struct("created_by", "created_at", "id"), F.struct("created_at", "id")).alias("_v")
         ).select("record_id", "_v.created_by", "_v.created_at", "_v.id")
-        _overwrite(merged, batch_path(f"{out}/successes", batch_id))
-
-        prev_r = _read_version(s, f"{out}/records", batch_id, records_path, RECORDS)
-        touched = s.read.parquet(batch_path(f"{out}/successes", batch_id)).join(
-            wins.select("record_id").distinct(), "record_id", "left_semi"
-        )
-        as_attempts = touched.select("id", "record_id", F.lit(FOUND).alias("status"), "created_by", "created_at")
-        _overwrite(C.mark_found(prev_r, as_attempts), batch_path(f"{out}/records", batch_id))
+        _overwrite(delta, batch_path(f"{out}/successes", batch_id))
         checked.unpersist()
 
     return _start(_attempt_stream(spark, attempts_source, max_files_per_trigger), run, checkpoint, trigger, "mark_found")
@@ -161,9 +169,11 @@ def stream_daily_attempts(
 ) -> StreamingQuery:
     """Running per-division daily counts of counted attempts, over all time.
 
-    Late attempts are never dropped: each batch adds its counts to the previous
-    totals. A batch is first reduced to one row per (record, day), so a record
-    that draws a large share of the searches joins the catalogue as a few rows.
+    Late attempts are never dropped: each batch writes its increments and
+    ``current_daily_attempts`` sums them. A batch is first reduced to one row
+    per (record, day), so a record that draws a large share of the searches
+    joins the catalogue as a few rows; only the catalogue's id and division
+    columns are read.
     """
     out = out_dir.rstrip("/")
 
@@ -182,18 +192,22 @@ def stream_daily_attempts(
         fresh = per_record.join(recs, "record_id").groupBy("division", "day").agg(
             F.sum("attempts").alias("attempts"), F.sum("successful").alias("successful")
         )
-        prev = _read_version(s, f"{out}/counts", batch_id, None, DAILY)
-        total = prev.unionByName(fresh).groupBy("division", "day").agg(
-            F.sum("attempts").cast("long").alias("attempts"), F.sum("successful").cast("long").alias("successful")
-        )
-        _overwrite(total, batch_path(f"{out}/counts", batch_id))
+        _overwrite(fresh.select("division", "day", F.col("attempts").cast("long"), F.col("successful").cast("long")),
+                   batch_path(f"{out}/counts", batch_id))
 
     return _start(_attempt_stream(spark, attempts_source, max_files_per_trigger), run, checkpoint, trigger, "daily_attempts")
 
 
 # ------------------------------------------------------------------ uploads
 UPLOAD_ROWS = SCHEMAS["upload_rows"]
-APPLIED = "source_file string"
+SUMMARY = "source_file string, valid_rows long, skipped_rows long, inserted long, updated long"
+
+
+def _latest_rows(base: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Base rows overlaid by their newest change-set row (highest batch)."""
+    cols = base.columns
+    newest = deltas.groupBy("id").agg(F.max_by(F.struct(*cols), "batch").alias("_r")).select("_r.*")
+    return base.join(newest.select("id"), "id", "left_anti").unionByName(newest.select(*cols))
 
 
 def stream_uploads(
@@ -213,9 +227,11 @@ def stream_uploads(
     Each source file in ``rows_source`` carries all rows of one or more
     uploads (a file is only delivered once complete), in upload order. Per
     batch, files already applied are skipped; the rest run the batch pipeline
-    against the previous catalogue version: rejected files go to
-    ``quarantine`` with their reason, accepted ones are merged, summarized in
-    ``summary`` and audited once in ``audit``.
+    against the current rows of the codes they name: rejected files go to
+    ``quarantine`` with their reason, accepted ones are summarized in
+    ``summary``, audited once in ``audit``, and the records they change or add
+    are written to ``records_delta``. ``current_uploaded_records`` gives the
+    catalogue with every change set applied.
     """
     out = out_dir.rstrip("/")
     stream = spark.readStream.schema(UPLOAD_ROWS)
@@ -225,19 +241,27 @@ def stream_uploads(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        applied = _read_version(s, f"{out}/applied_files", batch_id, None, APPLIED)
+        applied = read_deltas(s, f"{out}/summary", SUMMARY, before=batch_id).select("source_file")
         rows = batch.join(applied, "source_file", "left_anti").persist()
         files = s.read.schema(SCHEMAS["upload_files"]).parquet(upload_files_path).join(
             rows.select("source_file").distinct(), "source_file", "left_semi"
         )
-        records = _read_version(s, f"{out}/records", batch_id, records_path, RECORDS)
         prepared = I.prepare_upload(files, rows)
-        checked = prepared.checked
-        assigned = I.assign_codes(records, prepared.valid, files).persist()
+        codes = prepared.valid.select("code").distinct()
+        base = s.read.schema(RECORDS).parquet(records_path)
+        deltas = read_deltas(s, f"{out}/records_delta", RECORDS, before=batch_id)
+        # Current rows of the codes this batch names only, and the highest id in use.
+        touched = _latest_rows(
+            base.join(codes, "code", "left_semi"), deltas.join(codes, "code", "left_semi")
+        )
+        top = F.greatest(
+            base.agg(F.coalesce(F.max("id"), F.lit(0))).scalar(),
+            deltas.agg(F.coalesce(F.max("id"), F.lit(0))).scalar(),
+        ).cast("long")
+        assigned = I.assign_codes(touched, prepared.valid, files, max_id=top).persist()
         outcomes = I.upsert_records(prepared.valid, assigned)
-        summary = I.ingest_summary(checked, prepared.clean, outcomes)
-        _overwrite(checked.where(~F.col("accepted")), batch_path(f"{out}/quarantine", batch_id))
-        _overwrite(summary, batch_path(f"{out}/summary", batch_id))
+        summary = I.ingest_summary(prepared.checked, prepared.clean, outcomes)
+        _overwrite(prepared.checked.where(~F.col("accepted")), batch_path(f"{out}/quarantine", batch_id))
         audit = summary.select(
             ts_lit(now).alias("created_at"), F.lit(actor).alias("created_by"), F.lit("REGISTRO").alias("entity_type"),
             F.lit(None).cast("long").alias("entity_id"), F.lit("UPLOAD_PLANILHA").alias("action"),
@@ -248,8 +272,9 @@ def stream_uploads(
             )).alias("details"),
         )
         _overwrite(audit, batch_path(f"{out}/audit", batch_id))
-        _overwrite(I.apply_upload(records, assigned, actor, now), batch_path(f"{out}/records", batch_id))
-        _overwrite(applied.unionByName(files.select("source_file")).distinct(), batch_path(f"{out}/applied_files", batch_id))
+        _overwrite(I.upload_changes(touched, assigned, actor, now), batch_path(f"{out}/records_delta", batch_id))
+        # The summary is written last: it marks the batch's files as applied.
+        _overwrite(summary, batch_path(f"{out}/summary", batch_id))
         assigned.unpersist()
         rows.unpersist()
 
@@ -257,8 +282,29 @@ def stream_uploads(
 
 
 def latest_output(spark: SparkSession, base: str, schema) -> DataFrame:
-    """The newest committed version of a job's output directory."""
+    """The newest committed version of a versioned output directory."""
     p = latest_batch(spark, base, 1 << 62)
     if p is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(p)
+
+
+def current_records_after_marks(spark: SparkSession, records_path: str, out_dir: str) -> DataFrame:
+    """The catalogue with every success seen by ``stream_mark_found`` applied."""
+    succ = read_deltas(spark, f"{out_dir.rstrip('/')}/successes", SUCCESSES)
+    as_attempts = succ.select("id", "record_id", F.lit(FOUND).alias("status"), "created_by", "created_at")
+    return C.mark_found(spark.read.schema(RECORDS).parquet(records_path), as_attempts)
+
+
+def current_daily_attempts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-division daily counts summed over every committed batch."""
+    inc = read_deltas(spark, f"{out_dir.rstrip('/')}/counts", DAILY)
+    return inc.groupBy("division", "day").agg(
+        F.sum("attempts").cast("long").alias("attempts"), F.sum("successful").cast("long").alias("successful")
+    )
+
+
+def current_uploaded_records(spark: SparkSession, records_path: str, out_dir: str) -> DataFrame:
+    """The catalogue with every committed upload change set applied."""
+    base = spark.read.schema(RECORDS).parquet(records_path)
+    return _latest_rows(base, read_deltas(spark, f"{out_dir.rstrip('/')}/records_delta", RECORDS))

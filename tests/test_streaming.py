@@ -7,7 +7,7 @@ import shutil
 from shelfspark.operators import changes as C
 from shelfspark.operators import reports as R
 from shelfspark.plans import changes as plans_changes
-from shelfspark.sources.tables import RECORD_COLUMNS, SCHEMAS, read_table, table_path
+from shelfspark.sources.tables import RECORD_COLUMNS, read_table, table_path
 from shelfspark.streaming import jobs as J
 
 NOW = dt.datetime(2026, 6, 30, 12, 0, 0)
@@ -40,8 +40,8 @@ def test_stream_mark_found_equals_batch(spark, data_root, scratch):
     d = os.path.join(data_root, "odd")
     staged = _stage(read_table(spark, d, "attempts"), "id", 5, f"{scratch}/staged")
     out, ckpt, inbox = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/inbox"
-    _two_rounds(staged, inbox, lambda: J.stream_mark_found(spark, inbox, table_path(d, "records"), out, ckpt))
-    got = J.latest_output(spark, f"{out}/records", SCHEMAS["records"])
+    _two_rounds(staged, inbox, lambda: J.stream_mark_found(spark, inbox, out, ckpt))
+    got = J.current_records_after_marks(spark, table_path(d, "records"), out)
     want = C.mark_found(read_table(spark, d, "records"), read_table(spark, d, "attempts"))
     assert _rows(got, RECORD_COLUMNS) == _rows(want, RECORD_COLUMNS)
     # every accepted attempt is logged exactly once, redelivered copies included
@@ -54,7 +54,7 @@ def test_stream_daily_attempts_equals_batch(spark, data_root, scratch):
     staged = _stage(read_table(spark, d, "attempts"), "id", 5, f"{scratch}/staged")
     out, ckpt, inbox = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/inbox"
     _two_rounds(staged, inbox, lambda: J.stream_daily_attempts(spark, inbox, table_path(d, "records"), out, ckpt))
-    got = J.latest_output(spark, f"{out}/counts", J.DAILY)
+    got = J.current_daily_attempts(spark, out)
     # batch form: the trailing-year report with a window that starts before all data
     want = R.division_daily_attempts(read_table(spark, d, "attempts"), read_table(spark, d, "records"), "1901-01-01")
     cols = ["division", "day", "attempts", "successful"]
@@ -67,7 +67,7 @@ def test_stream_uploads_equals_batch(spark, data_root, scratch):
     out, ckpt, inbox = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/inbox"
     _two_rounds(staged, inbox, lambda: J.stream_uploads(
         spark, inbox, table_path(d, "upload_files"), table_path(d, "records"), out, ckpt, "carga.lote", NOW))
-    got = J.latest_output(spark, f"{out}/records", SCHEMAS["records"])
+    got = J.current_uploaded_records(spark, table_path(d, "records"), out)
     want = plans_changes.upload_ingest(spark, d, "carga.lote", NOW)
     cols = [c for c in RECORD_COLUMNS if c != "id"]
     assert _rows(got, cols) == _rows(want, cols)
