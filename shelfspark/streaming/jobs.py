@@ -308,3 +308,12 @@ def current_uploaded_records(spark: SparkSession, records_path: str, out_dir: st
     """The catalogue with every committed upload change set applied."""
     base = spark.read.schema(RECORDS).parquet(records_path)
     return _latest_rows(base, read_deltas(spark, f"{out_dir.rstrip('/')}/records_delta", RECORDS))
+
+
+def compact_uploaded_records(spark: SparkSession, records_path: str, out_dir: str, new_base: str) -> str:
+    """Fold every committed upload change set into a new catalogue version at
+    ``new_base`` (refusing to overwrite). Later streams can start from it with a
+    fresh output folder, so reads stop growing with the number of batches."""
+    current = current_uploaded_records(spark, records_path, out_dir)
+    current.write.mode("errorifexists").parquet(new_base)
+    return new_base

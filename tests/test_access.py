@@ -98,3 +98,12 @@ def test_grant_audit_ids_continue_the_log(spark):
              "id long, kind string, username string, target string, action string")
     rows = A.append_grant_audit(log, ch, "boss", dt.datetime(2026, 6, 30, 12)).orderBy("id").collect()
     assert [(r.id, r.page, r.action) for r in rows] == [(43, "home", "REMOVIDO"), (44, "DIVISAO:DIJUD", "CONCEDIDO")]
+
+
+def test_upsert_group_grants_last_update_wins(spark):
+    current = _df(spark, [(1, "search", True), (1, "audit", True), (2, "home", False)],
+                  "group_id int, page string, can_view boolean")
+    updates = _df(spark, [(5, 1, "audit", False), (9, 1, "audit", True), (7, 1, "audit", False), (3, 3, "home", True)],
+                  "seq long, group_id int, page string, can_view boolean")
+    got = sorted(tuple(r) for r in A.upsert_group_grants(current, updates).collect())
+    assert got == [(1, "audit", True), (1, "search", True), (2, "home", False), (3, "home", True)]

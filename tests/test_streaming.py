@@ -73,3 +73,14 @@ def test_stream_uploads_equals_batch(spark, data_root, scratch):
     assert _rows(got, cols) == _rows(want, cols)
     n_audit = spark.read.parquet(f"{out}/audit").count()
     assert n_audit == plans_changes.ingest_summary(spark, d).count()
+
+
+def test_compaction_keeps_the_current_state(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    staged = _stage(read_table(spark, d, "upload_rows"), "source_file", 2, f"{scratch}/staged")
+    out, ckpt, inbox = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/inbox"
+    _two_rounds(staged, inbox, lambda: J.stream_uploads(
+        spark, inbox, table_path(d, "upload_files"), table_path(d, "records"), out, ckpt, "carga.lote", NOW))
+    before = _rows(J.current_uploaded_records(spark, table_path(d, "records"), out), RECORD_COLUMNS)
+    path = J.compact_uploaded_records(spark, table_path(d, "records"), out, f"{scratch}/records_v2")
+    assert _rows(spark.read.parquet(path), RECORD_COLUMNS) == before
