@@ -233,3 +233,20 @@ def test_mark_found_is_idempotent(spark, tables):
     assert sorted(map(tuple, once.select(*RECORD_COLUMNS).collect()), key=str) == sorted(
         map(tuple, twice.select(*RECORD_COLUMNS).collect()), key=str
     )
+
+
+def test_upload_audit_rows_carry_the_summary(spark, tables):
+    import json
+
+    summary = {r["source_file"]: r.asDict() for r in plans_changes.ingest_summary(spark, tables).collect()}
+    rows = plans_changes.append_audit_events(spark, tables).collect()
+    assert len(rows) == len(summary)
+    max_id = max(r["id"] for r in read_table(spark, tables, "audit_log").collect())
+    assert sorted(r["id"] for r in rows) == list(range(max_id + 1, max_id + 1 + len(rows)))
+    for r in rows:
+        d = json.loads(r["details"])
+        s = summary[d["origem"]]
+        assert set(d) == {"origem", "total_linhas_validas", "linhas_ignoradas", "inseridos", "atualizados"}
+        assert (d["total_linhas_validas"], d["linhas_ignoradas"], d["inseridos"], d["atualizados"]) == (
+            s["valid_rows"], s["skipped_rows"], s["inserted"], s["updated"])
+        assert (r["entity_type"], r["action"], r["created_by"], r["entity_id"]) == ("REGISTRO", "UPLOAD_PLANILHA", "carga.lote", None)
