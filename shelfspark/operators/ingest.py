@@ -438,3 +438,27 @@ def upsert_entries(records: DataFrame, entries: DataFrame, now: dt.datetime) ->
         (_max_id(records) + F.col("_order")).cast("long").alias("id"), "*", now_lit.alias("inserted_at")
     ).drop("_order")
     return updated.unionByName(fresh.select(*records.columns))
+
+
+def upload_quality(batch: UploadBatch) -> DataFrame:
+    """Per upload file: conformed rows, valid rows, rows lacking a code or a
+    division, and the file's verdict with its reason."""
+    keyed = batch.clean.select(
+        "source_file",
+        F.col("code").isNull().alias("_no_code"),
+        (F.col("code").isNotNull() & F.col("division").isNull()).alias("_no_div"),
+        (F.col("outcome") == "valid").alias("_ok"),
+    )
+    per_file = keyed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(F.col("_ok")).alias("valid_rows"),
+        count_if(F.col("_no_code")).alias("no_code"),
+        count_if(F.col("_no_div")).alias("no_division"),
+    )
+    z = F.lit(0).cast("long")
+    j = batch.checked.join(per_file, "source_file", "left")
+    return j.select(
+        "source_file",
+        *[F.coalesce(c, z).alias(c) for c in ("rows", "valid_rows", "no_code", "no_division")],
+        "accepted", "reason",
+    )

@@ -495,3 +495,15 @@ def stale_missing(records: DataFrame, attempts: DataFrame, as_of: str | dt.date,
     stale = j.where(F.col("last_attempt_at").isNull() | (F.col("last_attempt_at") < ts_lit(cutoff)))
     numbered = number_rows(stale, [F.asc_nulls_first("last_attempt_at"), F.asc("id")])
     return numbered.select("pos", "id", "code", "division", "last_attempt_at")
+
+
+def searcher_ranking(attempts: DataFrame, as_of: str | dt.date, days: int = 30, k: int = 10) -> DataFrame:
+    """The k users with most counted searches in the ``days`` days ending at
+    ``as_of``, with their successes; ties by username."""
+    last = as_date(as_of)
+    lo = dt.datetime.combine(last - dt.timedelta(days=days - 1), dt.time())
+    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    window = attempts.where((F.col("created_at") >= ts_lit(lo)) & (F.col("created_at") < ts_lit(hi)))
+    per_user = _attempt_counts(counted_attempts(window).where(F.col("created_by").isNotNull()), ["created_by"])
+    ranked = top_k(per_user, [F.desc("attempts"), F.asc("created_by")], k, name="rank")
+    return ranked.select(F.col("rank").cast("int"), F.col("created_by").alias("username"), "attempts", "successful")

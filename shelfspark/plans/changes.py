@@ -86,6 +86,11 @@ def append_audit_events(spark: SparkSession, tables_dir: str, actor=UPLOAD_ACTOR
     return I.upload_audit_events(summary, read_table(spark, tables_dir, "audit_log", ["id"]), actor, now)
 
 
+def upload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload file: rows, valid rows, rows lacking code or division, verdict."""
+    return I.upload_quality(I.prepare_upload(*_upload(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------ form edits
 def validate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manual entries checked: division required, exactly one of code and notation."""

@@ -216,3 +216,8 @@ def stale_missing(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, days:
         as_of,
         days,
     )
+
+
+def searcher_ranking(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, days: int = 30, k: int = 10) -> DataFrame:
+    """The k most active searchers over the trailing ``days`` days, with successes."""
+    return R.searcher_ranking(read_table(spark, tables_dir, "attempts"), as_of, days, k)
