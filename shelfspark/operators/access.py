@@ -156,7 +156,7 @@ def revoke_grants(grants: DataFrame, removals: DataFrame, keys=("page", "usernam
     keys = list(keys)
     g = grants.select(*keys).distinct().withColumn("_held", F.lit(True))
     r = removals.select(*keys).distinct().withColumn("_req", F.lit(True))
-    j = g.join(r, keys, "full_outer")
+    j = join_null_safe(g, r, keys, "full_outer")
     state = F.when(F.col("_held") & F.col("_req"), "removed").when(F.col("_held"), "kept").otherwise("absent")
     return j.select(*keys, state.alias("state"))
 
@@ -227,7 +227,7 @@ def replay_grant_audit(grant_audit: DataFrame, page_grants: DataFrame, division_
     last = cmds.groupBy(*_KEY).agg(F.max_by("grant", "id").alias("_g")).where("_g")
     in_log = last.select(*_KEY, F.lit(True).alias("in_log"))
     cur = current_grant_pairs(page_grants, division_grants).withColumn("in_current", F.lit(True))
-    j = in_log.join(cur, _KEY, "full_outer")
+    j = join_null_safe(in_log, cur, _KEY, "full_outer")
     return j.select(
         *_KEY, F.coalesce("in_log", F.lit(False)).alias("in_log"), F.coalesce("in_current", F.lit(False)).alias("in_current")
     )

@@ -107,3 +107,13 @@ def test_upsert_group_grants_last_update_wins(spark):
                   "seq long, group_id int, page string, can_view boolean")
     got = sorted(tuple(r) for r in A.upsert_group_grants(current, updates).collect())
     assert got == [(1, "audit", True), (1, "search", True), (2, "home", False), (3, "home", True)]
+
+
+def test_null_keys_stay_one_pair(spark):
+    log = _df(spark, [(1, "DIVISAO:DIJUD", None, "GRANT")], "id long, page string, username string, action string")
+    pg = _df(spark, [], "page string, username string")
+    dg = _df(spark, [(None, "DIJUD"), (None, "DIJUD")], "username string, division string")
+    got = [tuple(r) for r in A.replay_grant_audit(log, pg, dg).collect()]
+    assert got == [("division", None, "DIJUD", True, True)]
+    st = A.revoke_grants(dg, _df(spark, [(None, "DIJUD")], "username string, division string"), keys=("username", "division"))
+    assert [tuple(r) for r in st.collect()] == [(None, "DIJUD", "removed")]
