@@ -259,7 +259,9 @@ def suggest(values: DataFrame, prefixes: DataFrame, value_col: str, k: int = 20,
     """
     p = prefixes.select(F.col("prefix"), F.upper(strip("prefix")).alias("_p"))
     p = p.where(F.length("_p") >= min_len).withColumn("_lead", _lead(F.col("_p")))
-    p = p.withColumn("_n", F.length("_lead")).withColumn("_pattern", F.concat(F.col("_p"), F.lit("%")))
+    # A backslash in a typed prefix is a literal character, not a LIKE escape.
+    literal_bs = F.regexp_replace(F.col("_p"), r"\\", r"\\\\")
+    p = p.withColumn("_n", F.length("_lead")).withColumn("_pattern", F.concat(literal_bs, F.lit("%")))
     lengths = sorted({r[0] for r in p.select("_n").distinct().collect()})
     if not lengths:
         return prefixes.sparkSession.createDataFrame([], f"prefix string, rank int, {value_col} string")
