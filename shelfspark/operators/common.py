@@ -13,6 +13,7 @@ turns per-partition positions into group positions with a small offsets table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,14 +40,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table in the checkpoint folder and read it
+    back from there.
 
-    Used where later steps must see exactly the same rows in exactly the same
-    partitions (positions derived from partition ids), and to cut long
-    lineages; a lost executor then re-reads files instead of recomputing.
+    Used where later steps must see exactly the same rows (positions derived
+    from partition ids), and to cut long lineages: a lost executor then
+    re-reads files instead of recomputing. One columnar write job; the read
+    back prunes columns like any table.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def number_rows(
