@@ -238,6 +238,9 @@ def stream_uploads(
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
     rows_stream = stream.parquet(rows_source)
+    # The base catalogue does not change while the stream runs: its highest id
+    # is read once here instead of on every batch.
+    base_max = spark.read.schema(RECORDS).parquet(records_path).agg(F.max("id")).first()[0] or 0
 
     def run(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -255,8 +258,7 @@ def stream_uploads(
             base.join(codes, "code", "left_semi"), deltas.join(codes, "code", "left_semi")
         )
         top = F.greatest(
-            base.agg(F.coalesce(F.max("id"), F.lit(0))).scalar(),
-            deltas.agg(F.coalesce(F.max("id"), F.lit(0))).scalar(),
+            F.lit(base_max).cast("long"), deltas.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         ).cast("long")
         assigned = I.assign_codes(touched, prepared.valid, files, max_id=top).persist()
         outcomes = I.upsert_records(prepared.valid, assigned)
