@@ -33,8 +33,9 @@ def record_attempts(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.
         "created_by", "created_at", F.col("status").alias("raw_status"),
     )
     accepted = checked.where(F.col("status").isNotNull()).drop("raw_status")
+    # Write-once outputs first: a repeated run stops here, before any append.
+    checked.where(F.col("status").isNull()).write.mode("errorifexists").parquet(f"{out_dir}/rejected_attempts")
     sinks.append_log(accepted, f"{out_dir}/attempt_log")
-    checked.where(F.col("status").isNull()).write.mode("overwrite").parquet(f"{out_dir}/rejected_attempts")
     audit = sinks.audit_rows(
         accepted, read_table(spark, tables_dir, "audit_log", ["id"]), "TENTATIVA", "REGISTRAR_TENTATIVA",
         None, now, {"status": "status", "observacao": "note"}, [F.asc("id")], entity_id="record_id",
@@ -56,8 +57,8 @@ def upload(spark: SparkSession, tables_dir: str, out_dir: str, actor: str, now:
     assigned = I.assign_codes(records, batch.valid, files)
     outcomes = I.upsert_records(batch.valid, assigned)
     summary = I.ingest_summary(batch.checked, batch.clean, outcomes)
-    batch.checked.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    summary.write.mode("overwrite").parquet(f"{out_dir}/ingest_summary")
+    batch.checked.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    summary.write.mode("errorifexists").parquet(f"{out_dir}/ingest_summary")
     audit = I.upload_audit_events(summary, read_table(spark, tables_dir, "audit_log", ["id"]), actor, now)
     sinks.append_log(audit, f"{out_dir}/audit_log")
     path = sinks.write_version(I.apply_upload(records, assigned, actor, now), f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")
@@ -70,7 +71,7 @@ def edit_by_id(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.datet
     records = read_table(spark, tables_dir, "records")
     edits = read_table(spark, tables_dir, "record_edits").where(F.col("form") == "edit_by_id")
     new, rejected = C.update_by_id(records, edits, now)
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_edits")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_edits")
     ok = C.validate_id_edits(records, edits).where(F.col("reason").isNull())
     audit = sinks.audit_rows(
         ok.select("seq", "record_id", "submitted_by", F.col("_division").alias("division"),
@@ -97,8 +98,9 @@ def manual_entries(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.d
          "origem": "origem"},
         [F.asc("seq")], actor_col="submitted_by",
     )
+    path = sinks.write_version(new, f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")
     sinks.append_log(audit, f"{out_dir}/audit_log")
-    return {"records": sinks.write_version(new, f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")}
+    return {"records": path}
 
 
 def grant_commands(spark: SparkSession, tables_dir: str, out_dir: str, actor: str, now: dt.datetime) -> dict:
@@ -115,7 +117,7 @@ def grant_commands(spark: SparkSession, tables_dir: str, out_dir: str, actor: st
         "page_grants": sinks.write_version(pages, f"{out_dir}/page_grants", version),
         "division_grants": sinks.write_version(divisions, f"{out_dir}/division_grants", version),
     }
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_commands")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_commands")
     sinks.append_log(A.append_grant_audit(log.select("id"), changes, actor, now), f"{out_dir}/grant_audit")
     return out
 
