@@ -161,22 +161,3 @@ def month_spine(spark: SparkSession, first: dt.date, last: dt.date, name: str =
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias(name)
     )
-
-
-def latest_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """For each key, the ``values`` of the row with the greatest ``order`` tuple.
-
-    ``max_by`` aggregates partially before the shuffle, so a key holding a large
-    share of the rows costs one row per input partition, not one task's memory.
-    """
-    ordering = F.struct(*[F.col(c) for c in order])
-    payload = F.struct(*[F.col(c) for c in values])
-    out = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_latest"))
-    return out.select(*keys, *[F.col("_latest")[c].alias(c) for c in values])
-
-
-def dedupe_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key when rows sharing a key are copies of each other."""
-    return df.dropDuplicates(list(keys))

@@ -65,6 +65,30 @@ def upload(spark: SparkSession, tables_dir: str, out_dir: str, actor: str, now:
     return {"records": path}
 
 
+def upload_workbooks(
+    spark: SparkSession, workbooks_dir: str, tables_dir: str, out_dir: str, actor: str, now: dt.datetime
+) -> dict:
+    """The upload job fed straight from a folder of spreadsheet workbooks: the
+    first sheet of each file is read in its own task, split into the upload
+    register and rows, and run through the same pipeline as ``upload``."""
+    from ..sources import workbooks as W
+
+    _, rows = W.upload_tables(W.read_workbooks(spark, workbooks_dir))
+    # The register comes from the header rows, so a file without data rows is
+    # still checked (and quarantined as having no valid row).
+    files = W.read_workbook_headers(spark, workbooks_dir).select("source_file", "headers")
+    records = read_table(spark, tables_dir, "records")
+    batch = I.prepare_upload(files, rows)
+    assigned = I.assign_codes(records, batch.valid, files)
+    summary = I.ingest_summary(batch.checked, batch.clean, I.upsert_records(batch.valid, assigned))
+    batch.checked.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    summary.write.mode("errorifexists").parquet(f"{out_dir}/ingest_summary")
+    audit = I.upload_audit_events(summary, read_table(spark, tables_dir, "audit_log", ["id"]), actor, now)
+    sinks.append_log(audit, f"{out_dir}/audit_log")
+    path = sinks.write_version(I.apply_upload(records, assigned, actor, now), f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")
+    return {"records": path}
+
+
 def edit_by_id(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.datetime) -> dict:
     """Apply edits by id: rejected edits are written with their reason and
     each accepted edit is audited as EDITAR_REGISTRO."""

@@ -274,6 +274,14 @@ def read_workbook_headers(spark: SparkSession, path: str, glob: str = "*.xlsx")
 MANIFEST = "file string, sheet_name string, first_pos long, rows long"
 
 
+def upload_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``read_workbooks`` output into the upload register
+    (``source_file``, ``headers``) and the upload rows
+    (``source_file``, ``row_no``, ``cells``) the ingest pipeline reads."""
+    files = rows.groupBy("source_file").agg(F.first("headers").alias("headers"))
+    return files, rows.select("source_file", "row_no", "cells")
+
+
 def write_sheet_rows(rows: DataFrame, out_dir: str) -> DataFrame:
     """Write one workbook per ``file`` from rows
     ``(file, sheet_name, row_no, headers, cells)``: the header list in sheet

@@ -283,14 +283,6 @@ def stream_uploads(
     return _start(rows_stream, run, checkpoint, trigger, "uploads")
 
 
-def latest_output(spark: SparkSession, base: str, schema) -> DataFrame:
-    """The newest committed version of a versioned output directory."""
-    p = latest_batch(spark, base, 1 << 62)
-    if p is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(p)
-
-
 def current_records_after_marks(spark: SparkSession, records_path: str, out_dir: str) -> DataFrame:
     """The catalogue with every success seen by ``stream_mark_found`` applied."""
     succ = read_deltas(spark, f"{out_dir.rstrip('/')}/successes", SUCCESSES)

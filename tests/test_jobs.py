@@ -69,3 +69,25 @@ def test_grant_jobs_write_table_and_audit(spark, data_root, scratch):
     audit = spark.read.parquet(f"{scratch}/b/grant_audit")
     assert audit.count() == bulk.where("changed").count()
     assert audit.where(~F.col("page").startswith("DIVISAO:")).count() == 0
+
+
+def test_upload_from_workbooks_equals_table_upload(spark, data_root, scratch):
+    from shelfspark.operators.ingest import distinct_upload_rows
+    from shelfspark.sources import workbooks as W
+
+    d = os.path.join(data_root, "odd")
+    files = read_table(spark, d, "upload_files", ["source_file", "sheet_name", "headers"])
+    rows = distinct_upload_rows(read_table(spark, d, "upload_rows"))
+    staged = files.join(rows, "source_file", "left").select(
+        F.col("source_file").alias("file"), "sheet_name", "row_no", "headers", "cells")
+    W.write_sheet_rows(staged, f"{scratch}/books").collect()
+    out = jobs.upload_workbooks(spark, f"{scratch}/books", d, f"{scratch}/run", "carga.lote", NOW)
+    got = spark.read.parquet(out["records"])
+    want = plans_changes.upload_ingest(spark, d, "carga.lote", NOW)
+    cols = [c for c in want.columns if c != "id"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)
+    q = spark.read.parquet(f"{scratch}/run/quarantine")
+    want_q = spark.createDataFrame(
+        [(r.source_file, r.accepted, r.reason) for r in plans_changes.check_domains(spark, d).collect() if not r.accepted],
+        "source_file string, accepted boolean, reason string")
+    assert sorted(map(tuple, q.collect())) == sorted(map(tuple, want_q.collect()))
