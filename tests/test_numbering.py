@@ -1,6 +1,8 @@
 """Skew-safe row numbering equals a plain window, with a hot group spread over
 several partitions."""
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -31,3 +33,27 @@ def test_page_and_top_k(spark):
     assert sorted((r.g, r.rank, r.v) for r in top) == sorted(
         (g, k + 1, max(v for v in range(100) if v % 4 == g) - 4 * k) for g in range(4) for k in range(3)
     )
+
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 20)), min_size=1, max_size=300),
+    st.sampled_from([1, 3, 8]),
+)
+def test_number_rows_property(spark, rows, parts):
+    data = [(g, t, i) for i, (g, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g int, t int, id int")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.id: r.pos for r in number_rows(df, [F.desc("t"), F.asc("id")], ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {}
+    for g in {r[0] for r in data}:
+        members = sorted((r for r in data if r[0] == g), key=lambda r: (-r[1], r[2]))
+        want.update({r[2]: k + 1 for k, r in enumerate(members)})
+    assert got == want
