@@ -99,11 +99,13 @@ def compose_notation(*parts: str | Column) -> Column:
     return F.concat_ws(", ", *[strip_or_null(p) for p in parts])
 
 
-# Accent folding. Spark has no Unicode normalizer, so Latin letters carrying a
-# combining mark are mapped to their base letter (what NFKD followed by dropping
-# combining marks gives for them), then free combining marks are removed.
-_ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿ"
-_PLAIN = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyy"
+# Accent folding. Spark has no Unicode normalizer, so each character below is
+# mapped to what NFKD followed by dropping combining marks gives for it: Latin
+# letters with marks to their base letter, the ordinal indicators and
+# superscript digits to their plain forms, the micro sign to Greek mu, and the
+# spacing accent marks to a space. Free combining marks are then removed.
+_ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿªº¹²³µ´¨¸¯"
+_PLAIN = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyyao123μ    "
 _COMBINING_RE = r"[\x{0300}-\x{036f}]"
 
 

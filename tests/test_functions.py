@@ -13,7 +13,7 @@ from shelfspark.functions.text import fold_text, like_pattern, slugify, strip
 # Text made of the characters catalogue spreadsheets actually mix: Latin
 # letters with and without accents, digits, punctuation and many kinds of
 # whitespace (tab, NBSP, em space, line separators).
-ALPHABET = "aAbBçÇãÃéÉíÍõÕüÜñÑ0123456789 -/_.,:;()\t\n\r\x0b\x0c   　\x1c"
+ALPHABET = "aAbBçÇãÃéÉíÍõÕüÜñÑºª²µ´0123456789 -/_.,:;()\t\n\r\x0b\x0c   　\x1c"
 TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=40)
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
