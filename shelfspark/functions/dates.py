@@ -121,3 +121,13 @@ def day_range(c: str | Column, date_from: dt.date | None, date_to: dt.date | Non
     if date_to is not None:
         cond = cond & (c < ts_lit(dt.datetime.combine(date_to + dt.timedelta(days=1), dt.time())))
     return cond
+
+
+# Display labels of the calendar series and the audit views.
+PERIOD_LABELS = {"month": "MM/yyyy", "day": "dd/MM", "second": "dd/MM/yyyy HH:mm:ss"}
+
+
+def period_label(c: str | Column, style: str) -> Column:
+    """``month`` as MM/yyyy, ``day`` as dd/MM, ``second`` as dd/MM/yyyy HH:mm:ss.
+    Sort on the date itself, not on the label."""
+    return F.date_format(col(c), PERIOD_LABELS[style])

@@ -120,3 +120,24 @@ def percent(part: str | Column, whole: str | Column, scale: int = 2) -> Column:
     part, whole = col(part), col(whole)
     ratio = F.lit(100.0) * part.cast("double") / whole.cast("double")
     return F.when(F.coalesce(whole, F.lit(0)) == 0, F.lit(0.0)).otherwise(round_half_even_exact(ratio, scale))
+
+
+def grant_target(kind: str | Column, target: str | Column) -> Column:
+    """The grant log's ``page`` value: the page, or 'DIVISAO:' plus the division."""
+    k = col(kind)
+    return F.when(k == "division", F.concat(F.lit(DIVISION_GRANT_PREFIX), col(target))).otherwise(col(target))
+
+
+def split_grant_target(page: str | Column = "page") -> tuple[Column, Column]:
+    """The inverse of ``grant_target``: (kind, target) of a grant-log page value."""
+    p = col(page)
+    is_div = p.startswith(DIVISION_GRANT_PREFIX)
+    kind = F.when(is_div, F.lit("division")).otherwise(F.lit("page"))
+    target = F.when(is_div, F.substring(p, len(DIVISION_GRANT_PREFIX) + 1, 1 << 30)).otherwise(p)
+    return kind, target
+
+
+def audit_details(fields: dict) -> Column:
+    """An audit row's JSON details from ``{key: column}``; NULL values are kept
+    as JSON nulls so every key is always present."""
+    return F.to_json(F.struct(*[col(v).alias(k) for k, v in fields.items()]), {"ignoreNullFields": "false"})

@@ -144,3 +144,30 @@ def shorten(c: str | Column, width: int = 80) -> Column:
     """Text cut to ``width`` characters with '...' appended when it was longer."""
     c = F.coalesce(col(c), F.lit(""))
     return F.when(F.length(c) > width, F.concat(F.substring(c, 1, width), F.lit("..."))).otherwise(c)
+
+
+def normalize_key(c: str | Column, mode: str = "trim", upper: bool = False) -> Column:
+    """Key normalization as the catalogue applies it: ``trim`` removes spaces
+    only (how keys are read), ``strip`` removes all Unicode whitespace (how
+    keys are written); optionally upper-cased."""
+    out = trim_spaces(c) if mode == "trim" else strip(c)
+    return F.upper(out) if upper else out
+
+
+def escape_like(term: str) -> str:
+    """A term with '%', '_' and backslash escaped, for literal LIKE matching."""
+    return term.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
+
+
+def matches(c: str | Column, term: str, anchor: bool = False, literal: bool = False) -> Column:
+    """Case-insensitive substring (or, with ``anchor``, prefix) match. By
+    default '%' and '_' in the term are wildcards; ``literal`` makes them plain."""
+    if literal:
+        body = escape_like(term)
+        return col(c).ilike(body + "%" if anchor else "%" + body + "%")
+    return col(c).ilike(like_pattern(term, anchor_start=anchor))
+
+
+def fill_default(c: str | Column, value) -> Column:
+    """NULL replaced by ``value`` ('' for text, False for flags)."""
+    return F.coalesce(col(c), F.lit(value))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import ts_lit
-from ..functions.rules import DIVISION_GRANT_PREFIX, DIVISIONS, MENU_PAGES, PAGES
+from ..functions.rules import DIVISIONS, MENU_PAGES, PAGES, grant_target, split_grant_target
 from ..functions.text import division_key, trimmed_or_null
 from .common import join_null_safe, number_rows, top_k
 
@@ -164,16 +164,9 @@ def revoke_grants(grants: DataFrame, removals: DataFrame, keys=("page", "usernam
 def grant_commands(grant_audit: DataFrame) -> DataFrame:
     """Decode grant-audit rows as commands: kind, target, and ``grant`` (true
     for a grant, false for a removal, NULL for an unknown action)."""
-    page = F.col("page")
-    is_div = page.startswith(DIVISION_GRANT_PREFIX)
+    kind, target = split_grant_target("page")
     grant = F.when(F.col("action").isin(*GRANT_ACTIONS), True).when(F.col("action").isin(*REMOVE_ACTIONS), False)
-    return grant_audit.select(
-        "id",
-        F.when(is_div, "division").otherwise("page").alias("kind"),
-        "username",
-        F.when(is_div, F.substring(page, len(DIVISION_GRANT_PREFIX) + 1, 1 << 30)).otherwise(page).alias("target"),
-        grant.alias("grant"),
-    )
+    return grant_audit.select("id", kind.alias("kind"), "username", target.alias("target"), grant.alias("grant"))
 
 
 def current_grant_pairs(page_grants: DataFrame, division_grants: DataFrame) -> DataFrame:
@@ -292,10 +285,9 @@ def append_grant_audit(
     """
     max_id = grant_audit.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
     numbered = number_rows(changes, [F.asc(order_col)], name="_n")
-    page = F.when(F.col("kind") == "division", F.concat(F.lit(DIVISION_GRANT_PREFIX), "target")).otherwise(F.col("target"))
     return numbered.select(
         (max_id + F.col("_n")).cast("long").alias("id"),
-        page.alias("page"),
+        grant_target("kind", "target").alias("page"),
         "username",
         "action",
         F.lit(actor).alias("changed_by"),
@@ -304,12 +296,9 @@ def append_grant_audit(
 
 
 def recent_grant_changes(grant_audit: DataFrame, k: int = 500) -> DataFrame:
-    is_div = F.col("page").startswith(DIVISION_GRANT_PREFIX)
+    kind, target = split_grant_target("page")
     rows = grant_audit.select(
-        "id",
-        F.when(is_div, "division").otherwise("page").alias("target_kind"),
-        F.when(is_div, F.substring("page", len(DIVISION_GRANT_PREFIX) + 1, 1 << 30)).otherwise(F.col("page")).alias("target"),
-        "username", "action", "changed_by", "changed_at",
+        "id", kind.alias("target_kind"), target.alias("target"), "username", "action", "changed_by", "changed_at",
     )
     ranked = top_k(rows, [F.desc("changed_at"), F.desc("id")], k, name="pos")
     return ranked.select(F.col("pos").cast("int"), "id", "target_kind", "target", "username", "action", "changed_by", "changed_at")

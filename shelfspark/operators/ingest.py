@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date, ts_lit, upload_date
-from ..functions.rules import DIVISIONS, count_if
+from ..functions.rules import DIVISIONS, audit_details, count_if
 from ..functions.text import fold_text, strip, strip_or_null
 from .common import number_rows
 
@@ -330,16 +330,10 @@ def upload_changes(touched: DataFrame, assigned: DataFrame, actor: str, now: dt.
 def upload_audit_events(summary: DataFrame, audit_log: DataFrame, actor: str, now: dt.datetime) -> DataFrame:
     """One UPLOAD_PLANILHA audit row per accepted file, with its counts as JSON.
     New ids continue above the log's maximum, in file-name order."""
-    details = F.to_json(
-        F.struct(
-            F.col("source_file").alias("origem"),
-            F.col("valid_rows").alias("total_linhas_validas"),
-            F.col("skipped_rows").alias("linhas_ignoradas"),
-            F.col("inserted").alias("inseridos"),
-            F.col("updated").alias("atualizados"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
+    details = audit_details({
+        "origem": "source_file", "total_linhas_validas": "valid_rows", "linhas_ignoradas": "skipped_rows",
+        "inseridos": "inserted", "atualizados": "updated",
+    })
     numbered = number_rows(summary.withColumn("details", details), [F.asc("source_file")], name="_n")
     return numbered.select(
         (_max_id(audit_log) + F.col("_n")).cast("long").alias("id"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import ts_lit
+from ..functions.rules import audit_details
 from ..operators.common import number_rows
 
 
@@ -48,7 +49,7 @@ def audit_rows(
     """One audit row per event: ids continue above the log's maximum in
     ``order``; ``details`` maps JSON keys to columns (NULLs kept)."""
     max_id = audit_log.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("m")).scalar()
-    payload = F.to_json(F.struct(*[F.col(c).alias(k) for k, c in details.items()]), {"ignoreNullFields": "false"})
+    payload = audit_details(details)
     numbered = number_rows(events.withColumn("_details", payload), order, name="_n")
     return numbered.select(
         (max_id + F.col("_n")).cast("long").alias("id"),

@@ -93,3 +93,28 @@ def test_text_date_formats(spark):
         ("05/03/2024", "05/03/2024"), ("05/03/2024", "05/03/2024"), ("not a date", "not a date"), ("", ""),
         ("2024-03-05 14:07:09", "05/03/2024 14:07"), ("31/02/2024", "31/02/2024"),
     ]
+
+
+def test_small_scalar_helpers(spark):
+    import datetime as dt
+    import json
+
+    from shelfspark.functions.dates import period_label
+    from shelfspark.functions.rules import audit_details, grant_target, split_grant_target
+    from shelfspark.functions.text import fill_default, matches, normalize_key
+
+    df = spark.createDataFrame([(" a_1 ", "AB1", None)], "x string, y string, z string")
+    r = df.select(
+        normalize_key("x"), normalize_key("x", "strip", upper=True), matches("y", "a_1"), matches("y", "a_1", literal=True),
+        matches(F.lit("A_1x"), "a_1", anchor=True, literal=True), fill_default("z", ""),
+        audit_details({"k": "z", "v": "y"}),
+    ).first()
+    assert tuple(r)[:6] == ("a_1", "A_1", True, False, True, "")
+    assert json.loads(r[6]) == {"k": None, "v": "AB1"}
+    g = spark.createDataFrame([("division", "DIJUD"), ("page", "audit")], "kind string, target string")
+    enc = g.select(grant_target("kind", "target").alias("page"))
+    kind, target = split_grant_target("page")
+    assert [tuple(x) for x in enc.select(kind, target).collect()] == [("division", "DIJUD"), ("page", "audit")]
+    t = spark.createDataFrame([(dt.datetime(2026, 6, 5, 7, 8, 9),)], "t timestamp_ntz")
+    assert [t.select(period_label("t", s)).first()[0] for s in ("month", "day", "second")] == [
+        "06/2026", "05/06", "05/06/2026 07:08:09"]
