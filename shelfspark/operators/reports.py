@@ -173,7 +173,7 @@ def monthly_intake(records: DataFrame, as_of: str | dt.date, months: int = 12) -
         F.date_format("month", "MM/yyyy").alias("label"),
         F.coalesce("located", F.lit(0).cast("long")).alias("located"),
         F.coalesce("missing", F.lit(0).cast("long")).alias("missing"),
-    ).orderBy("month")
+    ).coalesce(1).sortWithinPartitions("month")  # a dozen rows: ordered without a shuffle
 
 
 def daily_attempts(attempts: DataFrame, as_of: str | dt.date, days: int = 60) -> DataFrame:
@@ -192,7 +192,7 @@ def daily_attempts(attempts: DataFrame, as_of: str | dt.date, days: int = 60) ->
         F.date_format("day", "dd/MM").alias("label"),
         F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts"),
         F.coalesce("successful", F.lit(0).cast("long")).alias("successful"),
-    ).orderBy("day")
+    ).coalesce(1).sortWithinPartitions("day")  # at most a few hundred rows: ordered without a shuffle
 
 
 def finds_this_month(records: DataFrame, as_of: str | dt.date, k: int = 200) -> DataFrame:
