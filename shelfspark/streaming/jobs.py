@@ -311,3 +311,21 @@ def compact_uploaded_records(spark: SparkSession, records_path: str, out_dir: st
     current = current_uploaded_records(spark, records_path, out_dir)
     current.write.mode("errorifexists").parquet(new_base)
     return new_base
+
+
+def compact_successes(spark: SparkSession, out_dir: str, new_dir: str) -> str:
+    """Fold every committed success change set of ``stream_mark_found`` into one
+    (latest success per record) at ``new_dir``, refusing to overwrite."""
+    succ = read_deltas(spark, f"{out_dir.rstrip('/')}/successes", SUCCESSES)
+    latest = succ.groupBy("record_id").agg(
+        F.max_by(F.struct("created_by", "created_at", "id"), F.struct("created_at", "id")).alias("_v")
+    ).select("record_id", "_v.created_by", "_v.created_at", "_v.id")
+    latest.write.mode("errorifexists").parquet(new_dir)
+    return new_dir
+
+
+def compact_daily_attempts(spark: SparkSession, out_dir: str, new_dir: str) -> str:
+    """Sum every committed count increment of ``stream_daily_attempts`` into one
+    table at ``new_dir``, refusing to overwrite."""
+    current_daily_attempts(spark, out_dir).write.mode("errorifexists").parquet(new_dir)
+    return new_dir

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from shelfspark.operators import changes as C
 from shelfspark.operators import reports as R
 from shelfspark.plans import changes as plans_changes
@@ -84,3 +86,16 @@ def test_compaction_keeps_the_current_state(spark, data_root, scratch):
     before = _rows(J.current_uploaded_records(spark, table_path(d, "records"), out), RECORD_COLUMNS)
     path = J.compact_uploaded_records(spark, table_path(d, "records"), out, f"{scratch}/records_v2")
     assert _rows(spark.read.parquet(path), RECORD_COLUMNS) == before
+
+
+def test_compacting_marks_and_counts(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    staged = _stage(read_table(spark, d, "attempts"), "id", 3, f"{scratch}/staged")
+    out, ckpt, inbox = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/inbox"
+    _two_rounds(staged, inbox, lambda: J.stream_mark_found(spark, inbox, out, ckpt))
+    path = J.compact_successes(spark, out, f"{scratch}/succ")
+    compacted = spark.read.parquet(path)
+    assert compacted.count() == compacted.select("record_id").distinct().count()
+    marked = C.mark_found(read_table(spark, d, "records"), compacted.withColumn("status", F.lit("ENCONTRADO")))
+    want = J.current_records_after_marks(spark, table_path(d, "records"), out)
+    assert _rows(marked, RECORD_COLUMNS) == _rows(want, RECORD_COLUMNS)
