@@ -8,6 +8,7 @@ Packages:
 * ``operators``  DataFrame-to-DataFrame operators: reports, search, access, changes, ingest
 * ``plans``      ready-to-run jobs of ``(spark, tables_dir)`` with their parameters
 * ``streaming``  Structured Streaming forms of the upload and search-attempt paths
+* ``session``    the session settings the jobs are designed for
 """
 
 __version__ = "0.1.0"
