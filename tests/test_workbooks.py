@@ -106,3 +106,16 @@ def test_read_workbook_headers(spark, scratch):
     rows = W.read_workbook_headers(spark, scratch).collect()
     assert [(r.source_file, r.sheet_name, r.headers) for r in rows] == [
         ("one.xlsx", "Planilha1", [" Código de Referência", None, "Divisão"])]
+
+
+def test_partitioned_export(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.01")
+    records = read_table(spark, d, "records")
+    E.export_partitioned(records, f"{scratch}/pq", divisions=["didop", "DIJUD"])
+    back = spark.read.parquet(f"{scratch}/pq")
+    assert {r.division_key for r in back.select("division_key").distinct().collect()} == {"DIDOP", "DIJUD"}
+    want = records.where(F.upper(F.trim("division")).isin("DIDOP", "DIJUD")).count()
+    assert back.count() == want
+    E.export_partitioned(records, f"{scratch}/csv", fmt="csv", divisions=["DIDAS"])
+    assert spark.read.option("header", "true").csv(f"{scratch}/csv").count() == records.where(
+        F.upper(F.trim("division")) == "DIDAS").count()
