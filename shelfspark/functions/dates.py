@@ -131,3 +131,25 @@ def period_label(c: str | Column, style: str) -> Column:
     """``month`` as MM/yyyy, ``day`` as dd/MM, ``second`` as dd/MM/yyyy HH:mm:ss.
     Sort on the date itself, not on the label."""
     return F.date_format(col(c), PERIOD_LABELS[style])
+
+
+def filter_period(
+    c: str | Column,
+    period: str,
+    as_of: str | dt.date | None = None,
+    date_from: dt.date | None = None,
+    date_to: dt.date | None = None,
+) -> Column:
+    """Reporting periods as range predicates on the bare column (so they reach
+    the Parquet scan): ``days`` is the inclusive day range ``date_from`` to
+    ``date_to``; ``month`` the calendar month of ``as_of``; ``trailing_year``
+    everything from one year before ``as_of`` on, with no upper bound."""
+    if period == "days":
+        return day_range(c, date_from, date_to)
+    d = as_date(as_of)
+    if period == "month":
+        first = d.replace(day=1)
+        return day_range(c, first, add_months(first, 1) - dt.timedelta(days=1))
+    if period == "trailing_year":
+        return col(c) >= ts_lit(trailing_year_start(d))
+    raise ValueError(f"unknown period {period!r}")

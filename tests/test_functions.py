@@ -118,3 +118,20 @@ def test_small_scalar_helpers(spark):
     t = spark.createDataFrame([(dt.datetime(2026, 6, 5, 7, 8, 9),)], "t timestamp_ntz")
     assert [t.select(period_label("t", s)).first()[0] for s in ("month", "day", "second")] == [
         "06/2026", "05/06", "05/06/2026 07:08:09"]
+
+
+def test_filter_period(spark):
+    import datetime as dt
+
+    from shelfspark.functions.dates import filter_period
+
+    ts = [dt.datetime(2025, 6, 29, 23, 59), dt.datetime(2025, 6, 30, 0, 0), dt.datetime(2026, 6, 1, 0, 0),
+          dt.datetime(2026, 6, 30, 23, 59, 59), dt.datetime(2026, 7, 1, 0, 0)]
+    df = spark.createDataFrame([(t,) for t in ts], "t timestamp_ntz")
+
+    def kept(cond):
+        return [r.t for r in df.where(cond).collect()]
+
+    assert kept(filter_period("t", "month", "2026-06-30")) == ts[2:4]
+    assert kept(filter_period("t", "trailing_year", "2026-06-30")) == ts[1:]
+    assert kept(filter_period("t", "days", date_from=dt.date(2025, 6, 30), date_to=dt.date(2026, 6, 1))) == ts[1:3]
