@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import add_months, as_date, trailing_year_start, ts_lit
+from ..functions.dates import add_months, as_date, filter_period, trailing_year_start, ts_lit
 from ..functions.rules import (
     FOUND, accepted_status, count_if, exact_note_missing, flag_missing, is_located,
     located_true, note_missing, percent,
@@ -226,9 +226,8 @@ def division_flag_kpis(records: DataFrame) -> DataFrame:
 
 
 def division_daily_intake(records: DataFrame, as_of: str | dt.date) -> DataFrame:
-    start = trailing_year_start(as_of)
     return (
-        _with_division(records.where(F.col("inserted_at") >= ts_lit(start)))
+        _with_division(records.where(filter_period("inserted_at", "trailing_year", as_of)))
         .groupBy(F.col("_division").alias("division"), F.to_date("inserted_at").alias("day"))
         .agg(count_if(is_located()).alias("located"), count_if(flag_missing()).alias("missing"))
     )
@@ -302,8 +301,7 @@ def division_daily_attempts(attempts: DataFrame, records: DataFrame, as_of: str
     Attempts are first reduced to one row per (record, day), so a record that
     attracts a large share of the searches joins as a handful of rows.
     """
-    start = trailing_year_start(as_of)
-    counted = counted_attempts(attempts.where(F.col("created_at") >= ts_lit(start)))
+    counted = counted_attempts(attempts.where(filter_period("created_at", "trailing_year", as_of)))
     per_record = _attempt_counts(
         counted.withColumn("day", F.to_date("created_at")).where(F.col("record_id").isNotNull()),
         ["record_id", "day"],
