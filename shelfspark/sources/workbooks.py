@@ -15,6 +15,7 @@ from __future__ import annotations
 import io
 import os
 import re
+import sys
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -28,6 +29,16 @@ from pyspark.sql import types as T
 
 from ..operators.common import number_rows
 
+# The decode and write functions below run in Python workers. Pickling this
+# module's functions by value ships their code with each task, so executors do
+# not need the package installed.
+try:
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 SHEET_ROW_LIMIT = 1_048_576  # rows one worksheet can hold, header included
 
 _NS = {
