@@ -25,8 +25,8 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _RUN_OF_SPACE = re.compile(r"\s\s|\0")
 # Signs that never belong to the same token as a letter or digit before them.
 _SIGNS = string.punctuation.replace("'", "")
-# Entries kept per lookup table: about 100 MB each.
-_MOST_WORDS = 400_000
+# Entries kept per lookup table: about 200 MB each.
+_MOST_WORDS = 1_000_000
 
 
 class Encoder:
@@ -58,24 +58,21 @@ class Encoder:
             return _SPACED_WORD.findall(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
-    def _parts(self, piece: str) -> tuple[str, str]:
-        """The word and the signs after it, or the whole piece where that cut is unsure."""
-        word = piece.rstrip(_SIGNS)
-        if not word[-1:].isalnum():
-            word = piece
-        signs = piece[len(word):]
-        return (word.lower() if self.ignores_case and word.isascii() else word), signs
-
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.pieces) > _MOST_WORDS:
-            self.pieces.clear()
-        if len(self.words) > _MOST_WORDS:
-            self.words.clear()
-        parts = {p: self._parts(p) for p in pieces - self.pieces.keys()}
-        new = list({x for both in parts.values() for x in both} - self.words.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
-        self.pieces.update((p, self.words[a] + self.words[b]) for p, (a, b) in parts.items())
+        for known in (self.pieces, self.words):
+            if len(known) > _MOST_WORDS:
+                known.clear()
+        # A word and the signs after it are encoded apart, unless that cut is unsure.
+        new = list(pieces - self.pieces.keys())
+        words = [w if (w := p.rstrip(_SIGNS))[-1:].isalnum() else p for p in new]
+        signs = [p[len(w):] for p, w in zip(new, words)]
+        if self.ignores_case:
+            words = [w.lower() if w.isascii() else w for w in words]
+        unknown = list({*words, *signs} - self.words.keys())
+        found = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+        self.words.update(zip(unknown, [array("I", e.ids).tobytes() for e in found]))
+        look = self.words.__getitem__
+        self.pieces.update(zip(new, map(bytes.__add__, map(look, words), map(look, signs))))
 
     def encode(self, texts: list[str | None], end_id: int | None = None) -> list[bytes]:
         """Each text's ids, then ``end_id``, as unsigned 32-bit integers. Null counts as empty."""
