@@ -9,11 +9,11 @@ A size-aware heavy-light join. Similar sets differ in few members, so:
   equal, it does to list each set under its few smallest parts.
 
 The boundary is the largest size at which the subsets cost no more rows than the
-parts. Sets in the same list are candidates, whose similarity is then computed
-from their texts.
+parts. Sets in the same list are candidates. Sizes and a few parity bits rule most
+wrong ones out; the similarity of the others is computed from their texts.
 
 Candidates in one list are not all paired. Equal sets count as one; every set is
-compared with its list's first; and only where that leaves several components
+compared with its list's most central one; and only where that leaves several components
 in a list are members of different ones compared. So a large group of copies
 costs a few comparisons for each copy, and no link is lost.
 """
@@ -28,7 +28,7 @@ from math import ceil, comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.common import materialize
@@ -130,6 +130,20 @@ class Plan:
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def _parity(members: np.ndarray) -> np.ndarray:
+    """For each of 512 hash values, whether an odd number of members has it, as 8 integers.
+    Two sets differ in at least as many members as these bits."""
+    odd = np.bincount((members >> np.uint64(40)).astype(np.int64) % 512, minlength=512) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_link(percent: int, one: str, two: str) -> Column:
+    """Whether sizes (``n``) and parities (``odd``) of two sets leave it open that they are similar."""
+    bits = sum((F.bit_count(F.get(f"{one}.odd", F.lit(i)).bitwiseXOR(F.get(f"{two}.odd", F.lit(i)))) for i in range(8)), F.lit(0))
+    every, apart = F.col(f"{one}.n") + F.col(f"{two}.n"), F.abs(F.col(f"{one}.n") - F.col(f"{two}.n"))
+    return (100 + percent) * F.greatest(apart, bits) <= (100 - percent) * every
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough, by exact comparison."""
     @F.pandas_udf("boolean")
@@ -163,31 +177,39 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                 ids, some = batch.slice(i, 500).columns
                 sets = [shingles(t, words) for t in some.to_pylist()]
                 same = [[int(_scramble(s ^ np.uint64(x)).sum(dtype=np.uint64).astype(np.int64)) for s in sets] for x in (1, 2)]
+                odd = pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))
                 keys = pa.array([plan.keys(s).astype(np.int64) for s in sets], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, same), keys], names=["id", "n", "same", "same2", "keys"])
+                    [ids, pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, same), odd, keys],
+                    names=["id", "n", "same", "same2", "odd", "keys"])
 
-    sets = materialize(texts.mapInArrow(task, "id long, n long, same long, same2 long, keys array<long>"))
+    sets = materialize(texts.mapInArrow(task, "id long, n long, same long, same2 long, odd array<long>, keys array<long>"))
     # Equal sets count as one, the one with the smallest id.
     first = sets.where("n > 0").groupBy("n", "same", "same2").agg(F.min("id").alias("first"))
     first = materialize(sets.select("id", "n", "same", "same2").join(first, ["n", "same", "same2"], "left").select(
         "id", "n", F.coalesce("first", "id").alias("first")).dropDuplicates(["id"]))
-    listed = sets.select("id", "n", "keys").join(first.where("id = first").select("id"), "id", "left_semi")
-    listed = listed.select("id", "n", F.explode("keys").alias("key"))
-    heads = listed.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("n_listed")).where("n_listed > 1").select("key", "head")
-    members = materialize(listed.join(heads, "key").where("id != head").select("key", "id", "n", "head"))
-
-    tried = members.select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    listed = sets.select("id", "keys").join(first.where("id = first").select("id"), "id", "left_semi")
+    listed = listed.select("id", F.explode("keys").alias("key"))
+    shared = listed.groupBy("key").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    members = materialize(listed.join(shared, "key"))
+    # A list's head is its member that shares most with others: of a text and its copies, the text.
+    central = members.groupBy("id").agg(F.sum("sharing").alias("central"))
+    heads = members.join(central, "id").groupBy("key").agg(F.min(F.struct(-F.col("central"), "id")).alias("best"))
+    members = materialize(members.join(heads, "key").select("key", "id", F.col("best.id").alias("head")))
+
+    known = materialize(sets.select("id", "n", "odd").join(members.select("id").distinct(), "id", "left_semi"))
+    tried = members.where("id != head").select("id", "head").distinct()
+    tried = tried.join(known.alias("one"), "id").join(known.withColumnRenamed("id", "head").alias("two"), "head")
+    tried = tried.where(_may_link(percent, "one", "two")).select(F.col("id").alias("a"), F.col("head").alias("b"))
     links = materialize(_similar(tried, texts, words, percent))
     groups = materialize(components(links))
     # Lists whose members are not all in one group: compare those of different groups.
-    named = lambda df, node, name: df.join(groups.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
-    apart = named(named(members, "id", "group"), "head", "head_group")
-    open_keys = apart.where("group != head_group").select("key").distinct()
-    apart = materialize(apart.join(open_keys, "key", "left_semi").select("key", "id", "n", "group"))
-    other = apart.toDF("key", "id2", "n2", "group2")
-    close = (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")) & (F.col("id") > F.col("id2")) & (F.col("group") != F.col("group2"))
-    more = apart.join(other, "key").where(close).select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
+    named = members.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    several = named.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("key")
+    apart = materialize(named.join(several, "key", "left_semi").join(known, "id").select("key", "id", "group", "n", "odd"))
+    pairs = apart.alias("one").join(apart.alias("two"), (F.col("one.key") == F.col("two.key")) & (F.col("one.id") > F.col("two.id")) & (
+        F.col("one.group") != F.col("two.group")) & _may_link(percent, "one", "two"))
+    more = pairs.select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
     more = materialize(_similar(more, texts, words, percent))
     if not more.isEmpty():
         groups = materialize(components(links.union(more)))
