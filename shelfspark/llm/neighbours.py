@@ -74,9 +74,12 @@ def _search(queries, k: int):
         for batch in batches:
             for start in range(0, batch.num_rows, _BLOCK):
                 ids, weights = _matrix(batch.slice(start, _BLOCK))
-                postings = [_postings(w) for w in weights.T[:terms]]
+                # 32 bits are faster, where no sum can leave them.
+                small = np.abs(query_weights).max(initial=0) * float(np.abs(weights).max(initial=0)) * terms < 1 << 31
+                kind = np.int32 if small else np.int64
+                postings = [_postings(w) for w in np.ascontiguousarray(weights.T[:terms], kind)]
                 for q in range(0, len(query_ids), _TOGETHER):
-                    scores = _accumulate(query_weights[q : q + _TOGETHER], postings, len(ids))
+                    scores = _accumulate(query_weights[q : q + _TOGETHER].astype(kind), postings, len(ids))
                     for i, row in enumerate(scores, q):
                         best[i] = _best(best[i] + _select(row, ids, query_ids[i], k), k)
         rows = [(int(q), i, -s) for q, found in zip(query_ids, best) for s, i in found]
@@ -88,7 +91,7 @@ def _search(queries, k: int):
 
 
 def _accumulate(queries: np.ndarray, postings: list, n: int) -> np.ndarray:
-    scores = np.zeros((len(queries), n), np.int64)
+    scores = np.zeros((len(queries), n), queries.dtype)
     for weights, (at, posted) in zip(queries.T, postings):
         rows, own = _postings(weights)
         if isinstance(rows, slice) or isinstance(at, slice):
