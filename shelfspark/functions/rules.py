@@ -84,35 +84,32 @@ def count_if(cond: Column) -> Column:
 
 
 def round_half_even_exact(x: Column, scale: int) -> Column:
-    """Round a double in [0, 2048) to ``scale`` decimals the way Python's
-    ``round`` does: from the exact binary value, ties to even.
+    """Round a double that isn't negative to ``scale`` (at least 1) decimals the way
+    Python's ``round`` does: from the exact binary value, ties to even.
 
     ``format_number`` and ``round`` start from the shortest decimal text of the
     double and so disagree near ties (0.005 is slightly above 1/200 in binary).
-    Here the double is scaled by a power of two into an exact integer ``m`` and
-    compared with the decimal midpoint in exact decimal arithmetic. Three fixed
-    scales cover the domain, so the expression stays small enough for codegen.
+    Here the part after the point is scaled by a power of two into an exact
+    integer and compared with the decimal midpoint in exact decimal arithmetic.
+    Two fixed scales cover it, so the expression stays small enough for codegen.
     """
     ten_k = 10**scale
     x = x.cast("double")
+    whole = F.floor(x)
+    rest = x - whole
     dec = "decimal(38,0)"
 
     def at(s: int) -> Column:
-        # x * 2**s is an exact integer below 2**63 for the x this branch sees.
+        # rest * 2**s is an exact integer below 2**63 for the values this branch sees.
         two_s = F.expr(f"CAST({2**s} AS {dec})")
-        num = (x * F.lit(float(2**s))).cast("long").cast(dec) * F.lit(ten_k).cast(dec)
+        num = (rest * F.lit(float(2**s))).cast("long").cast(dec) * F.lit(ten_k).cast(dec)
         q = F.call_function("div", num, two_s)
         twice_rem = (num - q.cast(dec) * two_s) * F.lit(2).cast(dec)
         up = (twice_rem > two_s) | ((twice_rem == two_s) & ((q % 2) == 1))
-        return (q + up.cast("long")).cast("double") / F.lit(float(ten_k))
-
-    return (
-        F.when(x.isNull(), F.lit(None).cast("double"))
-        .when(x * F.lit(float(ten_k)) < F.lit(0.25), F.lit(0.0))
-        .when(x >= 1.0, at(52))
-        .when(x >= 2.0**-10, at(62))
-        .otherwise(at(72))
-    )
+        return q + up.cast("long")
+
+    parts = F.when(rest * F.lit(float(ten_k)) < F.lit(0.25), F.lit(0).cast("long")).when(rest >= 2.0**-10, at(62)).otherwise(at(72))
+    return F.when(x.isNotNull(), (whole * F.lit(ten_k) + parts).cast("double") / F.lit(float(ten_k)))
 
 
 def percent(part: str | Column, whole: str | Column, scale: int = 2) -> Column:

@@ -6,6 +6,8 @@ codegen; nothing calls back into Python per row.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -99,13 +101,16 @@ def compose_notation(*parts: str | Column) -> Column:
     return F.concat_ws(", ", *[strip_or_null(p) for p in parts])
 
 
-# Accent folding. Spark has no Unicode normalizer, so each character below is
-# mapped to what NFKD followed by dropping combining marks gives for it: Latin
-# letters with marks to their base letter, the ordinal indicators and
-# superscript digits to their plain forms, the micro sign to Greek mu, and the
-# spacing accent marks to a space. Free combining marks are then removed.
-_ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿªº¹²³µ´¨¸¯"
-_PLAIN = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyyao123μ    "
+# Accent folding. Spark has no Unicode normalizer, so each character of the Latin
+# blocks is mapped to what NFKD followed by dropping combining marks gives for it,
+# where that is one character. Free combining marks are then removed.
+def _unmarked(c: str) -> str:
+    return "".join(x for x in unicodedata.normalize("NFKD", c) if not unicodedata.combining(x))
+
+
+_LATIN = [chr(i) for i in (*range(0xA0, 0x250), *range(0x1E00, 0x1F00))]
+_ACCENTED = "".join(c for c in _LATIN if len(_unmarked(c)) == 1 and _unmarked(c) != c)
+_PLAIN = "".join(map(_unmarked, _ACCENTED))
 _COMBINING_RE = r"[\x{0300}-\x{036f}]"
 
 
