@@ -12,6 +12,8 @@ turns per-partition positions into group positions with a small offsets table.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import datetime as dt
 import uuid
 from collections.abc import Sequence
@@ -25,20 +27,31 @@ def _cols(cs: Sequence[str | Column]) -> list[Column]:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder (``spark.checkpoint.dir``). When the
-    session names none, a folder under the SQL warehouse is used, which is
-    shared storage on a cluster."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``), which all machines share.
+
+    A local session without one uses a folder under the SQL warehouse; on a
+    cluster that could be a different disk on every machine, so there it is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir()
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that this process wrote, unless its session has ended."""
+    with contextlib.suppress(Exception):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the checkpoint folder and read it
     back from there.
@@ -46,10 +59,11 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where later steps must see exactly the same rows (positions derived
     from partition ids), and to cut long lineages: a lost executor then
     re-reads files instead of recomputing. One columnar write job; the read
-    back prunes columns like any table.
+    back prunes columns like any table. The table is removed when the process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    atexit.register(_remove, spark, path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
