@@ -226,7 +226,7 @@ def stream_uploads(
 
     Each source file in ``rows_source`` carries all rows of one or more
     uploads (a file is only delivered once complete), in upload order. Per
-    batch, files already applied are skipped; the rest run the batch pipeline
+    batch, rows of files already applied are set aside in ``late_rows``; the rest run the batch pipeline
     against the current rows of the codes they name: rejected files go to
     ``quarantine`` with their reason, accepted ones are summarized in
     ``summary``, audited once in ``audit``, and the records they change or add
@@ -245,6 +245,8 @@ def stream_uploads(
     def run(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         applied = read_deltas(s, f"{out}/summary", SUMMARY, before=batch_id).select("source_file")
+        # Rows of an upload that was already applied are kept aside, never lost.
+        _overwrite(batch.join(applied, "source_file", "left_semi"), batch_path(f"{out}/late_rows", batch_id))
         rows = batch.join(applied, "source_file", "left_anti").persist()
         files = s.read.schema(SCHEMAS["upload_files"]).parquet(upload_files_path).join(
             rows.select("source_file").distinct(), "source_file", "left_semi"
