@@ -25,7 +25,7 @@ from .common import join_null_safe, number_rows, top_k
 GRANTED, REMOVED = "CONCEDIDO", "REMOVIDO"
 GRANT_ACTIONS = ("CONCEDIDO", "GRANT")
 REMOVE_ACTIONS = ("REMOVIDO", "REMOVE")
-MAX_DIVISION_VALUES = 100_000
+DIVISION_PARTS = 16
 
 
 def _str_array(values) -> Column:
@@ -37,20 +37,15 @@ def _page_holders(page_grants: DataFrame) -> DataFrame:
     return page_grants.select("page", F.lower("username").alias("_lu")).distinct()
 
 
-def _all_divisions(records: DataFrame, key: Column) -> Column:
-    """Scalar subquery: the sorted distinct non-blank division values.
+def _with_all_divisions(people: DataFrame, records: DataFrame, key: Column, name: str) -> DataFrame:
+    """Every row of ``people`` with every distinct division of the catalogue.
 
-    The catalogue has a handful of divisions (plus their dirty spellings); the
-    size is checked at run time instead of trusting it.
+    The divisions are dealt into parts by hash, which spread over the tasks of an equi-join.
     """
-    arr = records.select(key.alias("_d")).where(F.col("_d").isNotNull()).agg(
-        F.sort_array(F.collect_set("_d")).alias("_a")
-    )
-    guarded = arr.select(
-        F.when(F.size("_a") > MAX_DIVISION_VALUES, F.raise_error(F.lit("too many distinct divisions")))
-        .otherwise(F.col("_a"))
-    )
-    return guarded.scalar()
+    divisions = records.select(key.alias(name)).where(F.col(name).isNotNull()).distinct()
+    parts = F.explode(F.sequence(F.lit(0), F.lit(DIVISION_PARTS - 1)))
+    dealt = divisions.withColumn("_part", F.pmod(F.hash(name), F.lit(DIVISION_PARTS)))
+    return people.withColumn("_part", parts).join(dealt, "_part").drop("_part")
 
 
 # ------------------------------------------------------------------ checks
@@ -79,9 +74,7 @@ def allowed_divisions(
     """Divisions each user may open: admins get every trimmed non-blank
     division in the catalogue, others their trimmed grants (exact username)."""
     u = users if only_username is None else users.where(F.col("username") == only_username)
-    admins = u.where(F.col("is_admin") == 1).select(
-        "username", F.explode(_all_divisions(records, division_key())).alias("division")
-    )
+    admins = _with_all_divisions(u.where(F.col("is_admin") == 1).select("username"), records, division_key(), "division")
     others = u.where(F.col("is_admin") != 1).select("username")
     grants = division_grants.select("username", division_key().alias("division")).where(
         F.col("division").isNotNull()
@@ -93,11 +86,10 @@ def allowed_divisions(
 def visible_records(records: DataFrame, allowed: DataFrame) -> DataFrame:
     """Row-level security: records whose trimmed division is one the user may see.
 
-    ``allowed`` is one user's division list, bounded by the number of distinct
-    divisions, so it is broadcast to a semi join.
+    ``allowed`` is one user's division list.
     """
     divs = allowed.select(F.col("division").alias("_div")).distinct()
-    return records.join(F.broadcast(divs), division_key() == F.col("_div"), "left_semi")
+    return records.join(divs, division_key() == F.col("_div"), "left_semi")
 
 
 def effective_pages(users: DataFrame, page_grants: DataFrame) -> DataFrame:
@@ -233,9 +225,7 @@ def grant_all(
     raw_div = F.when(trimmed_or_null("division").isNotNull(), F.col("division"))
     listed = usernames.select("username").distinct()
     pages = listed.select(F.lit("page").alias("kind"), "username", F.explode(_str_array(PAGES)).alias("target"))
-    divs = listed.select(
-        F.lit("division").alias("kind"), "username", F.explode(_all_divisions(records, raw_div)).alias("target")
-    )
+    divs = _with_all_divisions(listed, records, raw_div, "target").select(F.lit("division").alias("kind"), "username", "target")
     current = current_grant_pairs(page_grants, division_grants)
     new = pages.unionByName(divs).join(current, _KEY, "left_anti")
     return current.withColumn("added", F.lit(False)).unionByName(new.withColumn("added", F.lit(True)))

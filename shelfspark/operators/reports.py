@@ -26,14 +26,14 @@ NO_NOTATION = "Sem notação"  # label shown for records without a notation
 
 
 # --------------------------------------------------------------------- attempts
-def counted_attempts(attempts: DataFrame) -> DataFrame:
+def counted_attempts(attempts: DataFrame, notes: bool = False) -> DataFrame:
     """Search attempts as counted by reports: one row per id, known statuses only,
-    with ``status`` normalized and a ``successful`` flag."""
+    with ``status`` normalized and a ``successful`` flag. The long notes are only kept on request."""
     st = accepted_status("status")
     # Copies of an id are identical rows, so a row-level distinct removes them;
     # unlike dropDuplicates(["id"]) it plans as a hash aggregate.
     return (
-        attempts.distinct()
+        (attempts if notes else attempts.drop("note")).distinct()
         .withColumn("status", st)
         .where(F.col("status").isNotNull())
         .withColumn("successful", F.col("status") == FOUND)
@@ -425,13 +425,12 @@ def redelivered_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
-def approx_daily_searchers(attempts: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct searchers per day (relative sd ``rsd``,
-    so a 5% error is 2.5 standard deviations; small days are counted exactly by
-    the sketch's sparse range)."""
-    counted = counted_attempts(attempts)
+def approx_daily_searchers(attempts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct searchers per day, from a sketch of ``2**lg_k`` registers (relative
+    error below 1%; days of few searchers are exact). Redelivered copies don't change it."""
+    counted = attempts.where(accepted_status("status").isNotNull())
     return counted.groupBy(F.to_date("created_at").alias("day")).agg(
-        F.approx_count_distinct("created_by", rsd=rsd).cast("double").alias("searchers")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("created_by", F.lit(lg_k))), F.lit(0)).cast("double").alias("searchers")
     )
 
 

@@ -230,7 +230,7 @@ def attempt_history(attempts: DataFrame, records: DataFrame) -> DataFrame:
     One record can hold a large share of all attempts, so positions come from
     the range-sorted ``number_rows`` rather than a window per record.
     """
-    counted = counted_attempts(attempts).join(
+    counted = counted_attempts(attempts, notes=True).join(
         records.select(F.col("id").alias("record_id")), "record_id", "left_semi"
     )
     rows = counted.select(

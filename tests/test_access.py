@@ -117,3 +117,15 @@ def test_null_keys_stay_one_pair(spark):
     assert got == [("division", None, "DIJUD", True, True)]
     st = A.revoke_grants(dg, _df(spark, [(None, "DIJUD")], "username string, division string"), keys=("username", "division"))
     assert [tuple(r) for r in st.collect()] == [(None, "DIJUD", "removed")]
+
+
+def test_more_divisions_than_one_task_should_hold(spark):
+    from pyspark.sql import functions as F
+
+    from shelfspark.operators import access
+
+    users = spark.createDataFrame([("ana", 1), ("bia", 0)], "username string, is_admin int")
+    records = spark.range(120_000).select(F.concat(F.lit("D"), "id").alias("division"))
+    grants = spark.createDataFrame([("bia", " D1 ")], "username string, division string")
+    got = access.allowed_divisions(users, grants, records).groupBy("username").count().collect()
+    assert {r[0]: r[1] for r in got} == {"ana": 120_000, "bia": 1}
