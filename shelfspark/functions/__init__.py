@@ -10,7 +10,7 @@ from .rules import (
     located_true, normalized_status, note_missing, percent, round_half_even_exact, split_grant_target,
 )
 from .text import (
-    blank_to_null, compose_notation, contains_ci, division_key, division_upper_key, escape_like, fill_default,
+    blank_to_null, compose_notation, division_key, division_upper_key, escape_like, fill_default,
     fold_text, format_count_br, ilike_term, is_blank, like_pattern, matches, normalize_key, shorten, slugify,
     strip, strip_accents, strip_or_null, trim_spaces, trimmed_or_null,
 )
@@ -22,7 +22,7 @@ __all__ = [
     "accepted_status", "audit_details", "count_if", "exact_note_missing", "flag_missing", "grant_target",
     "is_located", "located_true", "normalized_status", "note_missing", "percent", "round_half_even_exact",
     "split_grant_target",
-    "blank_to_null", "compose_notation", "contains_ci", "division_key", "division_upper_key", "escape_like",
+    "blank_to_null", "compose_notation", "division_key", "division_upper_key", "escape_like",
     "fill_default", "fold_text", "format_count_br", "ilike_term", "is_blank", "like_pattern", "matches",
     "normalize_key", "shorten", "slugify", "strip", "strip_accents", "strip_or_null", "trim_spaces",
     "trimmed_or_null",

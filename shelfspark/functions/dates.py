@@ -80,10 +80,6 @@ def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def as_timestamp(value: str | dt.datetime) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
-
-
 def trailing_year_start(as_of: str | dt.date) -> dt.datetime:
     """Start of the trailing twelve-month window: midnight one year before as_of."""
     d = as_date(as_of)
@@ -94,10 +90,6 @@ def trailing_year_start(as_of: str | dt.date) -> dt.datetime:
     return dt.datetime.combine(start, dt.time())
 
 
-def month_start(d: dt.date) -> dt.date:
-    return d.replace(day=1)
-
-
 def add_months(d: dt.date, n: int) -> dt.date:
     y, m = divmod(d.month - 1 + n, 12)
     return dt.date(d.year + y, m + 1, 1)

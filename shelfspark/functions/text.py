@@ -62,11 +62,6 @@ def division_upper_key(c: str | Column = "division") -> Column:
     return F.upper(trimmed_or_null(c))
 
 
-def contains_ci(c: str | Column, term: str) -> Column:
-    """Case-insensitive literal substring test; NULL stays NULL (never matches)."""
-    return F.lower(col(c)).contains(term.lower())
-
-
 def like_pattern(term: str, anchor_start: bool = False) -> str:
     """Turn a user search term into a LIKE pattern.
 

@@ -177,11 +177,6 @@ def check_cleaned(pos: DataFrame, rows: DataFrame, divisions=DIVISIONS) -> DataF
     return j.select("source_file", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def accepted_valid_rows(upload_files: DataFrame, upload_rows: DataFrame) -> DataFrame:
-    """Valid cleaned rows of accepted files."""
-    return prepare_upload(upload_files, upload_rows).valid
-
-
 class UploadBatch:
     """The shared stages of one upload run, built once and reused by every
     output (outcomes, summary, new catalogue, audit)."""

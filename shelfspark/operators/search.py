@@ -82,11 +82,6 @@ def division_listing(records: DataFrame, division: str) -> DataFrame:
     return number_rows(rows, [F.desc("id")]).select("pos", *LISTING_FIELDS)
 
 
-def filter_division(records: DataFrame, division: str, fold_case: bool) -> DataFrame:
-    key = division_upper_key() if fold_case else division_key()
-    return records.where(key == (division.strip().upper() if fold_case else division))
-
-
 # ------------------------------------------------------------------ case files
 CASE_FILE_FILTER_COLUMNS = ("card_id", "case_number", "ref_id", "parent_ref_id")
 

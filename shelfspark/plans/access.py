@@ -92,3 +92,9 @@ def bulk_division_change(
     users = read_table(spark, tables_dir, "users")
     matching = S.users_filtered(users, f["name"], f["department"])
     return A.bulk_division_change(users, read_table(spark, tables_dir, "division_grants"), matching, division, grant)
+
+
+def upsert_group_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The groups' page grants after all logged changes; the last change of a group and page wins."""
+    return A.upsert_group_grants(
+        read_table(spark, tables_dir, "group_grants"), read_table(spark, tables_dir, "group_grant_updates"))

@@ -70,7 +70,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", L), ("source_table", S), ("collection", S), ("title", S), ("code", S),
         ("box", S), ("bundle", S), ("notes", S), ("published", S), ("updated_at", TS),
     ),
-    "group_grants": _schema(("group_id", I), ("page", S), ("can_view", B)),
+    "group_grants": _schema(("group_id", L), ("page", S), ("can_view", B)),
+    "group_grant_updates": _schema(
+        ("seq", L), ("group_id", L), ("page", S), ("can_view", B), ("changed_by", S), ("changed_at", TS),
+    ),
 }
 
 RECORD_COLUMNS = [n for n, _ in RECORD_FIELDS]

@@ -12,9 +12,9 @@ batch id and are overwritten on replay, so a restarted query that re-runs a
 batch rewrites the same place instead of appending twice.
 
 Batches write change sets, not whole tables: the latest success per record,
-the count increments per (division, day), the records an upload changed. A
-batch only looks up the keys it touches, so its cost follows the batch, not the
-catalogue; the ``current_*`` readers compose base table plus committed change
+the count increments per (division, day), the records an upload changed. Uploads
+and counts scan the catalogue in each batch for the keys it names; the
+``current_*`` readers compose base table plus committed change
 sets on demand. The ids already seen live in Spark's state store.
 """
 
@@ -45,21 +45,6 @@ def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
 
-def latest_batch(spark: SparkSession, base: str, before: int) -> str | None:
-    """Path of the newest committed batch directory below ``before``."""
-    fs, p = _fs_and_path(spark, base)
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if n < before and (best is None or n > best):
-                best = n
-    return None if best is None else batch_path(base, best)
-
-
 def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
