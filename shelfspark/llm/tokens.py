@@ -13,8 +13,10 @@ import re
 import string
 import sys
 from array import array
+from collections.abc import Iterator
 from types import ModuleType
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # White space as Unicode defines it; str.split() also cuts at U+001C to U+001F.
@@ -23,6 +25,7 @@ _WORD = re.compile(f"[^{_SPACE}]+")
 _SPACED_WORD = re.compile(f"[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]?[^{_SPACE}]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _RUN_OF_SPACE = re.compile(r"\s\s|\0")
+_PLAIN_WORD = re.compile(r" ?\S+")
 # Signs that never belong to the same token as a letter or digit before them.
 _SIGNS = string.punctuation.replace("'", "")
 # Entries kept per lookup table: about 200 MB each.
@@ -45,11 +48,14 @@ class Encoder:
         if not self.ignores_space and both != a + spaced:
             raise ValueError(f"{path} does not encode words independently")
         self.ignores_case = upper == a
+        # Stands between words that are encoded together; always one token of its own.
+        self.gap = " \x01 " if self.ignores_space else "\n"
+        (self.gap_id,) = self._ids(self.gap)
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _cut(self, text: str) -> list[str]:
         if self.ignores_space:
@@ -58,6 +64,22 @@ class Encoder:
             return _SPACED_WORD.findall(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. One call for many words costs half as much as one for each."""
+        plain, others = [], []
+        for w in words:
+            (plain if _PLAIN_WORD.fullmatch(w) and "\x01" not in w else others).append(w)
+        for i in range(0, len(plain), 1000):
+            some = plain[i : i + 1000]
+            ids = np.array(self._ids(self.gap.join(some)), np.uint32)
+            ends = [*np.flatnonzero(ids == self.gap_id).tolist(), len(ids)]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, ends, strict=True):
+                yield word, data[4 * start : 4 * end]
+                start = end + 1
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            yield word, array("I", found.ids).tobytes()
+
     def _learn(self, pieces: set[str]) -> None:
         for known in (self.pieces, self.words):
             if len(known) > _MOST_WORDS:
@@ -69,8 +91,7 @@ class Encoder:
         if self.ignores_case:
             words = [w.lower() if w.isascii() else w for w in words]
         unknown = list({*words, *signs} - self.words.keys())
-        found = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        self.words.update(zip(unknown, [array("I", e.ids).tobytes() for e in found]))
+        self.words.update(self._encode_words(unknown))
         look = self.words.__getitem__
         self.pieces.update(zip(new, map(bytes.__add__, map(look, words), map(look, signs))))
 
