@@ -41,35 +41,43 @@ def _fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def batch_path(base: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/batch={batch_id:012d}"
+def batch_path(base: str, batch_id: float) -> str:
+    """The folder of a batch; a closing step after batch 3 has the id 3.5."""
+    return f"{base.rstrip('/')}/batch={int(batch_id):012d}" + (".5" if batch_id % 1 else "")
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_deltas(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
-    """All committed change sets under ``base`` (``batch=<id>`` folders), with
-    their batch id as column ``batch``; only batches below ``before`` if given."""
+def committed_batches(spark: SparkSession, base: str, before: float | None = None) -> list[float]:
+    """Ids of the batches completely written under ``base``, ascending."""
     fs, p = _fs_and_path(spark, base)
     ids = []
     if fs.exists(p):
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                n = int(name.split("=", 1)[1])
-                if before is None or n < before:
-                    ids.append(n)
+                ids.append(float(name.split("=", 1)[1]))
+    return sorted(n for n in ids if before is None or n < before)
+
+
+def _read_batches(spark: SparkSession, base: str, schema, ids: list[float]) -> DataFrame:
     if not ids:
         empty = spark.createDataFrame([], schema)
-        return empty.withColumn("batch", F.lit(None).cast("long"))
-    paths = [batch_path(base, n) for n in sorted(ids)]
+        return empty.withColumn("batch", F.lit(None).cast("double"))
+    paths = [batch_path(base, n) for n in ids]
     return spark.read.schema(schema).option("basePath", base).parquet(*paths).withColumn(
-        "batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("long")
+        "batch", F.regexp_extract(F.input_file_name(), r"batch=([\d.]+)", 1).cast("double")
     )
 
 
+def read_deltas(spark: SparkSession, base: str, schema, before: float | None = None) -> DataFrame:
+    """All committed change sets under ``base`` (``batch=<id>`` folders), with
+    their batch id as column ``batch``; only batches below ``before`` if given."""
+    return _read_batches(spark, base, schema, committed_batches(spark, base, before))
+
+
 ATTEMPTS = SCHEMAS["attempts"]
 RECORDS = SCHEMAS["records"]
 SUCCESSES = "record_id long, created_by string, created_at timestamp_ntz, id long"
@@ -185,7 +193,6 @@ def stream_daily_attempts(
 
 # ------------------------------------------------------------------ uploads
 UPLOAD_ROWS = SCHEMAS["upload_rows"]
-SUMMARY = "source_file string, valid_rows long, skipped_rows long, inserted long, updated long"
 
 
 def _latest_rows(base: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -207,67 +214,110 @@ def stream_uploads(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
-    """Apply upload files to the catalogue as their rows arrive.
+    """Apply uploads to the catalogue once all their rows have arrived.
+
+    Rows arrive in order of their upload's name, and an upload may be spread
+    over many deliveries. So an upload is complete when a row of a later one
+    arrives; until then its rows wait in ``held``. ``finish_uploads`` applies
+    the last one when the stream has ended.
 
-    Each source file in ``rows_source`` carries all rows of one or more
-    uploads (a file is only delivered once complete), in upload order. Per
-    batch, rows of files already applied are set aside in ``late_rows``; the rest run the batch pipeline
-    against the current rows of the codes they name: rejected files go to
+    Complete uploads run the batch pipeline against the current rows of the
+    codes they name: rejected ones, also those without any row, go to
     ``quarantine`` with their reason, accepted ones are summarized in
     ``summary``, audited once in ``audit``, and the records they change or add
     are written to ``records_delta``. ``current_uploaded_records`` gives the
-    catalogue with every change set applied.
+    catalogue with every change set applied. Rows that arrive after their
+    upload was applied, or that belong to no registered upload, are kept in
+    ``late_rows``.
     """
-    out = out_dir.rstrip("/")
     stream = spark.readStream.schema(UPLOAD_ROWS)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows_stream = stream.parquet(rows_source)
     # The base catalogue does not change while the stream runs: its highest id
     # is read once here instead of on every batch.
-    base_max = spark.read.schema(RECORDS).parquet(records_path).agg(F.max("id")).first()[0] or 0
+    top = _highest_id(spark, records_path)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        applied = read_deltas(s, f"{out}/summary", SUMMARY, before=batch_id).select("source_file")
-        # Rows of an upload that was already applied are kept aside, never lost.
-        _overwrite(batch.join(applied, "source_file", "left_semi"), batch_path(f"{out}/late_rows", batch_id))
-        rows = batch.join(applied, "source_file", "left_anti").persist()
-        files = s.read.schema(SCHEMAS["upload_files"]).parquet(upload_files_path).join(
-            rows.select("source_file").distinct(), "source_file", "left_semi"
-        )
-        prepared = I.prepare_upload(files, rows)
-        codes = prepared.valid.select("code").distinct()
-        base = s.read.schema(RECORDS).parquet(records_path)
-        deltas = read_deltas(s, f"{out}/records_delta", RECORDS, before=batch_id)
-        # Current rows of the codes this batch names only, and the highest id in use.
-        touched = _latest_rows(
-            base.join(codes, "code", "left_semi"), deltas.join(codes, "code", "left_semi")
-        )
-        top = F.greatest(
-            F.lit(base_max).cast("long"), deltas.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-        ).cast("long")
-        assigned = I.assign_codes(touched, prepared.valid, files, max_id=top).persist()
-        outcomes = I.upsert_records(prepared.valid, assigned)
-        summary = I.ingest_summary(prepared.checked, prepared.clean, outcomes)
-        _overwrite(prepared.checked.where(~F.col("accepted")), batch_path(f"{out}/quarantine", batch_id))
-        audit = summary.select(
-            ts_lit(now).alias("created_at"), F.lit(actor).alias("created_by"), F.lit("REGISTRO").alias("entity_type"),
-            F.lit(None).cast("long").alias("entity_id"), F.lit("UPLOAD_PLANILHA").alias("action"),
-            F.to_json(F.struct(
-                F.col("source_file").alias("origem"), F.col("valid_rows").alias("total_linhas_validas"),
-                F.col("skipped_rows").alias("linhas_ignoradas"), F.col("inserted").alias("inseridos"),
-                F.col("updated").alias("atualizados"),
-            )).alias("details"),
-        )
-        _overwrite(audit, batch_path(f"{out}/audit", batch_id))
-        _overwrite(I.upload_changes(touched, assigned, actor, now), batch_path(f"{out}/records_delta", batch_id))
-        # The summary is written last: it marks the batch's files as applied.
-        _overwrite(summary, batch_path(f"{out}/summary", batch_id))
-        assigned.unpersist()
-        rows.unpersist()
-
-    return _start(rows_stream, run, checkpoint, trigger, "uploads")
+        _apply_uploads(batch, batch_id, False, upload_files_path, records_path, top, out_dir, actor, now)
+
+    return _start(stream.parquet(rows_source), run, checkpoint, trigger, "uploads")
+
+
+def finish_uploads(
+    spark: SparkSession, upload_files_path: str, records_path: str, out_dir: str, actor: str, now: dt.datetime
+) -> None:
+    """Apply the uploads that still wait, once ``stream_uploads`` has stopped and
+    no more of their rows will come. Running it again changes nothing."""
+    done = committed_batches(spark, f"{out_dir.rstrip('/')}/applied")
+    step = int(max(done, default=0)) + 0.5
+    nothing = spark.createDataFrame([], UPLOAD_ROWS)
+    top = _highest_id(spark, records_path)
+    _apply_uploads(nothing, step, True, upload_files_path, records_path, top, out_dir, actor, now)
+
+
+def _highest_id(spark: SparkSession, records_path: str) -> int:
+    return spark.read.schema(RECORDS).parquet(records_path).agg(F.max("id")).first()[0] or 0
+
+
+def _apply_uploads(
+    arrived: DataFrame, step: float, finished: bool, upload_files_path: str, records_path: str, base_max: int,
+    out_dir: str, actor: str, now: dt.datetime,
+) -> None:
+    s, out = arrived.sparkSession, out_dir.rstrip("/")
+    applied = read_deltas(s, f"{out}/applied", "source_file string", before=step).select("source_file")
+    # Each batch writes all rows that still wait, so only the last one's are read.
+    held = _read_batches(s, f"{out}/held", UPLOAD_ROWS, committed_batches(s, f"{out}/held", step)[-1:]).drop("batch")
+    waiting = held.unionByName(arrived.join(applied, "source_file", "left_anti")).persist()
+    newest = waiting.agg(F.max("source_file")).first()[0]
+    complete = F.lit(finished) | (F.col("source_file") < F.lit(newest))
+
+    files = s.read.schema(SCHEMAS["upload_files"]).parquet(upload_files_path)
+    files = files.where(complete).join(applied, "source_file", "left_anti").persist()
+    rows = waiting.where(complete)
+    late = arrived.join(applied, "source_file", "left_semi").unionByName(rows.join(files, "source_file", "left_anti"))
+    _overwrite(late, batch_path(f"{out}/late_rows", step))
+
+    if not files.isEmpty():
+        _apply_complete(files, rows, step, records_path, base_max, out, actor, now)
+    _overwrite(waiting.where(~complete), batch_path(f"{out}/held", step))
+    # Written last: it marks the batch's uploads as applied.
+    _overwrite(files.select("source_file").distinct(), batch_path(f"{out}/applied", step))
+    files.unpersist()
+    waiting.unpersist()
+
+
+def _apply_complete(
+    files: DataFrame, rows: DataFrame, step: float, records_path: str, base_max: int, out: str, actor: str,
+    now: dt.datetime,
+) -> None:
+    """Write what the uploads in ``files``, whose rows are all there, change and report."""
+    s = files.sparkSession
+    prepared = I.prepare_upload(files, rows)
+    codes = prepared.valid.select("code").distinct()
+    base = s.read.schema(RECORDS).parquet(records_path)
+    deltas = read_deltas(s, f"{out}/records_delta", RECORDS, before=step)
+    # Current rows of the codes this batch names only, and the highest id in use.
+    touched = _latest_rows(base.join(codes, "code", "left_semi"), deltas.join(codes, "code", "left_semi"))
+    top = F.greatest(
+        F.lit(base_max).cast("long"), deltas.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    ).cast("long")
+    assigned = I.assign_codes(touched, prepared.valid, files, max_id=top).persist()
+    outcomes = I.upsert_records(prepared.valid, assigned)
+    summary = I.ingest_summary(prepared.checked, prepared.clean, outcomes)
+    _overwrite(prepared.checked.where(~F.col("accepted")), batch_path(f"{out}/quarantine", step))
+    audit = summary.select(
+        ts_lit(now).alias("created_at"), F.lit(actor).alias("created_by"), F.lit("REGISTRO").alias("entity_type"),
+        F.lit(None).cast("long").alias("entity_id"), F.lit("UPLOAD_PLANILHA").alias("action"),
+        F.to_json(F.struct(
+            F.col("source_file").alias("origem"), F.col("valid_rows").alias("total_linhas_validas"),
+            F.col("skipped_rows").alias("linhas_ignoradas"), F.col("inserted").alias("inseridos"),
+            F.col("updated").alias("atualizados"),
+        )).alias("details"),
+    )
+    _overwrite(audit, batch_path(f"{out}/audit", step))
+    _overwrite(I.upload_changes(touched, assigned, actor, now), batch_path(f"{out}/records_delta", step))
+    _overwrite(summary, batch_path(f"{out}/summary", step))
+    assigned.unpersist()
 
 
 def current_records_after_marks(spark: SparkSession, records_path: str, out_dir: str) -> DataFrame:
