@@ -7,11 +7,13 @@ than a sheet holds, and writes each chunk from its own ``applyInPandas`` task.
 No workbook passes through the Spark driver.
 
 The codec below handles what catalogue spreadsheets use: shared and inline
-strings, sparse cells, booleans and numbers. Every cell is read back as text.
+strings, sparse cells, booleans, numbers and dates. Every cell is read back as
+text, a number shown as a date in ISO form.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
 import re
@@ -47,8 +49,15 @@ _NS = {
     "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
-# XML 1.0 cannot carry these control characters; they are dropped on write.
-_XML_BAD = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+# XML 1.0 cannot carry these characters. Workbooks hold them as _xHHHH_, and text
+# that looks like that with its first underscore written so.
+_ESCAPED = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+# Built-in number formats that show a date, and the signs of one in others, outside
+# of quoted text, escaped signs and brackets.
+_DATE_FORMATS = {*range(14, 18), 22}
+_DATE_SIGNS = re.compile("[yd]", re.IGNORECASE)
+_LITERALS = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
 
 
 # ------------------------------------------------------------------ codec
@@ -69,7 +78,27 @@ def _col_letters(i: int) -> str:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    text = "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    return _ESCAPE.sub(lambda m: chr(int(m[1], 16)), text)
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """The cell styles that show numbers as dates."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    formats = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.findall("m:numFmts/m:numFmt", _NS)}
+    dates = _DATE_FORMATS | {i for i, code in formats.items() if _DATE_SIGNS.search(_LITERALS.sub("", code))}
+    return {str(i) for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _iso(serial: str, first: dt.datetime) -> str:
+    """A date cell's number of days since ``first`` as ISO text, with the time if it has one."""
+    try:
+        when = first + dt.timedelta(seconds=round(float(serial) * 86400))
+    except (ValueError, OverflowError):
+        return serial
+    return when.strftime("%Y-%m-%d %H:%M:%S" if when.time() != dt.time() else "%Y-%m-%d")
 
 
 def decode_first_sheet(data: bytes) -> Iterator[tuple[int, list]]:
@@ -87,6 +116,10 @@ def decode_first_sheet(data: bytes) -> Iterator[tuple[int, list]]:
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
+        dates = _date_styles(z)
+        settings = wb.find("m:workbookPr", _NS)
+        since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        first_day = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
         with z.open(sheet_path) as f:
             for _, row in ET.iterparse(f, events=("end",)):
                 if row.tag != f"{{{_NS['m']}}}row":
@@ -109,6 +142,8 @@ def decode_first_sheet(data: bytes) -> Iterator[tuple[int, list]]:
                             val = shared[int(raw)]
                         elif t == "b":
                             val = "TRUE" if raw == "1" else "FALSE"
+                        elif t == "n" and c.get("s") in dates:
+                            val = _iso(raw, first_day)
                         else:
                             val = raw
                     cells[idx] = val
@@ -135,7 +170,7 @@ def encode_workbook(sheet_name: str, rows: Iterator[tuple[int, Sequence]]) -> by
         for i, v in enumerate(values):
             if v is None:
                 continue
-            s = escape(_XML_BAD.sub("", str(v)), {"\r": "&#13;"})
+            s = escape(_ESCAPED.sub(lambda m: f"_x{ord(m[0]):04X}_", str(v)), {"\r": "&#13;"})
             cells.append(f'<c r="{_col_letters(i)}{r}" t="inlineStr"><is><t xml:space="preserve">{s}</t></is></c>')
         parts.append(f'<row r="{r}">{"".join(cells)}</row>')
     sheet = (

@@ -1,7 +1,9 @@
 """Workbook codec and Spark source/sink: exact round trips."""
 
 import datetime as dt
+import io
 import os
+import zipfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -119,3 +121,20 @@ def test_partitioned_export(spark, data_root, scratch):
     E.export_partitioned(records, f"{scratch}/csv", fmt="csv", divisions=["DIDAS"])
     assert spark.read.option("header", "true").csv(f"{scratch}/csv").count() == records.where(
         F.upper(F.trim("division")) == "DIDAS").count()
+
+
+def test_cells_formatted_as_dates_arrive_as_iso_text():
+    data = W.encode_workbook("Folha", iter([(1, ["data"])]))
+    sheet = (
+        f'<worksheet xmlns="{W._NS["m"]}"><sheetData><row r="1"><c r="A1" s="1"><v>45473</v></c><c r="B1" s="2"><v>45473.5</v></c>'
+        '<c r="C1" s="0"><v>45473</v></c><c r="D1" s="3"><v>7</v></c></row></sheetData></worksheet>')
+    styles = (
+        f'<styleSheet xmlns="{W._NS["m"]}"><numFmts><numFmt numFmtId="170" formatCode="dd/mm/yyyy\\ hh:mm"/>'
+        '<numFmt numFmtId="171" formatCode="0&quot; dias&quot;"/></numFmts>'
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>')
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(data)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if name.endswith("sheet1.xml") else old.read(name))
+        new.writestr("xl/styles.xml", styles)
+    assert list(W.decode_first_sheet(out.getvalue())) == [(1, ["2024-06-30", "2024-06-30 12:00:00", "45473", "7"])]
