@@ -304,3 +304,49 @@ def upsert_group_grants(group_grants: DataFrame, updates: DataFrame) -> DataFram
     value = F.when(F.col("_updated"), F.col("_v")).otherwise(F.col("can_view"))
     return j.select("group_id", "page", value.alias("can_view"))
 
+
+
+def access_review(
+    users: DataFrame, page_grants: DataFrame, division_grants: DataFrame, audit_log: DataFrame, as_of: dt.date, days: int = 180
+) -> DataFrame:
+    """Every account that exists or is named by a grant (ignoring case), with what
+    it may see, when it last acted, and its state: 'unknown_user' (grants only),
+    'no_access', 'dormant' (no action in the ``days`` before ``as_of``) or 'active'."""
+    name = F.lower("username").alias("username")
+    none = F.lit(None)
+    named = (
+        users.select(name, F.coalesce(F.col("is_admin") == 1, F.lit(False)).alias("admin"), none.cast("string").alias("page"), none.cast("string").alias("division"))
+        .unionByName(page_grants.select(name, "page"), allowMissingColumns=True)
+        .unionByName(division_grants.select(name, F.upper(division_key()).alias("division")), allowMissingColumns=True)
+    )
+    accounts = named.where("username != ''").groupBy("username").agg(
+        F.bool_or("admin").alias("admin"), F.count_distinct("page").alias("pages"), F.count_distinct("division").alias("divisions")
+    )
+    last = audit_log.groupBy(F.lower("created_by").alias("username")).agg(F.max("created_at").alias("last_action_at"))
+    since = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
+    is_admin = F.coalesce("admin", F.lit(False))
+    state = (
+        F.when(F.col("admin").isNull(), "unknown_user")
+        .when(~is_admin & (F.col("pages") + F.col("divisions") == 0), "no_access")
+        .when(F.coalesce(F.col("last_action_at") < ts_lit(since), F.lit(True)), "dormant")
+        .otherwise("active")
+    )
+    return accounts.join(last, "username", "left").select(
+        "username", is_admin.alias("is_admin"), "pages", "divisions", "last_action_at", state.alias("state")
+    )
+
+
+def audit_grant_commands(commands: DataFrame, page_grants: DataFrame, division_grants: DataFrame) -> DataFrame:
+    """What became of every grant command, and the action each log records for it.
+
+    The grant log gets every valid command, changed or not; the system log gets
+    the page grants that changed something."""
+    changes, _, rejected = apply_grant_commands(commands, page_grants, division_grants)
+    done = changes.select("id", F.lit("changed").alias("_done")).unionByName(rejected.select("id", F.lit("rejected").alias("_done")))
+    outcome = F.coalesce("_done", F.lit("unchanged"))
+    entry = lambda granted, removed: F.when(F.col("grant"), granted).otherwise(removed)
+    return grant_commands(commands).join(done, "id", "left").select(
+        "id", "kind", outcome.alias("outcome"),
+        F.when(outcome != "rejected", entry(GRANTED, REMOVED)).alias("grant_entry"),
+        F.when((outcome == "changed") & (F.col("kind") == "page"), entry("CONCEDER_PERMISSAO", "REMOVER_PERMISSAO")).alias("system_entry"),
+    )

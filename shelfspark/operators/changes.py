@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date, ts_lit
 from ..functions.rules import DIVISIONS, FOUND, accepted_status
-from ..functions.text import strip_or_null
+from ..functions.text import compose_notation, is_blank, strip, strip_or_null
 
 EDIT_FIELDS_BY_CODE = ("collection", "title", "notation", "shelf", "located_on", "notes", "division", "located")
 EDIT_FIELDS_BY_ID = (
@@ -31,20 +31,25 @@ def _flag(c: str) -> Column:
     return F.coalesce(F.col(c) == "true", F.lit(False))
 
 
+def located_date(now: dt.datetime) -> Column:
+    """An edit's located date; ``now``'s day if it marks a record located without one."""
+    typed = iso_date("located_on")
+    return F.when(_flag("located") & typed.isNull(), F.lit(now.date())).otherwise(typed)
+
+
 def _overlay(
     records: DataFrame, latest: DataFrame, key: str, fields, stamp_by: Column | None, stamp_at: Column | None,
-    _checked: bool = False,
+    unmatched: Column | None = None,
 ) -> DataFrame:
     """Left-join ``latest`` (one row per key with struct ``_v``) onto records and
     take the struct's fields where it matched.
 
-    Records whose key is NULL can match nothing; they bypass the join instead
-    of all hashing to one partition of it.
+    Records for which ``unmatched`` holds can match nothing; they bypass the join
+    instead of all hashing to one partition of it.
     """
-    if key != "id" and not _checked:
-        keyed = records.where(F.col(key).isNotNull())
-        unkeyed = records.where(F.col(key).isNull())
-        return _overlay(keyed, latest, key, fields, stamp_by, stamp_at, _checked=True).unionByName(unkeyed)
+    if unmatched is not None:
+        keyed, unkeyed = records.where(~unmatched), records.where(unmatched)
+        return _overlay(keyed, latest, key, fields, stamp_by, stamp_at).unionByName(unkeyed)
     j = records.join(latest, records[key] == latest["_key"], "left")
     hit = F.col("_key").isNotNull()
     cols = []
@@ -73,7 +78,7 @@ def update_by_code(records: DataFrame, edits: DataFrame, now: dt.datetime) -> Da
     latest = e.groupBy(F.col("code").alias("_key")).agg(
         F.max_by(F.struct(*EDIT_FIELDS_BY_CODE, "submitted_by"), "seq").alias("_v")
     )
-    return _overlay(records, latest, "code", EDIT_FIELDS_BY_CODE, F.col("_v.submitted_by"), ts_lit(now))
+    return _overlay(records, latest, "code", EDIT_FIELDS_BY_CODE, F.col("_v.submitted_by"), ts_lit(now), is_blank("code"))
 
 
 def validate_id_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def validate_id_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
         F.upper(strip_or_null("division")).alias("_division"),
     )
     ids = records.select(F.col("id").alias("_known"))
-    holders = records.where(F.col("code").isNotNull()).select(F.col("code").alias("_held_code"), F.col("id").alias("_holder"))
+    holders = records.where(~is_blank("code")).select(F.col("code").alias("_held_code"), F.col("id").alias("_holder"))
     e = e.join(ids, e["record_id"] == ids["_known"], "left")
     e = e.join(holders, e["_code"] == holders["_held_code"], "left")
 
@@ -120,14 +125,12 @@ def update_by_id(records: DataFrame, edits: DataFrame, now: dt.datetime) -> tupl
     without a date is dated ``now``'s day."""
     checked = validate_id_edits(records, edits)
     ok = checked.where(F.col("reason").isNull())
-    located = _flag("located")
-    located_on = iso_date("located_on")
     vals = ok.select(
         F.col("record_id").alias("_key"), "seq", "submitted_by",
         "collection", "title", F.col("_code").alias("code"), "notation", "shelf",
         iso_date("registered_on").alias("registered_on"),
-        F.when(located & located_on.isNull(), F.lit(now.date())).otherwise(located_on).alias("located_on"),
-        "notes", F.col("_division").alias("division"), located.alias("located"),
+        located_date(now).alias("located_on"),
+        "notes", F.col("_division").alias("division"), _flag("located").alias("located"),
     )
     latest = vals.groupBy("_key").agg(F.max_by(F.struct(*EDIT_FIELDS_BY_ID, "submitted_by"), "seq").alias("_v"))
     out = _overlay(records, latest, "id", EDIT_FIELDS_BY_ID, F.col("_v.submitted_by"), ts_lit(now))
@@ -146,7 +149,7 @@ def update_description(records: DataFrame, edits: DataFrame) -> DataFrame:
         iso_date("located_on").alias("located_on"),
     )
     latest = e.groupBy(F.col("code").alias("_key")).agg(F.max_by(F.struct(*DESCRIPTION_FIELDS), "seq").alias("_v"))
-    return _overlay(records, latest, "code", DESCRIPTION_FIELDS, None, None)
+    return _overlay(records, latest, "code", DESCRIPTION_FIELDS, None, None, F.col("code").isNull())
 
 
 def mark_found(records: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -197,3 +200,54 @@ def patch_cells(table: DataFrame, patches: DataFrame, now: dt.datetime, allowed)
         else:
             cols.append(table[c])
     return j.select(*cols)
+
+
+def catalogue_drift(records: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """Records that no longer hold what the audit log last said about them.
+
+    The last edit or manual entry of each record counts, and a successful search
+    logged after it makes the logged flag true. A record's whole log is reduced
+    by partial aggregation."""
+    said = lambda key: F.get_json_object("details", f"$.{key}")
+    keys = F.json_object_keys("details")
+    complete = F.lit(True)
+    for key in ("divisao", "codigo_referencia", "localizado"):
+        complete = complete & F.array_contains(keys, key)
+    edit = (F.col("entity_type") == "REGISTRO") & F.col("action").isin("EDITAR_REGISTRO", "INSERIR_OU_ATUALIZAR_MANUAL") & complete
+    found = (F.col("action") == "REGISTRAR_TENTATIVA") & (said("status") == FOUND)
+    flag = F.coalesce(F.from_json("details", "localizado boolean")["localizado"], F.lit(False))
+    values = F.struct(
+        "created_at", "id", said("codigo_referencia").alias("code"), said("divisao").alias("division"), flag.alias("located"))
+    last = audit_log.where(F.col("entity_id").isNotNull()).groupBy(F.col("entity_id").alias("record_id")).agg(
+        F.max(F.when(edit, values)).alias("_said"), F.max(F.when(found, F.struct("created_at", "id"))).alias("_found")
+    ).where(F.col("_said").isNotNull())
+    later = F.coalesce(F.col("_found") > F.struct("_said.created_at", "_said.id"), F.lit(False))
+    held = records.select("id", "code", "division", F.coalesce("located", F.lit(False)).alias("located"))
+    known = F.col("id").isNotNull()
+    plain = lambda c: F.coalesce(strip(c), F.lit(""))
+    differs = lambda a, b, name: F.when(known, a != b).alias(name)
+    return last.join(held, F.col("record_id") == F.col("id"), "left").select(
+        "record_id", F.col("_said.id").alias("log_id"), known.alias("in_catalogue"),
+        differs(plain("code"), plain("_said.code"), "code_differs"),
+        differs(F.upper(plain("division")), F.upper(plain("_said.division")), "division_differs"),
+        differs(F.col("located"), F.col("_said.located") | later, "located_differs"),
+    )
+
+
+def migrate_legacy_codes(legacy: DataFrame, records: DataFrame) -> DataFrame:
+    """What becomes of every legacy row when the catalogue takes over the legacy tables.
+
+    A code the catalogue holds is 'catalogued'; of the rows that share another
+    code the one changed last is 'migrated', the others are 'superseded'."""
+    coded = legacy.withColumn("code", strip_or_null("code"))
+    held = records.where(~is_blank("code")).groupBy(strip("code").alias("code")).agg(F.max("id").alias("record_id"))
+    newest = coded.where(F.col("code").isNotNull()).groupBy("code").agg(F.max(F.struct("updated_at", "id"))["id"].alias("_newest"))
+    known = newest.join(held, "code", "left")
+    outcome = F.when(F.col("record_id").isNotNull(), "catalogued").when(F.col("id") != F.col("_newest"), "superseded").otherwise("migrated")
+    migrated = lambda c: F.when(outcome == "migrated", c)
+    judged = coded.where(F.col("code").isNotNull()).join(known, "code").select(
+        "id", outcome.alias("outcome"), "code", "record_id",
+        migrated(F.upper(F.right("source_table", F.lit(5)))).alias("division"), migrated(compose_notation("box", "bundle")).alias("notation"),
+    )
+    without = coded.where(F.col("code").isNull()).select("id", F.lit("no_code").alias("outcome"), "code")
+    return judged.unionByName(without, allowMissingColumns=True)

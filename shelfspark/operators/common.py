@@ -73,8 +73,9 @@ def number_rows(
     order: Sequence[str | Column],
     partition_by: Sequence[str] = (),
     name: str = "pos",
+    kind: str = "long",
 ) -> DataFrame:
-    """Add ``name``: 1-based position of each row within its group by ``order``.
+    """Add ``name``: 1-based position of each row within its group by ``order``, of type ``kind``.
 
     ``order`` must be a total order within a group (end it with a unique key).
 
@@ -100,7 +101,7 @@ def number_rows(
     w = Window.partitionBy(*partition_by).orderBy("__nr_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("__nr_before", F.coalesce(F.sum("__nr_n").over(w), F.lit(0))).drop("__nr_n")
     joined = join_null_safe(tagged, offsets, ["__nr_pid", *partition_by], "inner")
-    pos = (F.col("__nr_mid") - F.col("__nr_first") + F.col("__nr_before") + 1).cast("int")
+    pos = (F.col("__nr_mid") - F.col("__nr_first") + F.col("__nr_before") + 1).cast(kind)
     return joined.withColumn(name, pos).drop("__nr_pid", "__nr_mid", "__nr_first", "__nr_before")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date, ts_lit, upload_date
 from ..functions.rules import DIVISIONS, audit_details, count_if
-from ..functions.text import fold_text, strip, strip_or_null
+from ..functions.text import fold_text, is_blank, strip, strip_or_null
 from .common import number_rows
 
 # Catalogue fields an upload can fill, in output order.
@@ -57,9 +57,6 @@ LOCATED_YES = ("sim", "s", "true", "1", "yes")
 # Longest text a catalogue column holds.
 MAX_TEXT = 255
 
-# Rows a worksheet can hold; bounds the row numbers of one uploaded file.
-SHEET_ROWS = 1_048_576
-
 
 def header_positions(upload_files: DataFrame, aliases: dict = HEADER_ALIASES) -> DataFrame:
     """Per file, the 1-based cell position of each field (NULL when absent).
@@ -212,9 +209,9 @@ def assign_codes(
     (last row wins, NULLs included), how many rows carry it, and the record it
     lands on: the existing record with exactly that code, or a new id.
 
-    New ids are ``max(id) + file_rank * SHEET_ROWS + row_no`` of the code's
-    first row: distinct (a sheet has at most ``SHEET_ROWS`` rows), above every
-    existing id and stable under re-execution, without numbering all rows.
+    New ids are ``max(id) + row_no * files + file_rank`` of the code's first row:
+    distinct whatever the row numbers, above every existing id and stable under
+    re-execution, without numbering all rows.
     Everything is one partial aggregation per code, so a code repeated on a
     large share of the rows shrinks to one row before any join.
     """
@@ -224,7 +221,7 @@ def assign_codes(
         F.max_by(F.struct(*MERGED_FIELDS), order).alias("_v"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    existing = records.where(F.col("code").isNotNull()).select(F.col("code").alias("_ecode"), F.col("id").alias("_rid"))
+    existing = records.where(~is_blank("code")).select(F.col("code").alias("_ecode"), F.col("id").alias("_rid"))
     # Files are ranked from the (small) upload register, not from the rows.
     files = upload_files.select("source_file").distinct()
     ranks = number_rows(files, [F.asc("source_file")], name="_file_rank")
@@ -232,7 +229,8 @@ def assign_codes(
         ranks, F.col("_first.source_file") == ranks["source_file"], "left"
     )
     top = max_id if max_id is not None else _max_id(records)
-    new_id = top + (F.col("_file_rank").cast("long") - 1) * F.lit(SHEET_ROWS) + F.col("_first.row_no")
+    n_files = ranks.agg(F.coalesce(F.max("_file_rank"), F.lit(1)).alias("n")).scalar()
+    new_id = top + F.col("_first.row_no") * n_files + F.col("_file_rank")
     return j.select(
         "code", "_first", "_v", "_rows",
         F.col("_rid").isNull().alias("_new"),
@@ -284,10 +282,10 @@ def apply_upload(records: DataFrame, assigned: DataFrame, actor: str, now: dt.da
     """
     now_lit = ts_lit(now)
     upd = assigned.where(~F.col("_new")).select(F.col("code").alias("_code"), "_v")
-    # Records without a code can match nothing; they skip the join rather than
+    # Records with a blank code can match nothing; they skip the join rather than
     # all hashing to one of its partitions.
-    unkeyed = records.where(F.col("code").isNull())
-    records_keyed = records.where(F.col("code").isNotNull())
+    unkeyed = records.where(is_blank("code"))
+    records_keyed = records.where(~is_blank("code"))
     merged = records_keyed.join(upd, records_keyed["code"] == upd["_code"], "left")
     hit = F.col("_code").isNotNull()
     cols = []
@@ -390,12 +388,12 @@ def upsert_entries(records: DataFrame, entries: DataFrame, now: dt.datetime) ->
         F.max_by(payload, order).alias("_v"), F.min("seq").alias("_first_seq"),
         F.min_by("submitted_by", order).alias("_first_by"), F.count(F.lit(1)).alias("_rows"),
     )
-    existing = records.where(F.col("code").isNotNull()).select(F.col("code").alias("_code"), F.lit(True).alias("_hit"))
+    existing = records.where(~is_blank("code")).select(F.col("code").alias("_code"), F.lit(True).alias("_hit"))
     per_code = per_code.join(existing, per_code["code"] == existing["_code"], "left")
     now_lit = ts_lit(now)
     upd = per_code.where(F.col("_hit")).select("_code", "_v")
-    unkeyed = records.where(F.col("code").isNull())
-    records_keyed = records.where(F.col("code").isNotNull())
+    unkeyed = records.where(is_blank("code"))
+    records_keyed = records.where(~is_blank("code"))
     merged = records_keyed.join(upd, records_keyed["code"] == upd["_code"], "left")
     hit = F.col("_v").isNotNull()
     cols = []

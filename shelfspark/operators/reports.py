@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, as_date, filter_period, trailing_year_start, ts_lit
@@ -291,7 +291,7 @@ def division_recent_finds(records: DataFrame, as_of: str | dt.date) -> DataFrame
     cols = records.columns
     found = _with_division(records.where(located_true() & (F.col("located_on") >= F.lit(start))))
     found = found.withColumnRenamed("_division", "division_key")
-    numbered = number_rows(found, [F.desc("located_on"), F.desc("id")], partition_by=["division_key"])
+    numbered = number_rows(found, [F.desc("located_on"), F.desc("id")], partition_by=["division_key"], kind="int")
     return numbered.select("division_key", "pos", *cols)
 
 
@@ -456,7 +456,7 @@ def distinct_divisions(records: DataFrame) -> DataFrame:
             )
         ).alias("f")
     ).select("f.mode", "f.division").distinct()
-    return number_rows(forms, [F.asc("division")], partition_by=["mode"]).select("mode", "pos", "division")
+    return number_rows(forms, [F.asc("division")], partition_by=["mode"], kind="int").select("mode", "pos", "division")
 
 
 def search_success_by_division(records: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -490,7 +490,7 @@ def stale_missing(records: DataFrame, attempts: DataFrame, as_of: str | dt.date,
     missing = records.where(flag_missing()).select("id", "code", trim_spaces("division").alias("division"))
     j = missing.join(last, missing["id"] == last["record_id"], "left")
     stale = j.where(F.col("last_attempt_at").isNull() | (F.col("last_attempt_at") < ts_lit(cutoff)))
-    numbered = number_rows(stale, [F.asc_nulls_first("last_attempt_at"), F.asc("id")])
+    numbered = number_rows(stale, [F.asc_nulls_first("last_attempt_at"), F.asc("id")], kind="int")
     return numbered.select("pos", "id", "code", "division", "last_attempt_at")
 
 
@@ -504,3 +504,62 @@ def searcher_ranking(attempts: DataFrame, as_of: str | dt.date, days: int = 30,
     per_user = _attempt_counts(counted_attempts(window).where(F.col("created_by").isNotNull()), ["created_by"])
     ranked = top_k(per_user, [F.desc("attempts"), F.asc("created_by")], k, name="rank")
     return ranked.select(F.col("rank").cast("int"), F.col("created_by").alias("username"), "attempts", "successful")
+
+
+def _spellings(records: DataFrame) -> DataFrame:
+    """Each stored division and notation that isn't blank, with its records and the missing ones among them."""
+    fields = [F.struct(F.lit(c).alias("field"), F.col(c).alias("stored")) for c in ("division", "notation")]
+    rows = records.select(note_missing().alias("_missing"), F.explode(F.array(*fields)).alias("f")).select("f.*", "_missing")
+    return rows.where(~is_blank("stored")).groupBy("field", "stored").agg(
+        F.count(F.lit(1)).alias("records"), count_if(F.col("_missing")).alias("missing")
+    )
+
+
+def merge_variants(records: DataFrame) -> DataFrame:
+    """Divisions and notations whose spellings differ only by case and outer spaces,
+    merged: the spelling most records have (``keep``), how many stored ones there
+    are, and the missing rate. Counts shrink at every step, so no value is a hot key."""
+    trimmed = _spellings(records).groupBy("field", trim_spaces("stored").alias("spelling")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("records").alias("records"), F.sum("missing").alias("missing")
+    )
+    merged = trimmed.groupBy("field", F.upper("spelling").alias("value")).agg(
+        F.min_by("spelling", F.struct(-F.col("records"), "spelling")).alias("keep"),
+        F.sum("spellings").alias("spellings"), F.sum("records").alias("records"), F.sum("missing").alias("missing"),
+    )
+    return merged.select("*", percent("missing", "records").alias("pct_missing"))
+
+
+def spelling_map(records: DataFrame) -> DataFrame:
+    """``field``, ``stored`` and the spelling to ``keep`` for every stored division and notation."""
+    stored = _spellings(records).select("field", "stored", F.upper(trim_spaces("stored")).alias("value"))
+    return stored.join(merge_variants(records).select("field", "value", "keep"), ["field", "value"]).select("field", "stored", "keep")
+
+
+def _in_days(interval: Column) -> Column:
+    part = lambda unit: F.extract(F.lit(unit), interval).cast("double")
+    return (part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")) / 86400
+
+
+def search_cohorts(records: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Searched records by month of their first search and by division: how many
+    turned up, how many within 30 and 90 days, and the median delay in days.
+
+    The median comes from distributed numbering, so no cohort sits in one task.
+    """
+    per_record = counted_attempts(attempts).where(F.col("record_id").isNotNull()).groupBy("record_id").agg(
+        F.min("created_at").alias("_first"), F.min(F.when(F.col("successful"), F.col("created_at"))).alias("_found")
+    )
+    division = F.coalesce(division_upper_key(), F.lit(""))
+    searched = records.select(F.col("id").alias("record_id"), division.alias("division")).join(per_record, "record_id").select(
+        "record_id", F.to_date(F.date_trunc("month", "_first")).alias("month"), "division", (F.col("_found") - F.col("_first")).alias("_delay")
+    )
+    cohort = ["month", "division"]
+    within = lambda days: count_if(F.col("_delay") <= F.expr(f"INTERVAL '{days}' DAY"))
+    counts = searched.groupBy(*cohort).agg(
+        F.count(F.lit(1)).alias("searched"), F.count("_delay").alias("found"), within(30).alias("found_30"), within(90).alias("found_90")
+    )
+    placed = number_rows(searched.where(F.col("_delay").isNotNull()), [F.asc("_delay"), F.asc("record_id")], partition_by=cohort)
+    # The middle row, or the middle two.
+    middle = placed.join(counts.select(*cohort, "found"), cohort).where(F.abs(2 * F.col("pos") - F.col("found") - 1) <= 1)
+    medians = middle.groupBy(*cohort).agg(F.avg(_in_days(F.col("_delay"))).alias("median_days"))
+    return counts.join(medians, cohort, "left")

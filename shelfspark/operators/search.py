@@ -79,7 +79,7 @@ def search_any_column(records: DataFrame, division: str, term: str | None, limit
 def division_listing(records: DataFrame, division: str) -> DataFrame:
     """Every record of a division (trimmed, case-sensitive), newest id first, numbered."""
     rows = records.where(division_key() == division).select(*LISTING_FIELDS)
-    return number_rows(rows, [F.desc("id")]).select("pos", *LISTING_FIELDS)
+    return number_rows(rows, [F.desc("id")], kind="int").select("pos", *LISTING_FIELDS)
 
 
 # ------------------------------------------------------------------ case files
@@ -164,7 +164,7 @@ def audit_facets(audit_log: DataFrame) -> DataFrame:
             )
         ).alias("f")
     ).select("f.facet", "f.value").distinct()
-    return number_rows(vals, [F.asc_nulls_last("value")], partition_by=["facet"]).select("facet", "pos", "value")
+    return number_rows(vals, [F.asc_nulls_last("value")], partition_by=["facet"], kind="int").select("facet", "pos", "value")
 
 
 # ------------------------------------------------------------------ legacy codes
@@ -198,8 +198,8 @@ def lookup_latest(records: DataFrame, probes: DataFrame) -> DataFrame:
     """Resolve probes ``(seq, code, notation)`` to the newest record (highest id)
     by normalized code, or by normalized notation when no code is given.
 
-    Records are first reduced to one row per normalized key with ``max(id)``,
-    which aggregates partially and so tolerates keys shared by many records.
+    Only records whose key is asked for are reduced to one row per key, with
+    ``max(id)``, which aggregates partially and so tolerates keys shared by many.
     """
     p = probes.select("seq", strip_or_null("code").alias("_c"), strip_or_null("notation").alias("_n"))
     p = p.withColumn(
@@ -211,7 +211,7 @@ def lookup_latest(records: DataFrame, probes: DataFrame) -> DataFrame:
     by_notation = records.select(F.lit("notation").alias("_kind"), F.upper(trim_spaces("notation")).alias("_k"), "id")
     latest = (
         by_code.unionByName(by_notation)
-        .where(F.col("_k").isNotNull())
+        .join(p.select(F.col("kind").alias("_kind"), F.col("_key").alias("_k")).distinct(), ["_kind", "_k"], "left_semi")
         .groupBy("_kind", "_k")
         .agg(F.max("id").alias("record_id"))
     )
@@ -231,7 +231,7 @@ def attempt_history(attempts: DataFrame, records: DataFrame) -> DataFrame:
     rows = counted.select(
         "record_id", "id", "status", F.coalesce(strip("note"), F.lit("")).alias("note"), "created_by", "created_at"
     )
-    numbered = number_rows(rows, [F.desc("created_at"), F.desc("id")], partition_by=["record_id"])
+    numbered = number_rows(rows, [F.desc("created_at"), F.desc("id")], partition_by=["record_id"], kind="int")
     return numbered.select("record_id", "pos", "id", "status", "note", "created_by", "created_at")
 
 
@@ -248,9 +248,10 @@ def suggest(values: DataFrame, prefixes: DataFrame, value_col: str, k: int = 20,
 
     The join is an equi-join on the prefix's literal lead: each value is keyed
     by its upper-cased first ``n`` characters for every lead length ``n`` in use
-    (a short, bounded list), then the full LIKE runs on the joined pairs. A lead
-    shared by many values is an ordinary skewed equi-join that adaptive
-    execution splits; the prefix table is never broadcast blindly.
+    (a short, bounded list), then the full LIKE runs on the joined pairs. Values
+    are only made distinct once they match, so with few prefixes hardly any row is
+    shuffled. A lead shared by many values is an ordinary skewed equi-join that
+    adaptive execution splits; the prefix table is never broadcast blindly.
     """
     p = prefixes.select(F.col("prefix"), F.upper(strip("prefix")).alias("_p"))
     p = p.where(F.length("_p") >= min_len).withColumn("_lead", _lead(F.col("_p")))
@@ -260,14 +261,14 @@ def suggest(values: DataFrame, prefixes: DataFrame, value_col: str, k: int = 20,
     lengths = sorted({r[0] for r in p.select("_n").distinct().collect()})
     if not lengths:
         return prefixes.sparkSession.createDataFrame([], f"prefix string, rank int, {value_col} string")
-    v = values.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    v = values.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
     v = v.withColumn("_u", F.upper("_v"))
     keyed = v.select(
         "_v", "_u", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n")
     ).withColumn("_lead", F.expr("substring(_u, 1, _n)"))
     keyed = keyed.where(F.length("_u") >= F.col("_n"))
     j = p.join(keyed, ["_n", "_lead"], "inner").where(F.expr("_u LIKE _pattern"))
-    ranked = top_k_per_group(j.select("prefix", "_v"), ["prefix"], [F.asc("_v")], k)
+    ranked = top_k_per_group(j.select("prefix", "_v").distinct(), ["prefix"], [F.asc("_v")], k)
     return ranked.select("prefix", F.col("rank").cast("int"), F.col("_v").alias(value_col))
 
 
@@ -310,10 +311,39 @@ def user_page(users: DataFrame, name: str, department: str, page_no: int, size:
 
 def user_directory(users: DataFrame) -> DataFrame:
     rows = users.select("id", "username", "is_admin", F.coalesce("department", F.lit("")).alias("department"))
-    numbered = number_rows(rows, [F.asc("username"), F.asc("id")])
+    numbered = number_rows(rows, [F.asc("username"), F.asc("id")], kind="int")
     return numbered.select("pos", "username", "is_admin", "department")
 
 
 def department_list(users: DataFrame) -> DataFrame:
     deps = users.where(F.col("department").isNotNull() & (F.col("department") != "")).select("department").distinct()
-    return number_rows(deps, [F.asc("department")]).select("pos", "department")
+    return number_rows(deps, [F.asc("department")], kind="int").select("pos", "department")
+
+
+# Sizes of the pieces by which code fragments find codes.
+_PIECES = (8, 4, 2)
+
+
+def match_fragments(records: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Every record whose code contains a fragment, ignoring case, with wildcards
+    read as plain signs. ``fragments`` has distinct texts of two or more signs.
+
+    Codes and fragments meet in an equi-join on pieces of equal size. Each
+    fragment looks under its rarest piece only, so common ones bring no candidates.
+    """
+    def pieces(text: Column, size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - size + 1)
+        cut = F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size)))
+        return F.when(F.length(text) >= size, cut).otherwise(F.array().cast("array<string>"))
+
+    wanted = fragments.select("fragment", F.upper("fragment").alias("_f"))
+    largest = F.coalesce(*[F.when(F.length("_f") >= n, pieces(F.col("_f"), n)) for n in _PIECES])
+    wanted = wanted.withColumn("_piece", F.explode(largest))
+    codes = records.where(F.col("code").isNotNull()).select("id", "code", F.upper("code").alias("_c"))
+    codes = codes.withColumn("_piece", F.explode(F.concat(*[pieces(F.col("_c"), n) for n in _PIECES])))
+    codes = codes.join(wanted.select("_piece").distinct(), "_piece", "left_semi")
+    common = codes.groupBy("_piece").agg(F.count(F.lit(1)).alias("_codes"))
+    rarest = wanted.join(common, "_piece", "left").groupBy("fragment", "_f").agg(
+        F.min_by("_piece", F.struct(F.coalesce("_codes", F.lit(0)), "_piece")).alias("_piece")
+    )
+    return codes.join(rarest, "_piece").where(F.col("_c").contains(F.col("_f"))).select("fragment", "id", "code")

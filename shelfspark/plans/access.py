@@ -98,3 +98,15 @@ def upsert_group_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The groups' page grants after all logged changes; the last change of a group and page wins."""
     return A.upsert_group_grants(
         read_table(spark, tables_dir, "group_grants"), read_table(spark, tables_dir, "group_grant_updates"))
+
+
+def access_review(spark: SparkSession, tables_dir: str, as_of=CHANGE_TIME.date()) -> DataFrame:
+    """Who holds access: grants that name nobody, and accounts that have not acted for half a year."""
+    return A.access_review(
+        *[read_table(spark, tables_dir, t) for t in ("users", "page_grants", "division_grants")],
+        read_table(spark, tables_dir, "audit_log", ["created_by", "created_at"]), as_of)
+
+
+def audit_grant_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each grant command changed anything, and the entries both logs owe it."""
+    return A.audit_grant_commands(*[read_table(spark, tables_dir, t) for t in ("grant_audit", "page_grants", "division_grants")])

@@ -13,6 +13,7 @@ from ..functions.text import strip
 from ..operators import changes as C
 from ..operators import display as D
 from ..operators import ingest as I
+from ..operators.common import materialize
 from ..sources.tables import RECORD_COLUMNS, read_table
 
 CHANGE_TIME = dt.datetime(2026, 6, 30, 12, 0, 0)
@@ -164,3 +165,32 @@ def compose_notations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slugify_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Machine-safe slug of every upload header."""
     return D.slugify_headers(read_table(spark, tables_dir, "upload_files", ["source_file", "headers"]))
+
+
+# ------------------------------------------------------------------ whole catalogue
+def nightly_catalogue(spark: SparkSession, tables_dir: str, actor=UPLOAD_ACTOR, now=CHANGE_TIME) -> DataFrame:
+    """The catalogue after all edits, uploads, manual entries and search attempts received.
+
+    Each change sees the catalogue that the one before it left, written in between."""
+    given = read_table(spark, tables_dir, "records")
+    records = materialize(C.update_by_id(given, _edits(spark, tables_dir, "edit_by_id"), now)[0])
+    files, rows = _upload(spark, tables_dir)
+    assigned = I.assign_codes(records, I.prepare_upload(files, rows).valid, files)
+    records = materialize(I.apply_upload(records, assigned, actor, now))
+    records = materialize(I.upsert_entries(records, _edits(spark, tables_dir, "manual_entry"), now))
+    records = C.update_by_code(records, _edits(spark, tables_dir, "edit_by_code"), now)
+    records = C.update_description(records, _edits(spark, tables_dir, "edit_description"))
+    # Attempts name records as given; a new record may not take over their ids.
+    attempts = read_table(spark, tables_dir, "attempts", ["id", "record_id", "status", "created_by", "created_at"])
+    attempts = attempts.join(given.select(F.col("id").alias("record_id")), "record_id", "left_semi")
+    return C.mark_found(records, attempts).select(*RECORD_COLUMNS)
+
+
+def catalogue_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged record compared with what the audit log last said about it."""
+    return C.catalogue_drift(read_table(spark, tables_dir, "records"), read_table(spark, tables_dir, "audit_log"))
+
+
+def migrate_legacy_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What becomes of every row of the legacy code tables when they move into the catalogue."""
+    return C.migrate_legacy_codes(read_table(spark, tables_dir, "legacy_codes"), read_table(spark, tables_dir, "records", ["id", "code"]))

@@ -35,6 +35,8 @@ def record_attempts(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.
     accepted = checked.where(F.col("status").isNotNull()).drop("raw_status")
     # Write-once outputs first: a repeated run stops here, before any append.
     checked.where(F.col("status").isNull()).write.mode("errorifexists").parquet(f"{out_dir}/rejected_attempts")
+    records = C.mark_found(read_table(spark, tables_dir, "records"), accepted)
+    path = sinks.write_version(records, f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")
     sinks.append_log(accepted, f"{out_dir}/attempt_log")
     audit = sinks.audit_rows(
         accepted, read_table(spark, tables_dir, "audit_log", ["id"]), "TENTATIVA", "REGISTRAR_TENTATIVA",
@@ -42,8 +44,6 @@ def record_attempts(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.
         actor_col="created_by",
     )
     sinks.append_log(audit, f"{out_dir}/audit_log")
-    records = C.mark_found(read_table(spark, tables_dir, "records"), accepted)
-    path = sinks.write_version(records, f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")
     return {"records": path}
 
 
@@ -60,8 +60,8 @@ def upload(spark: SparkSession, tables_dir: str, out_dir: str, actor: str, now:
     batch.checked.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     summary.write.mode("errorifexists").parquet(f"{out_dir}/ingest_summary")
     audit = I.upload_audit_events(summary, read_table(spark, tables_dir, "audit_log", ["id"]), actor, now)
-    sinks.append_log(audit, f"{out_dir}/audit_log")
     path = sinks.write_version(I.apply_upload(records, assigned, actor, now), f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")
+    sinks.append_log(audit, f"{out_dir}/audit_log")
     return {"records": path}
 
 
@@ -84,8 +84,8 @@ def upload_workbooks(
     batch.checked.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     summary.write.mode("errorifexists").parquet(f"{out_dir}/ingest_summary")
     audit = I.upload_audit_events(summary, read_table(spark, tables_dir, "audit_log", ["id"]), actor, now)
-    sinks.append_log(audit, f"{out_dir}/audit_log")
     path = sinks.write_version(I.apply_upload(records, assigned, actor, now), f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")
+    sinks.append_log(audit, f"{out_dir}/audit_log")
     return {"records": path}
 
 
@@ -100,13 +100,14 @@ def edit_by_id(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.datet
     audit = sinks.audit_rows(
         ok.select("seq", "record_id", "submitted_by", F.col("_division").alias("division"),
                   F.col("_code").alias("code"), F.coalesce(F.col("located") == "true", F.lit(False)).alias("located"),
-                  F.col("located_on")),
+                  C.located_date(now).alias("located_on")),
         read_table(spark, tables_dir, "audit_log", ["id"]), "REGISTRO", "EDITAR_REGISTRO", None, now,
         {"divisao": "division", "codigo_referencia": "code", "localizado": "located", "data_localizacao": "located_on"},
         [F.asc("seq")], entity_id="record_id", actor_col="submitted_by",
     )
+    path = sinks.write_version(new, f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")
     sinks.append_log(audit, f"{out_dir}/audit_log")
-    return {"records": sinks.write_version(new, f"{out_dir}/records", f"{now:%Y%m%d%H%M%S}")}
+    return {"records": path}
 
 
 def manual_entries(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.datetime) -> dict:

@@ -221,3 +221,13 @@ def stale_missing(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, days:
 def searcher_ranking(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, days: int = 30, k: int = 10) -> DataFrame:
     """The k most active searchers over the trailing ``days`` days, with successes."""
     return R.searcher_ranking(read_table(spark, tables_dir, "attempts"), as_of, days, k)
+
+
+def merge_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of each division and notation merged, with missing rates and the spelling to keep."""
+    return R.merge_variants(_records(spark, tables_dir, "division", "notation", "notes"))
+
+
+def search_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By month of first search and division: how many documents turned up later, and how fast."""
+    return R.search_cohorts(_records(spark, tables_dir, "id", "division"), read_table(spark, tables_dir, "attempts"))

@@ -12,6 +12,7 @@ from shelfspark.operators import changes as C
 from shelfspark.operators import ingest as I
 from shelfspark.operators import reports as R
 from shelfspark.operators import search as S
+from shelfspark.plans import changes
 from shelfspark.sources.tables import SCHEMAS
 
 NOW = dt.datetime(2026, 6, 30, 12)
@@ -168,3 +169,50 @@ def test_known_percentages(spark):
     one = [r[0] for r in spark.createDataFrame([(1124,), (508,), (22,), (1654,)], "p long")
            .select(percent("p", F.lit(3353), 1)).collect()]
     assert one == [33.5, 15.2, 0.7, 49.3]
+
+
+def test_new_ids_differ_whatever_the_row_numbers(spark):
+    heads = ["codigo_referencia", "divisao"]
+    files, rows = _upload(spark, [("a.xlsx", None, NOW, "S", heads), ("b.xlsx", None, NOW, "S", heads)], [
+        ("a.xlsx", 2, ["A", "DIJUD"]), ("a.xlsx", 2**20 + 2, ["B", "DIJUD"]), ("b.xlsx", 2, ["C", "DIJUD"]), ("b.xlsx", 2**40, ["D", "DIJUD"])])
+    ids = [r.record_id for r in I.assign_codes(_records(spark, [{"id": 7, "code": "OLD"}]), I.prepare_upload(files, rows).valid, files).collect()]
+    assert len(set(ids)) == 4 and min(ids) > 7
+
+
+def test_nightly_changes_follow_one_another(spark, scratch):
+    """Invented changes: a record gives up its code, an upload brings that code anew, a later edit finds it."""
+    def table(name, rows):
+        schema = SCHEMAS[name]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(f"{scratch}/{name}.parquet")
+
+    table("records", [{"id": 1, "code": "A", "title": "old", "division": "DIJUD"}, {"id": 2, "code": " ", "title": "blank"}])
+    table("record_edits", [
+        {"seq": 1, "form": "edit_by_id", "submitted_by": "ana", "record_id": 1, "code": "B", "title": "moved", "division": "DIJUD"},
+        {"seq": 2, "form": "manual_entry", "submitted_by": "rui", "code": "C", "title": "typed", "division": "DIPEX"},
+        {"seq": 3, "form": "edit_by_code", "submitted_by": "eva", "code": "A", "title": "edited", "division": "DIDOC"},
+        {"seq": 4, "form": "edit_description", "submitted_by": "eva", "code": "C", "title": "described", "division": "DIPEX"}])
+    table("upload_files", [{"source_file": "f.xlsx", "uploaded_at": NOW, "headers": ["codigo_referencia", "divisao", "titulo"]}])
+    table("upload_rows", [{"source_file": "f.xlsx", "row_no": 2, "cells": ["A", "DIJUD", "uploaded"]}])
+    found = {"status": "ENCONTRADO", "created_by": "leo", "created_at": NOW}
+    table("attempts", [{"id": i, "record_id": i, **found} for i in (1, *range(3, 12))])
+    out = changes.nightly_catalogue(spark, scratch).collect()
+    assert sorted((r.code, r.title, r.division, bool(r.located), r.updated_by) for r in out) == [
+        (" ", "blank", None, False, None), ("A", "edited", "DIDOC", False, "eva"),
+        ("B", "moved", "DIJUD", True, "leo"), ("C", "described", "DIPEX", False, None)]
+    assert len({r.id for r in out}) == 4 and {r.id for r in out if r.title in ("moved", "blank")} == {1, 2}
+
+
+def test_spellings_merge_into_the_commonest(spark):
+    rows = [("Caixa 1", "não localizado"), (" Caixa 1", None), ("CAIXA 1", "ok"), ("caixa 2", None), (" ", None), (None, None)]
+    df = spark.createDataFrame([(None, n, notes) for n, notes in rows], "division string, notation string, notes string")
+    assert sorted(map(tuple, R.merge_variants(df).select("value", "keep", "spellings", "records", "missing", "pct_missing").collect())) == [
+        ("CAIXA 1", "Caixa 1", 3, 3, 1, 33.33), ("CAIXA 2", "caixa 2", 1, 1, 0, 0.0)]
+    assert {r.stored: r.keep for r in R.spelling_map(df).collect()} == {
+        "Caixa 1": "Caixa 1", " Caixa 1": "Caixa 1", "CAIXA 1": "Caixa 1", "caixa 2": "caixa 2"}
+
+
+def test_fragments_are_read_literally(spark):
+    codes = spark.createDataFrame([(1, "BR_A_1"), (2, "BRxA1"), (3, " br_a_1-%"), (4, None), (5, "LONGCODE-123456")], "id long, code string")
+    wanted = spark.createDataFrame([("_A",), ("a_1",), ("1-%",), ("ngcode-12345",), ("zz",)], "fragment string")
+    got = sorted((r.fragment, r.id) for r in S.match_fragments(codes, wanted).collect())
+    assert got == [("1-%", 3), ("_A", 1), ("_A", 3), ("a_1", 1), ("a_1", 3), ("ngcode-12345", 5)]
