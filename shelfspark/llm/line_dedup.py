@@ -53,7 +53,9 @@ def repeated_runs(docs: DataFrame, min_words: int, id_col: str, text_col: str) -
     place = F.struct(*_DOC, "mark_line")
     marks = windows.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("mark")
     some = windows.join(marks, "mark", "left_semi")
-    earliest = some.groupBy("digest", "digest2").agg(F.min(F.struct(*_DOC, "first")).alias("earliest"))
+    earliest = some.groupBy("digest", "digest2").agg(F.min(F.struct(*_DOC, "first")).alias("earliest"), F.count("*").alias("times"))
+    # Stored, so that the join below is one that adaptive execution splits at a very common passage.
+    earliest = materialize(earliest.where("times > 1").drop("times"))
     repeats = some.join(earliest, ["digest", "digest2"]).where(F.struct(*_DOC, "first") > F.col("earliest"))
 
     above = whole.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
