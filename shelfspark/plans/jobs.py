@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import ts_lit
 from ..functions.rules import accepted_status
 from ..functions.text import strip
 from ..operators import access as A
 from ..operators import changes as C
 from ..operators import ingest as I
+from ..operators import reports as R
+from ..operators.common import materialize, number_rows
 from ..sources import sinks
 from ..sources.tables import read_table
 
@@ -128,9 +131,21 @@ def manual_entries(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.d
     return {"records": path}
 
 
+def _log_grants(spark: SparkSession, tables_dir: str, out_dir: str, changes: DataFrame, actor: str, now: dt.datetime, order: str) -> None:
+    """Append real grant changes to the grant log, and those of pages to the system audit log as well."""
+    log = read_table(spark, tables_dir, "grant_audit", ["id"])
+    sinks.append_log(A.append_grant_audit(log, changes, actor, now, order_col=order), f"{out_dir}/grant_audit")
+    action = F.when(F.col("action") == A.GRANTED, "CONCEDER_PERMISSAO").otherwise("REMOVER_PERMISSAO")
+    audit = sinks.audit_rows(
+        changes.where("kind = 'page'"), read_table(spark, tables_dir, "audit_log", ["id"]), "PERMISSAO", action, actor, now,
+        {"page": "target", "username": "username"}, [F.asc(order)],
+    )
+    sinks.append_log(audit, f"{out_dir}/audit_log")
+
+
 def grant_commands(spark: SparkSession, tables_dir: str, out_dir: str, actor: str, now: dt.datetime) -> dict:
     """Apply the grant log's commands: new page and division grant tables,
-    rejected commands, and one grant-audit row per real change."""
+    rejected commands, and audit rows for every real change."""
     log = read_table(spark, tables_dir, "grant_audit")
     changes, new, rejected = A.apply_grant_commands(
         log, read_table(spark, tables_dir, "page_grants"), read_table(spark, tables_dir, "division_grants")
@@ -143,7 +158,7 @@ def grant_commands(spark: SparkSession, tables_dir: str, out_dir: str, actor: st
         "division_grants": sinks.write_version(divisions, f"{out_dir}/division_grants", version),
     }
     rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_commands")
-    sinks.append_log(A.append_grant_audit(log.select("id"), changes, actor, now), f"{out_dir}/grant_audit")
+    _log_grants(spark, tables_dir, out_dir, changes, actor, now, "id")
     return out
 
 
@@ -169,8 +184,7 @@ def page_grant_job(spark: SparkSession, tables_dir: str, out_dir: str, result, a
         F.concat_ws("\u0000", "page", "username").alias("_order"),
     )
     path = sinks.write_version(new, f"{out_dir}/page_grants", f"{now:%Y%m%d%H%M%S}")
-    log = read_table(spark, tables_dir, "grant_audit", ["id"])
-    sinks.append_log(A.append_grant_audit(log, changes, actor, now, order_col="_order"), f"{out_dir}/grant_audit")
+    _log_grants(spark, tables_dir, out_dir, changes, actor, now, "_order")
     states.unpersist()
     return {"page_grants": path}
 
@@ -188,6 +202,30 @@ def division_grant_job(
         F.concat_ws("\u0000", "username", "division").alias("_order"),
     )
     path = sinks.write_version(new.select("username", "division"), f"{out_dir}/division_grants", f"{now:%Y%m%d%H%M%S}")
-    log = read_table(spark, tables_dir, "grant_audit", ["id"])
-    sinks.append_log(A.append_grant_audit(log, changes, actor, now, order_col="_order"), f"{out_dir}/grant_audit")
+    _log_grants(spark, tables_dir, out_dir, changes, actor, now, "_order")
     return {"division_grants": path}
+
+
+def migrate_legacy(spark: SparkSession, tables_dir: str, out_dir: str, actor: str, now: dt.datetime) -> dict:
+    """Move the legacy code tables into the catalogue: a new version of it with the
+    migrated rows, and what became of every legacy row."""
+    legacy, records = read_table(spark, tables_dir, "legacy_codes"), read_table(spark, tables_dir, "records")
+    outcomes = materialize(C.migrate_legacy_codes(legacy, records))
+    moved = outcomes.where("outcome = 'migrated'").drop("record_id").join(legacy.select("id", "collection", "title", "notes"), "id")
+    top = records.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
+    fresh = number_rows(moved, [F.asc("id")], name="_n").select(
+        (top + F.col("_n")).alias("id"), "code", "notation", "division", "collection", "title", "notes",
+        F.lit(actor).alias("inserted_by"), ts_lit(now).alias("inserted_at"),
+    )
+    version = f"{now:%Y%m%d%H%M%S}"
+    new = records.unionByName(fresh, allowMissingColumns=True)
+    return {
+        "records": sinks.write_version(new, f"{out_dir}/records", version),
+        "legacy_outcomes": sinks.write_version(outcomes, f"{out_dir}/legacy_outcomes", version),
+    }
+
+
+def merge_spellings(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.datetime) -> dict:
+    """Write which spelling to keep for every stored division and notation."""
+    records = read_table(spark, tables_dir, "records", ["division", "notation", "notes"])
+    return {"spellings": sinks.write_version(R.spelling_map(records), f"{out_dir}/spellings", f"{now:%Y%m%d%H%M%S}")}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import ts_lit
@@ -38,7 +38,7 @@ def audit_rows(
     events: DataFrame,
     audit_log: DataFrame,
     entity_type: str,
-    action: str,
+    action: str | Column,
     actor: str | None,
     now: dt.datetime,
     details: dict,

@@ -91,3 +91,19 @@ def test_upload_from_workbooks_equals_table_upload(spark, data_root, scratch):
         [(r.source_file, r.accepted, r.reason) for r in plans_changes.check_domains(spark, d).collect() if not r.accepted],
         "source_file string, accepted boolean, reason string")
     assert sorted(map(tuple, q.collect())) == sorted(map(tuple, want_q.collect()))
+
+
+def test_page_grants_reach_the_system_log_and_legacy_rows_the_catalogue(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    jobs.grant_commands(spark, d, scratch, "acervo.admin", NOW)
+    pages = spark.read.parquet(f"{scratch}/grant_audit").where(~F.col("page").startswith("DIVISAO:"))
+    logged = spark.read.parquet(f"{scratch}/audit_log").where("entity_type = 'PERMISSAO'")
+    same = F.when(F.col("action") == "CONCEDIDO", "CONCEDER_PERMISSAO").otherwise("REMOVER_PERMISSAO")
+    details = F.to_json(F.struct("page", "username"), {"ignoreNullFields": "false"})
+    assert sorted(map(tuple, logged.select("action", "details").collect())) == sorted(map(tuple, pages.select(same, details).collect()))
+    out = jobs.migrate_legacy(spark, d, scratch, "acervo.admin", NOW)
+    records, moved = spark.read.parquet(out["records"]), spark.read.parquet(out["legacy_outcomes"]).where("outcome = 'migrated'")
+    assert records.count() == records.select("id").distinct().count() == read_table(spark, d, "records").count() + moved.count()
+    assert moved.join(records, "code", "left_anti").count() == 0
+    spellings = spark.read.parquet(jobs.merge_spellings(spark, d, scratch, NOW)["spellings"])
+    assert spellings.where("upper(trim(stored)) != upper(keep)").count() == 0
