@@ -1,12 +1,13 @@
 """Removing passages that repeat earlier text, line by line.
 
 Winnowing over line hashes: from every window of lines that together hold more
-than so many words, the smallest hash is taken as fingerprint. Any repeated
-passage of that length contains a whole window, so its fingerprint repeats too,
-and windows whose fingerprint occurs once need no further look. The positions
-of the others are joined on the whole window's digest; every window but the
-earliest is a repeat, and repeats that touch are extended to whole runs, which
-are deleted.
+than so many words, the smallest hash is taken as fingerprint. Windows are the
+shortest ones from every line down and from every line up, so each line of a
+repeated passage of that length, its last ones too, lies in a window that repeats
+whole. Its fingerprint repeats as well, and windows whose fingerprint occurs once
+need no further look. The positions of the others are joined on the whole
+window's digest; every window but the earliest is a repeat, and repeats that
+touch are joined to whole runs, which are deleted.
 
 Only DataFrame operations are used, and only hashes and positions are shuffled
 until the runs are taken out of the texts.
@@ -14,7 +15,7 @@ until the runs are taken out of the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..operators.common import materialize
@@ -40,15 +41,24 @@ def repeated_runs(docs: DataFrame, min_words: int, id_col: str, text_col: str) -
     lines = lines.where("words > 0").repartition(*_DOC).dropDuplicates([*_DOC, "line"])
 
     whole = Window.partitionBy(*_DOC)
-    lines = lines.withColumn("before", F.sum("words").over(whole.orderBy("line")) - F.col("words"))
-    window = whole.orderBy("before").rangeBetween(0, min_words)
-    windows = materialize(lines.select(
-        *_DOC, F.col("line").alias("first"), F.max("line").over(window).alias("last"), F.sum("words").over(window).alias("words"),
-        F.min(F.struct("hash", "line")).over(window).alias("mark"),
-        F.xxhash64(F.collect_list("hash").over(window)).alias("digest"),
-        F.xxhash64(F.collect_list("hash2").over(window)).alias("digest2"),
-    ).where(F.col("words") > min_words).select(
-        *_DOC, "first", "last", F.col("mark.hash").alias("mark"), F.col("mark.line").alias("mark_line"), "digest", "digest2"))
+    lines = lines.withColumn("after", F.sum("words").over(whole.orderBy("line"))).withColumn("before", F.col("after") - F.col("words"))
+
+    def described(window: WindowSpec) -> Column:
+        return F.struct(
+            F.min("line").over(window).alias("first"), F.max("line").over(window).alias("last"), F.sum("words").over(window).alias("words"),
+            F.min(F.struct("hash", "line")).over(window).alias("mark"),
+            F.xxhash64(F.collect_list("hash").over(window)).alias("digest"),
+            F.xxhash64(F.collect_list("hash2").over(window)).alias("digest2"))
+
+    down = described(whole.orderBy("before").rangeBetween(0, min_words))
+    up = described(whole.orderBy("after").rangeBetween(-min_words, 0))
+    both = lines.select(*_DOC, "words", down.alias("down"), up.alias("up"))
+    # A window up that is over the limit only with its last line is also one down.
+    new = F.when(F.col("up.words") - F.col("words") > min_words, F.col("up"))
+    windows = both.select(*_DOC, F.explode(F.array("down", new)).alias("window")).where(F.col("window.words") > min_words)
+    windows = materialize(windows.select(
+        *_DOC, "window.first", "window.last", F.col("window.mark.hash").alias("mark"), F.col("window.mark.line").alias("mark_line"),
+        "window.digest", "window.digest2"))
 
     place = F.struct(*_DOC, "mark_line")
     marks = windows.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("mark")

@@ -51,6 +51,13 @@ def test_later_passages_go_and_short_ones_stay(spark, no_docs):
     assert line_dedup.drop_repeated_passages(no_docs).count() == 0
 
 
+def test_short_ends_of_repeated_passages_go_too(spark):
+    long, short, lead = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("w", 100), ("v", 40), ("u", 10)))
+    rows = [(1, f"{long}\nx"), (2, f"{lead}\n{long}\n\n{short}\ny"), (3, f"{lead}\n{long}\n\n{short}\nz"), (4, f"{short}\n{lead}")]
+    got = line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: f"{lead}\n\n{short}\ny", 3: "z", 4: rows[3][1]}
+
+
 def test_likeness_counts_common_paragraphs(spark, no_docs):
     lines = [f"line {i}" for i in range(300)]
     cases = [("", ""), (None, "a"), ("a\nb", "b\na\n\na"), ("\n".join(lines), "\n".join(lines[:250] + ["new"])), ("\n".join(lines), "x\ny"), ("a\nb\nc", "b\nc\nd")]
