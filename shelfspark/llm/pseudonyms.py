@@ -19,16 +19,24 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_KINDS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
-    "date": r"(?<![\w/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\w/-])",
-    "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
-    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)|\+\d{10,15}(?!\w)",
-}
-_FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
+# Forms of values. At each place they are tried in this order until one is valid.
+_FORMS = (
+    ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
+    ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"),
+    ("date", r"(?<![\w/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\w/-])"),
+    ("ssn", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"),
+    ("iban", r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
+    ("phone", r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)"),
+    ("phone", r"\+(?=\d{10}|\d{1,4}[ (-]|\d{1,3}\.\d{1,4}\.)\d(?:[ .()-]{0,2}\d){7,14}(?!\w)"),
+    # Cards as they are usually written may have other digits beside them; in any other writing they stand alone
+    # and don't end like a telephone number.
+    ("card", r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"),
+    ("card", r"(?<!\w)\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}(?!\w)"),
+    ("card", r"(?<![\w-])(?<!\d )(?!\d+[ -]\d{3}[ -]\d{3}[ -]?\d{4}(?!\w))\d(?:[ -]?\d){12,18}(?![\w-])(?! \d)"),
+)
+_PATTERNS = [(kind, re.compile(pattern)) for kind, pattern in _FORMS]
+_FIND = re.compile("|".join(pattern for _, pattern in _FORMS))
+_COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _DIGIT = re.compile(r"[0-9]")
 _ROUNDS = 10
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal() - dt.date(1900, 1, 1).toordinal()
@@ -97,12 +105,23 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
             return None
         return ".".join(map(str, permute(int.from_bytes(bytes(parts)), 1 << 32, key, kind).to_bytes(4)))
     if kind == "date":
-        form = "%Y-%m-%d" if "-" in text else "%d/%m/%Y"
+        if "-" in text:
+            form = "%Y-%m-%d"
+        else:  # the month is first only where it can't be second
+            form = "%d/%m/%Y" if int(text[3:5]) <= 12 else "%m/%d/%Y"
         try:
-            day = dt.datetime.strptime(text, form).date().toordinal() - _FIRST_DAY
+            date = dt.datetime.strptime(text, form).date()
         except ValueError:
             return None
-        return dt.date.fromordinal(_FIRST_DAY + permute(day, _DAYS, key, kind)).strftime(form) if 0 <= day < _DAYS else None
+        day = date.toordinal() - _FIRST_DAY
+        if not 0 <= day < _DAYS:
+            return None
+        # Days after the 12th stay so: the new date is read in the same order, and no other date becomes it.
+        while True:
+            day = permute(day, _DAYS, key, kind)
+            new = dt.date.fromordinal(_FIRST_DAY + day)
+            if (new.day > 12) == (date.day > 12):
+                return new.strftime(form)
     if kind == "ssn":
         if digits[:3] in ("000", "666") or digits[0] == "9" or digits[3:5] == "00" or digits[5:] == "0000":
             return None
@@ -122,22 +141,40 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
         new = f"{digits[0]}{permute(int(digits[1:-1]), 10**n, key, kind):0{n}d}"
         return _with_digits(text, f"{new}{-_luhn(new + '0') % 10}")
     # A telephone number without its country code.
-    return _with_digits(text, f"{digits[:-10]}{permute(int(digits[-10:]), 10**10, key, kind):010d}")
+    n = len(digits) - (_COUNTRY_CODE.match(digits).end() if text[0] == "+" else 0)
+    return _with_digits(text, f"{digits[:-n]}{permute(int(digits[-n:]), 10**n, key, kind):0{n}d}")
+
+
+def _value_at(text: str, start: int, key: bytes) -> tuple[str, int, str] | None:
+    """Kind, end and pseudonym of the valid value that starts at ``start``, if there is one."""
+    for kind, pattern in _PATTERNS:
+        found = pattern.match(text, start)
+        while found:
+            new = pseudonym(kind, found[0], key)
+            if new is not None:
+                return kind, found.end(), new
+            # A bank account may have taken in the words after it.
+            end = text.rfind(" ", start, found.end()) if kind == "iban" else -1
+            found = pattern.fullmatch(text, start, end) if end > 0 else None
+    return None
 
 
 def replace(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and each one's kind, start and end (code points) there."""
     if "@" not in text and not _DIGIT.search(text):
         return text, []
-    out, spans, done, length = [], [], 0, 0
-    for found in _FIND.finditer(text):
-        new = pseudonym(found.lastgroup, found[0], key)
-        if new is None:
+    out, spans, done, length, at = [], [], 0, 0, 0
+    while found := _FIND.search(text, at):
+        start = found.start()
+        value = _value_at(text, start, key)
+        if value is None:
+            at = start + 1
             continue
-        out += text[done : found.start()], new
-        length += found.start() - done
-        spans.append((found.lastgroup, length, length + len(new)))
-        length, done = length + len(new), found.end()
+        kind, at, new = value
+        out += text[done:start], new
+        length += start - done
+        spans.append((kind, length, length + len(new)))
+        length, done = length + len(new), at
     return "".join(out) + text[done:], spans
 
 
