@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm import language, line_dedup, mixing, packing, set_join
-from shelfspark.operators.common import materialize
+from shelfspark.operators.common import materialize, number_rows
 
 
 def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -36,9 +36,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = set_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return _with(docs, first).select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Every row is a document of its own, also without an id or with another row's.
+    Rows without an id come last.
+    """
+    rows = number_rows(docs, [F.asc_nulls_last("doc_id"), F.xxhash64("text")], name="_row")
+    first = set_join.near_duplicates(rows, id_col="_row").where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
