@@ -3,6 +3,7 @@
 Most of a corpus is made of few distinct words, and the tokenizers used here
 encode each word without regard to its neighbours. So a text is cut where the
 tokenizer certainly cuts it too, and only words not seen before are encoded.
+Texts that spell out one of the tokenizer's special tokens are encoded whole.
 The result equals encoding each text in one piece.
 """
 
@@ -42,7 +43,8 @@ class Encoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)", re.IGNORECASE)
         a, b, spaced, both, upper = (self._ids(x) for x in ("a", "b", " b", "a b", "A"))
         self.ignores_space = both == a + b
         if not self.ignores_space and both != a + spaced:
@@ -100,9 +102,12 @@ class Encoder:
         end = b"" if end_id is None else array("I", [end_id]).tobytes()
         out: list[bytes] = []
         for i in range(0, len(texts), 500):
-            cut = [self._cut(t) if t else [] for t in texts[i : i + 500]]
+            some = [t or "" for t in texts[i : i + 500]]
+            whole = {t for t in some if self.special.search(t)}
+            cut = [self._cut(t) if t and t not in whole else [] for t in some]
             self._learn(set().union(*cut))
-            out += [b"".join(map(self.pieces.__getitem__, c)) + end for c in cut]
+            out += [(array("I", self._ids(t)).tobytes() if t in whole else b"".join(map(self.pieces.__getitem__, c))) + end
+                    for t, c in zip(some, cut)]
         return out
 
 

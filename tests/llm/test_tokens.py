@@ -13,13 +13,12 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 def plain_ids(name: str, texts: list[str]) -> list[list[int]]:
     known = Tokenizer.from_file(os.path.join(FOLDER, name))
-    known.encode_special_tokens = True
     return [e.ids for e in known.encode_batch(texts, add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_encode_as_whole_texts_do(name, texts):
-    odd = ["don't 'tis I'LL 3.5kg x_y \"a\",b", "a  b\n\n c \n", "  lead", "tail ", "É́a ΑΣ İx ½² <|endoftext|>", "a\0b \0", "a\x01b \x01 c", "x  y　z"]
+    odd = ["don't 'tis I'LL 3.5kg x_y \"a\",b", "a  b\n\n c \n", "  lead", "tail ", "É́a ΑΣ İx ½² <|endoftext|>", "a\0b \0", "a\x01b \x01 c", "end <|endoftext|>", "<|startoftext|>a<|ENDOFTEXT|>  b", "x  y　z"]
     every = [t or "" for t in texts.values()] + odd
     got = [np.frombuffer(b, "<u4").tolist() for b in Encoder(os.path.join(FOLDER, name)).encode(every)]
     assert got == plain_ids(name, every)
