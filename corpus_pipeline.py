@@ -24,7 +24,7 @@ def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labels name; texts without letters go."""
+    """Documents whose texts contain letters; none if no document has a language label."""
     lang = language.predict(F.col("text"), language.train(docs))["lang"]
     return docs.where(lang != language.UNKNOWN)
 
