@@ -43,8 +43,7 @@ class Encoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.special = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)", re.IGNORECASE)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         a, b, spaced, both, upper = (self._ids(x) for x in ("a", "b", " b", "a b", "A"))
         self.ignores_space = both == a + b
         if not self.ignores_space and both != a + spaced:
@@ -103,7 +102,7 @@ class Encoder:
         out: list[bytes] = []
         for i in range(0, len(texts), 500):
             some = [t or "" for t in texts[i : i + 500]]
-            whole = {t for t in some if self.special.search(t)}
+            whole = {t for t in some if any(s in t for s in self.special)}
             cut = [self._cut(t) if t and t not in whole else [] for t in some]
             self._learn(set().union(*cut))
             out += [(array("I", self._ids(t)).tobytes() if t in whole else b"".join(map(self.pieces.__getitem__, c))) + end
