@@ -16,12 +16,17 @@ import atexit
 import contextlib
 import datetime as dt
 import uuid
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+# Where the tables that ``materialize`` returned are stored.
+_stored: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def _cols(cs: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
@@ -59,13 +64,22 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where later steps must see exactly the same rows (positions derived
     from partition ids), and to cut long lineages: a lost executor then
     re-reads files instead of recomputing. One columnar write job; the read
-    back prunes columns like any table. The table is removed when the process ends.
+    back prunes columns like any table. The table is removed by ``discard`` or
+    when the process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
     atexit.register(_remove, spark, path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _stored[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _remove(table.sparkSession, _stored.pop(table))
 
 
 def number_rows(
