@@ -10,11 +10,11 @@ import os
 import secrets
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.common import checkpoint_dir
-from . import fingerprints, language, line_dedup, mixing, neighbours, packing, pseudonyms, secret_scan, set_join, token_files
+from . import centroids, fingerprints, language, line_dedup, minhash, mixing, neighbours, packing, pseudonyms, secret_scan, set_join, term_scan, token_files
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -116,3 +116,32 @@ def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: bytes | No
     """Every document with pseudonyms for personal data. Without ``key``, values are linked within this run only."""
     found = pseudonyms.pseudonymize(F.col("text"), key or secrets.token_bytes(32))
     return _read(spark, tables_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.text", "found.spans")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str, k: int = 8, rounds: int = 10, length: int = 64) -> DataFrame:
+    """Every vector of ``length`` components in one of ``k`` clusters; components in 1024ths.
+
+    The first centroids are the vectors whose ids have the smallest hashes.
+    """
+    vectors = _read(spark, tables_dir, "embeddings").where(neighbours.usable(F.col("embedding")) & (F.size("embedding") == length))
+    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector"))
+    lot = F.sha2(F.concat(F.lit("3:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    seeds = [r.vector for r in vectors.orderBy(lot, "vector").limit(k).collect()]
+    found = centroids.cluster(vectors, seeds, rounds, "vec_id", "vector")
+    # One row for each cluster, so the joined table is small.
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"), F.first("centroid").alias("centroid"))
+    sums = sums.select("cluster", "cluster_inertia", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+                       F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return found.drop("centroid").join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item's terms."""
+    return term_scan.rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"), 10)
+
+
+def distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles, and which of each to keep."""
+    found = minhash.near_duplicates(_read(spark, tables_dir, "documents"), words=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

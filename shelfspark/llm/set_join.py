@@ -11,67 +11,23 @@ A size-aware heavy-light join. Similar sets differ in few members, so:
 The boundary is the largest size at which the subsets cost no more rows than the
 parts. Sets in the same list are candidates. Sizes and a few parity bits rule most
 wrong ones out; the similarity of the others is computed from their texts.
-
-Candidates in one list are not all paired. Equal sets count as one; every set is
-compared with its list's most central one; and only where that leaves several components
-in a list are members of different ones compared. So a large group of copies
-costs a few comparisons for each copy, and no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations
 from math import ceil, comb
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.common import materialize
-from .components import components
+from .near_copies import ODD, differing_bits, group_texts, scramble
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 # A heavy group spans sizes up to this many times its smallest.
 _SPAN = 1.5
 
 
-def _scramble(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly (a multiply and xor-shift mixer)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Distinct hashes of the text's runs of ``words`` words, sorted; of the whole
-    sequence if it has fewer words. A-Z count as a-z; only ASCII white space parts words."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    # Each byte's code depends on its place in the word; a word is the sum of its bytes' codes.
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else \
-        np.arange(len(data)) - np.concatenate([np.zeros(starts[0], np.int64), np.repeat(starts, np.diff(np.append(starts, len(data))))])
-    codes = _scramble(_CODES[_LOWER[data]] + place.astype(np.uint64) * _ODD)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)])
-    hashes = _scramble(sums[ends] - sums[starts])
-    n = min(words, len(hashes))
-    found = np.full(len(hashes) - n + 1, n, np.uint64)
-    for i in range(n):
-        found = _scramble(found * _ODD + hashes[i : len(hashes) - n + 1 + i])
-    return np.unique(found)
-
-
 class Plan:
     """How sets of each size are listed, for a least similarity of ``percent`` in a hundred."""
 
@@ -112,20 +68,20 @@ class Plan:
 
     def keys(self, members: np.ndarray) -> np.ndarray:
         """The lists that a set belongs to."""
-        size, codes = len(members), _scramble(members ^ _ODD)
+        size, codes = len(members), scramble(members ^ ODD)
         found = []
         if 0 < size <= self.light:
             total = codes.sum(dtype=np.uint64)
             for lacking in range(self.missing(size) + 1):
                 gone = np.array([sum(int(codes[i]) for i in some) % (1 << 64) for some in combinations(range(size), lacking)], np.uint64)
-                found.append(_scramble(np.uint64(total) - gone + np.full(1, size - lacking, np.uint64) * _ODD))
+                found.append(scramble(np.uint64(total) - gone + np.full(1, size - lacking, np.uint64) * ODD))
         for largest in self.groups(size) if size else ():
             n = self.parts(largest)
             part = (members % np.uint64(n)).astype(np.int64)
             sums = np.zeros(n, np.uint64)
             np.add.at(sums, part, codes)
             used = np.flatnonzero(np.bincount(part, minlength=n))
-            listed = np.sort(_scramble(sums[used] + _scramble(used.astype(np.uint64) + np.uint64(largest << 20))))
+            listed = np.sort(scramble(sums[used] + scramble(used.astype(np.uint64) + np.uint64(largest << 20))))
             found.append(listed[: self.apart(size, min(largest, 100 * size // self.percent)) + 1])
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
@@ -134,84 +90,33 @@ def _parity(members: np.ndarray) -> np.ndarray:
     """For each of 512 hash values, whether an odd number of members has it, as 8 integers.
     Two sets differ in at least as many members as these bits."""
     odd = np.bincount((members >> np.uint64(40)).astype(np.int64) % 512, minlength=512) % 2
-    return np.packbits(odd.astype(bool)).view(np.int64)
+    return np.packbits(odd.astype(bool)).view(np.uint64)
 
 
-def _may_link(percent: int, one: str, two: str) -> Column:
-    """Whether sizes (``n``) and parities (``odd``) of two sets leave it open that they are similar."""
-    bits = sum((F.bit_count(F.get(f"{one}.odd", F.lit(i)).bitwiseXOR(F.get(f"{two}.odd", F.lit(i)))) for i in range(8)), F.lit(0))
-    every, apart = F.col(f"{one}.n") + F.col(f"{two}.n"), F.abs(F.col(f"{one}.n") - F.col(f"{two}.n"))
-    return (100 + percent) * F.greatest(apart, bits) <= (100 - percent) * every
+def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's group, in the form of ``near_copies.group_texts``."""
+    if percent < 50:
+        raise ValueError("below a similarity of 50 in a hundred, small sets could miss each other")
+    plan = Plan(percent)
 
+    def listing(sets: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        return list(map(plan.keys, sets)), list(map(_parity, sets))
 
-def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts are similar enough, by exact comparison."""
-    @F.pandas_udf("boolean")
-    def check(left: pd.Series, right: pd.Series) -> pd.Series:
-        known = lru_cache(64)(lambda text: shingles(text, words))
-        def similar(a: str, b: str) -> bool:
-            x, y = known(a), known(b)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * both >= percent * (len(x) + len(y) - both)
-        return pd.Series([similar(a, b) for a, b in zip(left, right)], dtype=bool)
+    def may_link(one: str, two: str) -> Column:
+        every, apart = F.col(f"{one}.n") + F.col(f"{two}.n"), F.abs(F.col(f"{one}.n") - F.col(f"{two}.n"))
+        return (100 + percent) * F.greatest(apart, differing_bits(one, two, 8)) <= (100 - percent) * every
 
-    found = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return found.where(check("text_a", "text_b")).select("a", "b")
+    return group_texts(docs, words, percent, listing, may_link, id_col, text_col)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's group: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in the group.
 
     Two documents are linked if their sets of ``words``-word shingles have a
-    Jaccard similarity of at least ``percent`` in a hundred; groups are
-    what links connect. Documents without words are alone. Ids are unique and
-    not null; rows that repeat an id are left out but for one, rows without id
-    get no group. Other columns are ignored.
+    Jaccard similarity of at least ``percent`` in a hundred (50 or more); groups are
+    what links connect. Every row gets a result by its own text, also without an id or
+    with another row's. Documents without words, such as null texts, are alone; a group
+    without any id has a null ``component_id``. Other columns are ignored.
     """
-    plan = Plan(percent)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                ids, some = batch.slice(i, 500).columns
-                sets = [shingles(t, words) for t in some.to_pylist()]
-                same = [[int(_scramble(s ^ np.uint64(x)).sum(dtype=np.uint64).astype(np.int64)) for s in sets] for x in (1, 2)]
-                odd = pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))
-                keys = pa.array([plan.keys(s).astype(np.int64) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, same), odd, keys],
-                    names=["id", "n", "same", "same2", "odd", "keys"])
-
-    sets = materialize(texts.mapInArrow(task, "id long, n long, same long, same2 long, odd array<long>, keys array<long>"))
-    # Equal sets count as one, the one with the smallest id.
-    first = sets.where("n > 0").groupBy("n", "same", "same2").agg(F.min("id").alias("first"))
-    first = materialize(sets.select("id", "n", "same", "same2").join(first, ["n", "same", "same2"], "left").select(
-        "id", "n", F.coalesce("first", "id").alias("first")).dropDuplicates(["id"]))
-    listed = sets.select("id", "keys").join(first.where("id = first").select("id"), "id", "left_semi")
-    listed = listed.select("id", F.explode("keys").alias("key"))
-    shared = listed.groupBy("key").agg(F.count("*").alias("sharing")).where("sharing > 1")
-    members = materialize(listed.join(shared, "key"))
-    # A list's head is its member that shares most with others: of a text and its copies, the text.
-    central = members.groupBy("id").agg(F.sum("sharing").alias("central"))
-    heads = members.join(central, "id").groupBy("key").agg(F.min(F.struct(-F.col("central"), "id")).alias("best"))
-    members = materialize(members.join(heads, "key").select("key", "id", F.col("best.id").alias("head")))
-
-    known = materialize(sets.select("id", "n", "odd").join(members.select("id").distinct(), "id", "left_semi"))
-    tried = members.where("id != head").select("id", "head").distinct()
-    tried = tried.join(known.alias("one"), "id").join(known.withColumnRenamed("id", "head").alias("two"), "head")
-    tried = tried.where(_may_link(percent, "one", "two")).select(F.col("id").alias("a"), F.col("head").alias("b"))
-    links = materialize(_similar(tried, texts, words, percent))
-    groups = materialize(components(links))
-    # Lists whose members are not all in one group: compare those of different groups.
-    named = members.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    several = named.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("key")
-    apart = materialize(named.join(several, "key", "left_semi").join(known, "id").select("key", "id", "group", "n", "odd"))
-    pairs = apart.alias("one").join(apart.alias("two"), (F.col("one.key") == F.col("two.key")) & (F.col("one.id") > F.col("two.id")) & (
-        F.col("one.group") != F.col("two.group")) & _may_link(percent, "one", "two"))
-    more = pairs.select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
-    more = materialize(_similar(more, texts, words, percent))
-    if not more.isEmpty():
-        groups = materialize(components(links.union(more)))
-    grouped = first.join(groups.toDF("first", "component"), "first", "left")
-    return grouped.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
+    found = group_similar(docs, words, percent, id_col, text_col)
+    return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("first.id").alias("component_id"))

@@ -1,8 +1,9 @@
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from shelfspark.llm import fingerprints, line_dedup, set_join
+from shelfspark.llm import fingerprints, line_dedup, minhash, near_copies, set_join
 from shelfspark.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -24,12 +25,12 @@ def smallest_linked(sets: dict[int, set], percent: int) -> dict[int, int]:
 
 
 def test_near_duplicates_equal_brute_force(docs, no_docs, texts):
-    for n, percent in ((4, 85), (2, 80), (1, 60)):
+    for module, n, percent in ((set_join, 4, 85), (set_join, 1, 60), (minhash, 4, 80), (minhash, 2, 70)):
         sets = {i: shingle_set(t, n) for i, t in texts.items()}
-        got = {r.doc_id: r for r in set_join.near_duplicates(docs, n, percent).collect()}
+        got = {r.doc_id: r for r in module.near_duplicates(docs, n, percent).collect()}
         assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
         assert {i: r.component_id for i, r in got.items()} == smallest_linked(sets, percent)
-    assert set_join.near_duplicates(no_docs).count() == 0
+        assert module.near_duplicates(no_docs).count() == 0
 
 
 def test_components_of_a_long_chain(spark):
@@ -75,3 +76,23 @@ def test_next_row_by_descending_id(spark):
     ids = [*range(0, 9000, 3), 50_000, 10**12]
     rows = fingerprints.with_next(spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string"), ["text"]).collect()
     assert {r.doc_id: r.next.text for r in rows} == {b: f"t{a}" for a, b in zip(ids, ids[1:] + ids[:1])} | {ids[0]: f"t{ids[-1]}"}
+
+
+def test_every_row_is_judged_by_its_own_text(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = spark.createDataFrame([(5, one), (5, two), (3, two + " more"), (None, one), (None, "alone"), (None, None), (7, one), (7, one)], "doc_id long, text string")
+    for module in (set_join, minhash):
+        got = sorted(module.near_duplicates(rows).select("component_id", "doc_id", "n_shingles").collect(), key=str)
+        assert [(r.component_id, r.doc_id) for r in got] == [(3, 3), (3, 5), (5, 5), (5, 7), (5, 7), (5, None), (None, None), (None, None)]
+    kept = near_copies.first_of_each_group(rows.withColumn("size", F.lit(1)), set_join.group_similar(rows))
+    assert sorted(kept.collect(), key=str) == sorted([(3, two + " more", 1), (5, one, 1), (None, "alone", 1), (None, None, 1)], key=str)
+
+
+def test_signatures_estimate_similarity():
+    rng, bands = np.random.default_rng(3), minhash.Bands(80)
+    pool = rng.integers(0, 1 << 63, (400, 50), dtype=np.uint64)
+    found = bands.signatures([s for p in pool for s in (p[:40], p[10:])] + [pool[0][:0]])
+    agree = (found[:-1:2] == found[1:-1:2]).mean(axis=1)
+    assert abs(agree.mean() - 0.6) < 0.003
+    # Less spread than as many independent hashes would have.
+    assert agree.std() < 0.8 * (0.6 * 0.4 / bands.slots) ** 0.5
