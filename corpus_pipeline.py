@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import language, line_dedup, mixing, packing, set_join
-from shelfspark.operators.common import materialize, number_rows
+from shelfspark.llm import language, line_dedup, mixing, near_copies, packing, set_join
+from shelfspark.operators.common import materialize
 
 
 def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -38,12 +38,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Every row is a document of its own, also without an id or with another row's.
-    Rows without an id come last.
+    Documents without an id are judged too, and stay if their group has none with
+    one. Different texts under one id are documents of their own; repeated rows stay once.
     """
-    rows = number_rows(docs, [F.asc_nulls_last("doc_id"), F.xxhash64("text")], name="_row")
-    first = set_join.near_duplicates(rows, id_col="_row").where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(first, "_row").select(*docs.columns)
+    return near_copies.first_of_each_group(docs, set_join.group_similar(docs))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
