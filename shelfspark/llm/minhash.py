@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .near_copies import ODD, differing_bits, group_texts, scramble
+from .near_copies import ODD, differing_bits, group_texts, parity, parity_allows, scramble
 
 _OPEN = np.uint64((1 << 64) - 1)
 # Chance that two sets of the least similarity agree in no band.
@@ -84,7 +84,7 @@ class Bands:
             slot[slot >= slots] -= slots
 
     def list_sets(self, sets: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Each set's bands as 64-bit keys, none for an empty set, and one bit of every slot."""
+        """Each set's bands as 64-bit keys, none for an empty set; and its parities, then one bit of every slot."""
         found = self.signatures(sets)
         banded = found[:, : self.bands * self.rows].reshape(len(sets), self.bands, self.rows)
         keys = np.tile(scramble(np.arange(1, self.bands + 1, dtype=np.uint64)), (len(sets), 1))
@@ -92,16 +92,17 @@ class Bands:
             keys = scramble(keys * ODD + banded[:, :, i])
         bits = np.zeros((len(sets), 64 * self.longs), bool)
         bits[:, : self.slots] = found & np.uint64(1)
-        return [k if len(s) else k[:0] for k, s in zip(keys, sets)], list(np.packbits(bits, axis=1).view(np.uint64))
+        return [k if len(s) else k[:0] for k, s in zip(keys, sets)], [
+            np.append(parity(s), b) for s, b in zip(sets, np.packbits(bits, axis=1).view(np.uint64))]
 
     @property
     def longs(self) -> int:
         return -(-self.slots // 64)
 
     def may_link(self, one: str, two: str) -> Column:
-        """Whether sizes and sketches of two sets leave it open that they are similar."""
-        small, large = F.least(f"{one}.n", f"{two}.n"), F.greatest(f"{one}.n", f"{two}.n")
-        return (100 * small >= self.percent * large) & (differing_bits(one, two, self.longs) <= self.most_bits)
+        """Whether sizes and sketches of two sets leave it open that they are similar.
+        Parities tell small sets apart, signatures large ones."""
+        return parity_allows(one, two, self.percent) & (differing_bits(one, two, range(8, 8 + self.longs)) <= self.most_bits)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -63,9 +63,22 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(found)
 
 
-def differing_bits(one: str, two: str, longs: int) -> Column:
-    """In how many bits the ``sketch`` columns of two joined tables differ."""
-    return sum((F.bit_count(F.get(f"{one}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{two}.sketch", F.lit(i)))) for i in range(longs)), F.lit(0))
+def parity(members: np.ndarray) -> np.ndarray:
+    """For each of 512 hash values, whether an odd number of members has it, as 8 integers.
+    Two sets differ in at least as many members as these bits."""
+    odd = np.bincount((members >> np.uint64(40)).astype(np.int64) % 512, minlength=512) % 2
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
+def parity_allows(one: str, two: str, percent: int) -> Column:
+    """Whether sizes and parities (the first 8 integers of the sketches) leave it open that two sets are similar."""
+    every, apart = F.col(f"{one}.n") + F.col(f"{two}.n"), F.abs(F.col(f"{one}.n") - F.col(f"{two}.n"))
+    return (100 + percent) * F.greatest(apart, differing_bits(one, two, range(8))) <= (100 - percent) * every
+
+
+def differing_bits(one: str, two: str, places: range) -> Column:
+    """In how many bits the integers at ``places`` of the ``sketch`` columns of two joined tables differ."""
+    return sum((F.bit_count(F.get(f"{one}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{two}.sketch", F.lit(i)))) for i in places), F.lit(0))
 
 
 def _named(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -108,12 +121,23 @@ def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, p
     # Repeats of one document are reduced to one before its text is sent to its pairs.
     told = texts.join(wanted, (F.col("version") == F.col("_version")) & F.col("id").eqNullSafe(F.col("_id")))
     told = told.groupBy("node").agg(F.first("text").alias("text"))
-    found = pairs.join(told.toDF("a", "text_a"), "a").join(told.toDF("b", "text_b"), "b")
+    most = pairs.count() // 1000 + 1
+    found = _with_texts(_with_texts(pairs, told, "a", most), told, "b", most)
     links = materialize(found.where(check("text_a", "text_b")).select("a", "b"))
     discard(pairs)
     return links
 
 
+def _with_texts(pairs: DataFrame, told: DataFrame, side: str, most: int) -> DataFrame:
+    """Add the text of one side. Texts with over ``most`` pairs, fewer than a thousand, are sent to several tasks."""
+    busy = pairs.groupBy(side).agg(F.count("*").alias("parts")).where(F.col("parts") > most)
+    busy = F.broadcast(busy.select(side, F.ceil(F.col("parts") / most).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = pairs.join(busy, side, "left").withColumn("part", F.pmod(F.hash("a", "b"), parts)).drop("parts")
+    told = told.toDF(side, f"text_{side}").join(busy, side, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return dealt.join(told, [side, "part"]).drop("part")
+
+
 def join_uneven(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Inner join with ``table``, which has each key once and says how many ``rows`` it has.
 

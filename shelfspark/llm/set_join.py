@@ -19,10 +19,10 @@ from itertools import combinations
 from math import ceil, comb
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .near_copies import ODD, differing_bits, group_texts, scramble
+from .near_copies import ODD, group_texts, parity, parity_allows, scramble
 
 # A heavy group spans sizes up to this many times its smallest.
 _SPAN = 1.5
@@ -86,13 +86,6 @@ class Plan:
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _parity(members: np.ndarray) -> np.ndarray:
-    """For each of 512 hash values, whether an odd number of members has it, as 8 integers.
-    Two sets differ in at least as many members as these bits."""
-    odd = np.bincount((members >> np.uint64(40)).astype(np.int64) % 512, minlength=512) % 2
-    return np.packbits(odd.astype(bool)).view(np.uint64)
-
-
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's group, in the form of ``near_copies.group_texts``."""
     if percent < 50:
@@ -100,13 +93,9 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     plan = Plan(percent)
 
     def listing(sets: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        return list(map(plan.keys, sets)), list(map(_parity, sets))
-
-    def may_link(one: str, two: str) -> Column:
-        every, apart = F.col(f"{one}.n") + F.col(f"{two}.n"), F.abs(F.col(f"{one}.n") - F.col(f"{two}.n"))
-        return (100 + percent) * F.greatest(apart, differing_bits(one, two, 8)) <= (100 - percent) * every
+        return list(map(plan.keys, sets)), list(map(parity, sets))
 
-    return group_texts(docs, words, percent, listing, may_link, id_col, text_col)
+    return group_texts(docs, words, percent, listing, lambda one, two: parity_allows(one, two, percent), id_col, text_col)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
