@@ -82,16 +82,15 @@ class Encoder:
             yield word, array("I", found.ids).tobytes()
 
     def _learn(self, pieces: set[str]) -> None:
-        for known in (self.pieces, self.words):
-            if len(known) > _MOST_WORDS:
-                known.clear()
+        if len(self.words) > _MOST_WORDS:
+            self.words.clear()
         # A word and the signs after it are encoded apart, unless that cut is unsure.
-        new = list(pieces - self.pieces.keys())
+        new = list(pieces)
         words = [w if (w := p.rstrip(_SIGNS))[-1:].isalnum() else p for p in new]
         signs = [p[len(w):] for p, w in zip(new, words)]
         if self.ignores_case:
             words = [w.lower() if w.isascii() else w for w in words]
-        unknown = list({*words, *signs} - self.words.keys())
+        unknown = [w for w in {*words, *signs} if w not in self.words]
         self.words.update(self._encode_words(unknown))
         look = self.words.__getitem__
         self.pieces.update(zip(new, map(bytes.__add__, map(look, words), map(look, signs))))
@@ -101,12 +100,19 @@ class Encoder:
         end = b"" if end_id is None else array("I", [end_id]).tobytes()
         out: list[bytes] = []
         for i in range(0, len(texts), 500):
+            if len(self.pieces) > _MOST_WORDS:
+                self.pieces.clear()
             some = [t or "" for t in texts[i : i + 500]]
             whole = {t for t in some if any(s in t for s in self.special)}
             cut = [self._cut(t) if t and t not in whole else [] for t in some]
-            self._learn(set().union(*cut))
-            out += [(array("I", self._ids(t)).tobytes() if t in whole else b"".join(map(self.pieces.__getitem__, c))) + end
-                    for t, c in zip(some, cut)]
+            # Every word is looked up once; the new ones are encoded together and filled in.
+            found = [list(map(self.pieces.get, c)) for c in cut]
+            gaps = [[at for at, ids in enumerate(f) if ids is None] for f in found]
+            self._learn({c[at] for c, g in zip(cut, gaps) for at in g})
+            for c, f, g in zip(cut, found, gaps):
+                for at in g:
+                    f[at] = self.pieces[c[at]]
+            out += [(array("I", self._ids(t)).tobytes() if t in whole else b"".join(f)) + end for t, f in zip(some, found)]
         return out
 
 
