@@ -63,10 +63,13 @@ def repeated_runs(docs: DataFrame, min_words: int, id_col: str, text_col: str) -
     place = F.struct(*_DOC, "mark_line")
     marks = windows.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("mark")
     some = windows.join(marks, "mark", "left_semi")
-    earliest = some.groupBy("digest", "digest2").agg(F.min(F.struct(*_DOC, "first")).alias("earliest"), F.count("*").alias("times"))
+    earliest = some.groupBy("digest", "digest2").agg(F.min(F.struct(*_DOC, "first", "last")).alias("earliest"), F.count("*").alias("times"))
     # Stored, so that the join below is one that adaptive execution splits at a very common passage.
     earliest = materialize(earliest.where("times > 1").drop("times"))
-    repeats = some.join(earliest, ["digest", "digest2"]).where(F.struct(*_DOC, "first") > F.col("earliest"))
+    # In its own document, a passage repeats the earliest one only from behind it.
+    own = F.struct(*[F.col("earliest")[c] for c in _DOC])
+    later = (F.struct(*_DOC) > own) | ((F.struct(*_DOC) == own) & (F.col("first") > F.col("earliest.last")))
+    repeats = some.join(earliest, ["digest", "digest2"]).where(later)
 
     above = whole.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     starts = F.coalesce((F.col("first") > F.max("last").over(above) + 1).cast("int"), F.lit(1))
@@ -81,8 +84,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "
     A passage is a run of whole lines. The text's first occurrence stays, and
     ``removed_runs`` tells which lines went: null if none. A document whose whole
     text occurs earlier is left with an empty text. Null and empty texts stay as
-    they are, and so do all other columns; equal rows are treated alike. A
-    passage that repeats inside itself keeps only its first lines.
+    they are, and so do all other columns; equal rows are treated alike. Of
+    equal lines in a row, only those behind a first passage of that length go.
     """
     found = repeated_runs(docs, min_words, id_col, text_col)
     rows = docs.select(F.struct("*").alias("doc"))

@@ -50,20 +50,20 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     """The mix, and the documents it draws on.
 
     The mix has a row for each part of a document in a slot: ``slot``,
-    ``doc_id``, ``source_no``, ``first`` (the part's first word in the document,
+    ``doc_id``, ``version``, ``source_no``, ``first`` (the part's first word in the document,
     from 0) and ``words``; the slots in order are the training order. The
-    documents have ``doc_id``, ``size`` in words, ``source_no``, ``source_size``
-    and ``target``. A document without words takes no part in the mix. Rows with
-    an equal id count as one document, the longest. Reruns agree.
+    documents have ``doc_id``, ``version`` (a hash of the text), ``size`` in words,
+    ``source_no``, ``source_size`` and ``target``. A document without words takes no part
+    in the mix. Rows with equal id and text count as one document. Reruns agree.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    own = docs.select(F.col(id_col).alias("doc_id"), F.struct(size.alias("size"), F.col(source_col).alias("source")).alias("doc"))
-    sizes = materialize(own.groupBy("doc_id").agg(F.max("doc").alias("doc")).select("doc_id", "doc.*"))
+    own = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("version"), F.struct(size.alias("size"), F.col(source_col).alias("source")).alias("doc"))
+    sizes = materialize(own.groupBy("doc_id", "version").agg(F.max("doc").alias("doc")).select("doc_id", "version", "doc.*"))
     targets = materialize(source_targets(sizes))
-    hashed = F.xxhash64("doc_id", F.lit("shuffle"))
+    hashed = F.xxhash64("doc_id", "version")
     known = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "size", "source_no", "source_size", "target", hashed.alias("place"),
+        "doc_id", "version", "size", "source_no", "source_size", "target", hashed.alias("place"),
         F.shiftright(hashed, 52).alias("bucket"))
     known = materialize(known)
 
@@ -73,15 +73,15 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     slots = materialize(_slots(spark.range((words or 0) // block), targets, 1024 + 4 * n_sources))
     slots = running_total(slots, "source_no", "bucket", ["slot"], "one", "nth")
 
-    placed = running_total(known.where("size > 0"), "source_no", "bucket", ["place", "doc_id"], "size", "before")
+    placed = running_total(known.where("size > 0"), "source_no", "bucket", ["place", "doc_id", "version"], "size", "before")
     at = placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1))))
     at = at.withColumn("begin", F.col("pass") * F.col("source_size") + F.col("before"))
     at = at.withColumn("nth", F.explode(F.sequence(
         F.floor(F.col("begin") / block), F.floor((F.col("begin") + F.col("size") - 1) / block))))
     first = F.greatest(F.col("nth") * block, F.col("begin"))
     last = F.least((F.col("nth") + 1) * block, F.col("begin") + F.col("size"))
-    parts = at.select("source_no", "nth", "doc_id", (first - F.col("begin")).alias("first"), (last - first).alias("words"))
-    return slots.join(parts, ["source_no", "nth"]).select("slot", "doc_id", "source_no", "first", "words"), known
+    parts = at.select("source_no", "nth", "doc_id", "version", (first - F.col("begin")).alias("first"), (last - first).alias("words"))
+    return slots.join(parts, ["source_no", "nth"]).select("slot", "doc_id", "version", "source_no", "first", "words"), known
 
 
 def _slots(points: DataFrame, targets: DataFrame, cells: int) -> DataFrame:

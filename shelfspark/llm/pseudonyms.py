@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 # Forms of values. At each place they are tried in this order until one is valid.
 _FORMS = (
-    ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
+    # At most 64 signs stand before the @, which also bounds the search in long runs of letters.
+    ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"),
     ("date", r"(?<![\w/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\w/-])"),
     ("ssn", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"),

@@ -96,8 +96,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     parts, docs = mixing.mix(_read(spark, tables_dir, "documents"))
-    taken = parts.groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+    taken = parts.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("own")).agg(F.sum("words").alias("taken"))
+    return docs.join(taken, (F.col("version") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 

@@ -59,6 +59,14 @@ def test_short_ends_of_repeated_passages_go_too(spark):
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: f"{lead}\n\n{short}\ny", 3: "z", 4: rows[3][1]}
 
 
+def test_equal_lines_in_a_row_are_no_repeat_of_themselves(spark):
+    rows = [(1, "\n".join(["yes"] * 80)), (2, "\n".join(["ten words that stand in every line of this text"] * 13)), (3, "\n".join(["no"] * 120))]
+    got = line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {r.doc_id: r.text for r in got}
+    assert left[1] == rows[0][1] and left[2].count("\n") == 5
+    assert left[3] == "\n".join(["no"] * 51)
+
+
 def test_likeness_counts_common_paragraphs(spark, no_docs):
     lines = [f"line {i}" for i in range(300)]
     cases = [("", ""), (None, "a"), ("a\nb", "b\na\n\na"), ("\n".join(lines), "\n".join(lines[:250] + ["new"])), ("\n".join(lines), "x\ny"), ("a\nb\nc", "b\nc\nd")]
