@@ -18,15 +18,12 @@ from shelfspark.llm import language, line_dedup, mixing, near_copies, packing, s
 from shelfspark.operators.common import materialize
 
 
-def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` and the columns of ``found``, for documents in both."""
-    return docs.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose texts contain letters; none if no document has a language label."""
-    lang = language.predict(F.col("text"), language.train(docs))["lang"]
-    return docs.where(lang != language.UNKNOWN)
+    """Documents whose language can be told: those whose texts contain letters, whether or not any has a label."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.predict(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +44,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the mix, each as often as the mix begins it."""
     parts, _ = mixing.mix(docs)
-    times = parts.where("first = 0").groupBy("doc_id").agg(F.count("*").cast("int").alias("_times"))
-    return _with(docs, times).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    times = parts.where("first = 0").groupBy("doc_id", "version").agg(F.count("*").cast("int").alias("times"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("own"))
+    rows = rows.join(times, (F.col("own") == F.col("version")) & F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
