@@ -96,15 +96,15 @@ def compose_notation(*parts: str | Column) -> Column:
     return F.concat_ws(", ", *[strip_or_null(p) for p in parts])
 
 
-# Accent folding. Spark has no Unicode normalizer, so each character of the Latin
-# blocks is mapped to what NFKD followed by dropping combining marks gives for it,
+# Accent folding. Spark has no Unicode normalizer, so each character of the Latin,
+# Greek and Cyrillic blocks is mapped to what NFKD followed by dropping combining marks gives for it,
 # where that is one character. Free combining marks are then removed.
 def _unmarked(c: str) -> str:
     return "".join(x for x in unicodedata.normalize("NFKD", c) if not unicodedata.combining(x))
 
 
-_LATIN = [chr(i) for i in (*range(0xA0, 0x250), *range(0x1E00, 0x1F00))]
-_ACCENTED = "".join(c for c in _LATIN if len(_unmarked(c)) == 1 and _unmarked(c) != c)
+_LETTERS = [chr(i) for i in (*range(0xA0, 0x250), *range(0x370, 0x530), *range(0x1E00, 0x2000))]
+_ACCENTED = "".join(c for c in _LETTERS if len(_unmarked(c)) == 1 and _unmarked(c) != c)
 _PLAIN = "".join(map(_unmarked, _ACCENTED))
 _COMBINING_RE = r"[\x{0300}-\x{036f}]"
 

@@ -177,7 +177,8 @@ def apply_grant_commands(
     """Apply grant and remove commands in id order to both grant tables.
 
     Returns ``(changes, new_grants, rejected)``. A command changes state only
-    when it grants an absent pair or removes a present one. Instead of a window
+    when it grants an absent pair or removes a present one; one without a username,
+    a known action or a known target is rejected. Instead of a window
     per pair (one task per pair, however many commands it has), commands are
     numbered per pair with the range-sorted ``number_rows`` and each is joined
     1:1 to its predecessor.
@@ -186,7 +187,7 @@ def apply_grant_commands(
     valid_target = F.when(F.col("kind") == "division", F.col("target").isin(*DIVISIONS)).otherwise(
         F.col("target").isin(*PAGES)
     )
-    ok = valid_target & F.col("grant").isNotNull()
+    ok = valid_target & F.col("grant").isNotNull() & (F.col("username") != "")
     valid = cmds.where(ok)
     rejected = cmds.where(~F.coalesce(ok, F.lit(False)))
     current = current_grant_pairs(page_grants, division_grants)

@@ -152,12 +152,12 @@ def check_domains(upload_files: DataFrame, upload_rows: DataFrame, divisions=DIV
     return check_cleaned(header_positions(upload_files), clean_rows(conform_headers(upload_files, upload_rows)), divisions)
 
 
-def check_cleaned(pos: DataFrame, rows: DataFrame, divisions=DIVISIONS) -> DataFrame:
-    """``check_domains`` over precomputed header positions and cleaned rows."""
+def check_cleaned(pos: DataFrame, rows: DataFrame, divisions=DIVISIONS, max_text: int | None = MAX_TEXT) -> DataFrame:
+    """``check_domains`` over precomputed header positions and cleaned rows; without ``max_text``, texts of any length pass."""
     valid = rows.where(F.col("outcome") == "valid")
     too_long = F.lit(False)
-    for c in ("collection", "code", "notation", "shelf", "division"):
-        too_long = too_long | F.coalesce(F.length(c) > MAX_TEXT, F.lit(False))
+    for c in ("collection", "code", "notation", "shelf", "division") if max_text else ():
+        too_long = too_long | F.coalesce(F.length(c) > max_text, F.lit(False))
     per_file = valid.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("_valid"),
         F.bool_or(~F.col("division").isin(*divisions)).alias("_unknown"),
@@ -178,7 +178,7 @@ class UploadBatch:
     """The shared stages of one upload run, built once and reused by every
     output (outcomes, summary, new catalogue, audit)."""
 
-    def __init__(self, upload_files: DataFrame, upload_rows: DataFrame, divisions=DIVISIONS):
+    def __init__(self, upload_files: DataFrame, upload_rows: DataFrame, divisions=DIVISIONS, max_text: int | None = MAX_TEXT):
         self.positions = header_positions(upload_files)
         usable = self.positions.where(F.col("code_pos").isNotNull() & F.col("division_pos").isNotNull())
         rows = distinct_upload_rows(upload_rows).join(usable, "source_file", "inner")
@@ -187,13 +187,15 @@ class UploadBatch:
             *[F.try_element_at("cells", F.col(f"{f}_pos")).alias(f) for f in UPLOAD_FIELDS],
         )
         self.clean = clean_rows(self.conformed)
-        self.checked = check_cleaned(self.positions, self.clean, divisions)
+        self.checked = check_cleaned(self.positions, self.clean, divisions, max_text)
         accepted = self.checked.where("accepted").select("source_file")
         self.valid = self.clean.where(F.col("outcome") == "valid").join(accepted, "source_file", "left_semi")
 
 
-def prepare_upload(upload_files: DataFrame, upload_rows: DataFrame, divisions=DIVISIONS) -> UploadBatch:
-    return UploadBatch(upload_files, upload_rows, divisions)
+def prepare_upload(
+    upload_files: DataFrame, upload_rows: DataFrame, divisions=DIVISIONS, max_text: int | None = MAX_TEXT
+) -> UploadBatch:
+    return UploadBatch(upload_files, upload_rows, divisions, max_text)
 
 
 def _max_id(records: DataFrame):

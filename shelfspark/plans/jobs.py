@@ -131,10 +131,11 @@ def manual_entries(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.d
     return {"records": path}
 
 
-def _log_grants(spark: SparkSession, tables_dir: str, out_dir: str, changes: DataFrame, actor: str, now: dt.datetime, order: str) -> None:
-    """Append real grant changes to the grant log, and those of pages to the system audit log as well."""
+def _log_grants(spark: SparkSession, tables_dir: str, out_dir: str, changes: DataFrame, actor: str, now: dt.datetime, order: str,
+                entries: DataFrame | None = None) -> None:
+    """Append real changes of page grants to the system audit log, and ``entries`` (all changes, if none are given) to the grant log."""
     log = read_table(spark, tables_dir, "grant_audit", ["id"])
-    sinks.append_log(A.append_grant_audit(log, changes, actor, now, order_col=order), f"{out_dir}/grant_audit")
+    sinks.append_log(A.append_grant_audit(log, changes if entries is None else entries, actor, now, order_col=order), f"{out_dir}/grant_audit")
     action = F.when(F.col("action") == A.GRANTED, "CONCEDER_PERMISSAO").otherwise("REMOVER_PERMISSAO")
     audit = sinks.audit_rows(
         changes.where("kind = 'page'"), read_table(spark, tables_dir, "audit_log", ["id"]), "PERMISSAO", action, actor, now,
@@ -145,7 +146,8 @@ def _log_grants(spark: SparkSession, tables_dir: str, out_dir: str, changes: Dat
 
 def grant_commands(spark: SparkSession, tables_dir: str, out_dir: str, actor: str, now: dt.datetime) -> dict:
     """Apply the grant log's commands: new page and division grant tables,
-    rejected commands, and audit rows for every real change."""
+    rejected commands, an entry in the grant log for every valid command, and audit
+    rows for every page grant that changed."""
     log = read_table(spark, tables_dir, "grant_audit")
     changes, new, rejected = A.apply_grant_commands(
         log, read_table(spark, tables_dir, "page_grants"), read_table(spark, tables_dir, "division_grants")
@@ -158,7 +160,9 @@ def grant_commands(spark: SparkSession, tables_dir: str, out_dir: str, actor: st
         "division_grants": sinks.write_version(divisions, f"{out_dir}/division_grants", version),
     }
     rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_commands")
-    _log_grants(spark, tables_dir, out_dir, changes, actor, now, "id")
+    valid = A.grant_commands(log).join(rejected.select("id"), "id", "left_anti")
+    entries = valid.withColumn("action", F.when(F.col("grant"), A.GRANTED).otherwise(A.REMOVED))
+    _log_grants(spark, tables_dir, out_dir, changes, actor, now, "id", entries)
     return out
 
 

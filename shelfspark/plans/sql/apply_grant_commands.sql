@@ -5,7 +5,7 @@ WITH c AS (
   FROM grant_audit
 ), v AS (
   SELECT * FROM c
-  WHERE g IS NOT NULL AND CASE WHEN kind = 'division' THEN target IN ('DIJUD', 'DIPEX', 'DIDOP', 'DIDOC', 'DIDAS')
+  WHERE g IS NOT NULL AND username <> '' AND CASE WHEN kind = 'division' THEN target IN ('DIJUD', 'DIPEX', 'DIDOP', 'DIDOC', 'DIDAS')
         ELSE target IN ('home', 'home_v2', 'search', 'inserir_dados', 'dashboard_divisao', 'dashboard_divisao_v2',
                         'pesquisar_divisao', 'editar_registro', 'upload', 'editar', 'insights', 'permissions', 'audit') END
 ), cur AS (

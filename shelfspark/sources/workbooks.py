@@ -1,10 +1,10 @@
 """Spreadsheet workbooks (.xlsx) as a Spark source and sink.
 
-A workbook cannot be split, so parallelism is one file per task: reading lists
-the files with the ``binaryFile`` source and decodes each inside a
-``mapInPandas`` task; writing numbers the rows, cuts them into chunks no larger
-than a sheet holds, and writes each chunk from its own ``applyInPandas`` task.
-No workbook passes through the Spark driver.
+A workbook cannot be split, so parallelism is one file per task. Reading lists
+the files with the ``binaryFile`` source, and each task decodes its own row by
+row. Writing is a Spark data source (``workbooks``): sorted rows stream into the
+sheets, and the files of all tasks appear together once the last one is
+complete. No workbook passes through the Spark driver or has to fit in memory.
 
 The codec below handles what catalogue spreadsheets use: shared and inline
 strings, sparse cells, booleans, numbers and dates. Every cell is read back as
@@ -20,14 +20,19 @@ import re
 import sys
 import uuid
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from ..operators.common import number_rows
 
@@ -101,10 +106,11 @@ def _iso(serial: str, first: dt.datetime) -> str:
     return when.strftime("%Y-%m-%d %H:%M:%S" if when.time() != dt.time() else "%Y-%m-%d")
 
 
-def decode_first_sheet(data: bytes) -> Iterator[tuple[int, list]]:
+def decode_first_sheet(file: BinaryIO) -> Iterator[tuple[int, list]]:
     """Yield ``(row_number, cells)`` for each row of the workbook's first sheet;
-    cells are text or None, positioned by column."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
+    cells are text or None, positioned by column. Besides the table of shared
+    strings, one row at a time is held."""
+    with zipfile.ZipFile(file) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         first = wb.find("m:sheets/m:sheet", _NS)
         rid = first.get(f"{{{_NS['r']}}}id")
@@ -121,7 +127,11 @@ def decode_first_sheet(data: bytes) -> Iterator[tuple[int, list]]:
         since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         first_day = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
         with z.open(sheet_path) as f:
-            for _, row in ET.iterparse(f, events=("end",)):
+            table = None
+            for event, row in ET.iterparse(f, events=("start", "end")):
+                if event == "start":
+                    table = row if row.tag == f"{{{_NS['m']}}}sheetData" else table
+                    continue
                 if row.tag != f"{{{_NS['m']}}}row":
                     continue
                 r = int(row.get("r"))
@@ -147,7 +157,7 @@ def decode_first_sheet(data: bytes) -> Iterator[tuple[int, list]]:
                         else:
                             val = raw
                     cells[idx] = val
-                row.clear()
+                table.clear()
                 width = max(cells) + 1 if cells else 0
                 yield r, [cells.get(i) for i in range(width)]
 
@@ -161,88 +171,99 @@ def _trim_trailing(values: list) -> list:
     return out
 
 
-def encode_workbook(sheet_name: str, rows: Iterator[tuple[int, Sequence]]) -> bytes:
-    """A one-sheet workbook; ``rows`` are ``(row_number, values)`` with values as
-    text (None for an empty cell). Strings are inline, spaces preserved."""
-    parts = []
-    for r, values in rows:
-        cells = []
-        for i, v in enumerate(values):
-            if v is None:
-                continue
-            s = escape(_ESCAPED.sub(lambda m: f"_x{ord(m[0]):04X}_", str(v)), {"\r": "&#13;"})
-            cells.append(f'<c r="{_col_letters(i)}{r}" t="inlineStr"><is><t xml:space="preserve">{s}</t></is></c>')
-        parts.append(f'<row r="{r}">{"".join(cells)}</row>')
-    sheet = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        f'<worksheet xmlns="{_NS["m"]}"><sheetData>{"".join(parts)}</sheetData></worksheet>'
-    )
-    name = escape(sheet_name, {'"': "&quot;"})
-    files = {
-        "[Content_Types].xml": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-            '<Default Extension="xml" ContentType="application/xml"/>'
-            '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-            '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-            "</Types>"
-        ),
-        "_rels/.rels": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            f'<Relationships xmlns="{_NS["pr"]}">'
-            '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/>'
-            "</Relationships>"
-        ),
-        "xl/workbook.xml": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            f'<workbook xmlns="{_NS["m"]}" xmlns:r="{_NS["r"]}"><sheets>'
-            f'<sheet name="{name}" sheetId="1" r:id="rId1"/></sheets></workbook>'
-        ),
-        "xl/_rels/workbook.xml.rels": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            f'<Relationships xmlns="{_NS["pr"]}">'
-            '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
-            "</Relationships>"
-        ),
-        "xl/worksheets/sheet1.xml": sheet,
-    }
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for n, content in files.items():
-            z.writestr(n, content)
-    return buf.getvalue()
-
-
-def sheet_name_of(data: bytes) -> str:
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
+_HEAD = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+_TYPES = "application/vnd.openxmlformats-officedocument.spreadsheetml."
+_FRAME = {
+    "[Content_Types].xml": (
+        f'{_HEAD}<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        '<Default Extension="xml" ContentType="application/xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{_TYPES}sheet.main+xml"/>'
+        f'<Override PartName="/xl/styles.xml" ContentType="{_TYPES}styles+xml"/>'
+        f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_TYPES}worksheet+xml"/></Types>'
+    ),
+    "_rels/.rels": (
+        f'{_HEAD}<Relationships xmlns="{_NS["pr"]}">'
+        f'<Relationship Id="rId1" Type="{_NS["r"]}/officeDocument" Target="xl/workbook.xml"/></Relationships>'
+    ),
+    "xl/_rels/workbook.xml.rels": (
+        f'{_HEAD}<Relationships xmlns="{_NS["pr"]}">'
+        f'<Relationship Id="rId1" Type="{_NS["r"]}/worksheet" Target="worksheets/sheet1.xml"/>'
+        f'<Relationship Id="rId2" Type="{_NS["r"]}/styles" Target="styles.xml"/></Relationships>'
+    ),
+    # Style 1 shows a number as a date.
+    "xl/styles.xml": (
+        f'{_HEAD}<styleSheet xmlns="{_NS["m"]}"><fonts count="1"><font/></fonts><fills count="1"><fill/></fills>'
+        '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
+        '<cellXfs count="2"><xf/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
+    ),
+}
+_DAY = re.compile(r"\d{4}-\d\d-\d\d")
+# Sheets count days from here. They take 1900 for a leap year, so earlier dates than March 1900 stay text.
+_FIRST_DAY = dt.date(1899, 12, 30)
+
+
+class SheetWriter:
+    """Streams rows into a one-sheet workbook. Cells are text, None for an empty one; ISO
+    dates in the columns ``dates`` (from 0) become date cells. Strings are inline, spaces preserved."""
+
+    def __init__(self, out: BinaryIO, sheet_name: str, dates: Iterable[int] = ()) -> None:
+        self.dates = frozenset(dates)
+        self.book = zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED)
+        name = escape(sheet_name, {'"': "&quot;"})
+        frame = _FRAME | {"xl/workbook.xml": (
+            f'{_HEAD}<workbook xmlns="{_NS["m"]}" xmlns:r="{_NS["r"]}"><sheets>'
+            f'<sheet name="{name}" sheetId="1" r:id="rId1"/></sheets></workbook>')}
+        for part, content in frame.items():
+            self.book.writestr(part, content)
+        self.sheet = self.book.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+        self.sheet.write(f'{_HEAD}<worksheet xmlns="{_NS["m"]}"><sheetData>'.encode())
+
+    def _cell(self, column: int, row: int, value: object) -> str:
+        place, text = f"{_col_letters(column)}{row}", str(value)
+        if column in self.dates and _DAY.fullmatch(text) and text >= "1900-03-01":
+            return f'<c r="{place}" s="1"><v>{(dt.date.fromisoformat(text) - _FIRST_DAY).days}</v></c>'
+        text = escape(_ESCAPED.sub(lambda m: f"_x{ord(m[0]):04X}_", text), {"\r": "&#13;"})
+        return f'<c r="{place}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+
+    def row(self, number: int, values: Sequence) -> None:
+        cells = "".join(self._cell(i, number, v) for i, v in enumerate(values) if v is not None)
+        self.sheet.write(f'<row r="{number}">{cells}</row>'.encode("utf-8", "surrogatepass"))
+
+    def close(self) -> None:
+        self.sheet.write(b"</sheetData></worksheet>")
+        self.sheet.close()
+        self.book.close()
+
+
+def encode_workbook(sheet_name: str, rows: Iterable[tuple[int, Sequence]]) -> bytes:
+    """A small workbook as bytes; ``rows`` are ``(row_number, values)``."""
+    out = io.BytesIO()
+    book = SheetWriter(out, sheet_name)
+    for number, values in rows:
+        book.row(number, values)
+    book.close()
+    return out.getvalue()
+
+
+def sheet_name_of(file: BinaryIO) -> str:
+    with zipfile.ZipFile(file) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         return wb.find("m:sheets/m:sheet", _NS).get("name")
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _join(base: str, name: str) -> str:
-    return base.rstrip("/") + "/" + name
-
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path or URI, and the path in it."""
+    scheme, mark, rest = path.partition("://")
+    if mark and scheme != "file":
+        return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
+    return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
 
-def _write_bytes(path: str, data: bytes) -> None:
-    """Write a file atomically through Arrow's filesystem layer (local, HDFS or
-    object store URIs): to a unique temporary name, then move into place, so a
-    retried task never leaves a half-written workbook behind."""
-    from pyarrow import fs as pafs
 
-    if "://" in path:
-        filesystem, p = pafs.FileSystem.from_uri(path)
-    else:
-        filesystem, p = pafs.LocalFileSystem(), os.path.abspath(_local_path(path))
-    filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
-    tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(tmp) as f:
-        f.write(data)
-    filesystem.move(tmp, p)
+def _open(path: str) -> BinaryIO:
+    """A file to read from any place, inside the task that decodes it."""
+    store, name = _store(path)
+    return store.open_input_file(name)
 
 
 # ------------------------------------------------------------------ source
@@ -254,26 +275,13 @@ WORKBOOK_ROWS = T.StructType([
 ])
 
 
-def _read_bytes(path: str) -> bytes:
-    """Read one file through Arrow's filesystem layer (local, HDFS or object
-    store URIs), inside the task that decodes it."""
-    from pyarrow import fs as pafs
-
-    if "://" in path and not path.startswith("file:"):
-        filesystem, p = pafs.FileSystem.from_uri(path)
-    else:
-        filesystem, p = pafs.LocalFileSystem(), _local_path(path)
-    with filesystem.open_input_stream(p) as f:
-        return f.read()
-
-
 def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path in pdf["path"]:
-            name = os.path.basename(_local_path(path))
+            name = path.rsplit("/", 1)[-1]
             headers: list | None = None
             out = []
-            for r, cells in decode_first_sheet(_read_bytes(path)):
+            for r, cells in decode_first_sheet(_open(path)):
                 if headers is None:
                     headers = _trim_trailing(cells)
                     continue
@@ -307,9 +315,8 @@ def read_workbook_headers(spark: SparkSession, path: str, glob: str = "*.xlsx")
         for pdf in batches:
             rows = []
             for p in pdf["path"]:
-                data = _read_bytes(p)
-                first = next(decode_first_sheet(data), (1, []))
-                rows.append((os.path.basename(_local_path(p)), sheet_name_of(data), _trim_trailing(first[1])))
+                first = next(decode_first_sheet(_open(p)), (1, []))
+                rows.append((p.rsplit("/", 1)[-1], sheet_name_of(_open(p)), _trim_trailing(first[1])))
             yield pd.DataFrame(rows, columns=["source_file", "sheet_name", "headers"])
 
     paths = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
@@ -317,9 +324,6 @@ def read_workbook_headers(spark: SparkSession, path: str, glob: str = "*.xlsx")
 
 
 # ------------------------------------------------------------------ sinks
-MANIFEST = "file string, sheet_name string, first_pos long, rows long"
-
-
 def upload_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``read_workbooks`` output into the upload register
     (``source_file``, ``headers``) and the upload rows
@@ -328,25 +332,88 @@ def upload_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return files, rows.select("source_file", "row_no", "cells")
 
 
-def write_sheet_rows(rows: DataFrame, out_dir: str) -> DataFrame:
+@dataclass
+class WrittenFiles(WriterCommitMessage):
+    """Files that a task completed, each with the name it is to get."""
+
+    files: list[tuple[str, str]]
+
+
+class WorkbookSink(DataSource):
+    """``df.write.format("workbooks")`` writes a workbook for each value of ``file``.
+
+    Columns: ``file``, ``sheet_name``, ``row_no``, ``headers`` and ``cells``. Rows of a
+    file lie in one partition, in order of ``row_no``. The option ``dates`` lists
+    the columns (from 0) that hold dates.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbooks"
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
+        return _WorkbookWriter(self.options["path"], [int(i) for i in self.options.get("dates", "").split(",") if i])
+
+
+class _WorkbookWriter(DataSourceArrowWriter):
+    def __init__(self, path: str, dates: list[int]) -> None:
+        self.path, self.dates = path.rstrip("/"), dates
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
+        store, folder = _store(self.path)
+        store.create_dir(folder, recursive=True)
+        done: list[tuple[str, str]] = []
+        current = out = book = None
+        try:
+            for row in (r for batch in iterator for r in batch.to_pylist()):
+                if row["file"] != current:
+                    if book:
+                        book.close()
+                        out.close()
+                    current = row["file"]
+                    done.append((f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{current}"))
+                    out = store.open_output_stream(done[-1][0])
+                    book = SheetWriter(out, row["sheet_name"] or "Planilha1", self.dates)
+                    book.row(1, row["headers"] or [])
+                if row["row_no"] is not None:
+                    book.row(row["row_no"], row["cells"] or [])
+            if book:
+                book.close()
+                out.close()
+        except BaseException:
+            self._remove([part for part, _ in done])
+            raise
+        return WrittenFiles(done)
+
+    def _remove(self, names: list[str]) -> None:
+        store, _ = _store(self.path)
+        for info in store.get_file_info(names):
+            if info.type != fs.FileType.NotFound:
+                store.delete_file(info.path)
+
+    def commit(self, messages: list[WrittenFiles | None]) -> None:
+        store, _ = _store(self.path)
+        for part, name in (f for m in messages if m for f in m.files):
+            store.move(part, name)
+
+    def abort(self, messages: list[WrittenFiles | None]) -> None:
+        self._remove([part for m in messages if m for part, _ in m.files])
+
+
+def write_sheet_rows(rows: DataFrame, out_dir: str, dates: Sequence[int] = ()) -> DataFrame:
     """Write one workbook per ``file`` from rows
     ``(file, sheet_name, row_no, headers, cells)``: the header list in sheet
     row 1 and each row's cells at its ``row_no``. A file whose only row has a
-    NULL ``row_no`` gets the header row alone. Returns one manifest row per file.
+    NULL ``row_no`` gets the header row alone. Columns in ``dates`` (from 0) get date
+    cells. Returns one manifest row per file.
     """
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        name = pdf["file"].iloc[0]
-        sheet = pdf["sheet_name"].iloc[0] or "Planilha1"
-        headers = pdf["headers"].iloc[0]
-        body_rows = pdf[pdf["row_no"].notna()].sort_values("row_no")
-        body = [(int(r), list(c) if c is not None else []) for r, c in zip(body_rows["row_no"], body_rows["cells"])]
-        data = encode_workbook(sheet, iter([(1, list(headers) if headers is not None else [])] + body))
-        _write_bytes(_join(out_dir, name), data)
-        first = int(body_rows["row_no"].min()) if len(body_rows) else 1
-        return pd.DataFrame([(name, sheet, first, len(body_rows))], columns=["file", "sheet_name", "first_pos", "rows"])
-
-    return rows.groupBy("file").applyInPandas(write, MANIFEST)
+    rows = rows.select("file", "sheet_name", "row_no", "headers", "cells")
+    rows.sparkSession.dataSource.register(WorkbookSink)
+    ordered = rows.repartition("file").sortWithinPartitions("file", F.asc_nulls_last("row_no"))
+    ordered.write.format("workbooks").mode("append").option("dates", ",".join(map(str, dates))).save(out_dir)
+    return rows.groupBy("file").agg(
+        F.coalesce(F.first("sheet_name"), F.lit("Planilha1")).alias("sheet_name"),
+        F.coalesce(F.min("row_no"), F.lit(1)).alias("first_pos"), F.count("row_no").alias("rows"))
 
 
 def export_workbooks(
@@ -356,45 +423,33 @@ def export_workbooks(
     file_prefix: str,
     sheet_name: str = "Planilha1",
     rows_per_file: int = SHEET_ROW_LIMIT - 1,
+    by: str | None = None,
+    headers: dict[str, str] | None = None,
 ) -> DataFrame:
     """Export ``df`` in ``order`` to workbooks of at most ``rows_per_file`` data
     rows each (default: what one sheet holds), named
-    ``<file_prefix>_<part>.xlsx``. Values are written as text (dates ISO,
-    timestamps to the second). An empty ``df`` still gets a header-only file.
-    Returns the manifest: file, sheet_name, first_pos, rows.
+    ``<file_prefix>_<part>.xlsx``. With ``by``, each value of that column gets its own
+    files, ``<file_prefix>_<value>_<part>.xlsx``. ``headers`` gives columns other names.
+
+    Dates become date cells, other values text (timestamps to the second).
+    Returns the manifest: file, sheet_name, first_pos, rows; no rows for an empty ``df``.
     """
-    columns = df.columns
-    text_cols = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        text_cols.append(c.cast("string").alias(f.name))
-    numbered = number_rows(df, order, name="__pos").select("__pos", *text_cols)
-    chunked = numbered.withColumn("__part", ((F.col("__pos") - 1) / F.lit(rows_per_file)).cast("long"))
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        part = int(pdf["__part"].iloc[0])
-        pdf = pdf.sort_values("__pos")
-        name = f"{file_prefix}_{part + 1:04d}.xlsx"
-        body = ((i + 2, row) for i, row in enumerate(pdf[columns].itertuples(index=False, name=None)))
-        data = encode_workbook(sheet_name, _with_header(columns, body))
-        _write_bytes(_join(out_dir, name), data)
-        return pd.DataFrame(
-            [(name, sheet_name, int(pdf["__pos"].iloc[0]), len(pdf))], columns=["file", "sheet_name", "first_pos", "rows"]
-        )
-
-    manifest = chunked.groupBy("__part").applyInPandas(write, MANIFEST)
-    return manifest
-
-
-def _with_header(columns, body):
-    yield 1, list(columns)
-    yield from ((r, [None if (isinstance(v, float) and pd.isna(v)) else v for v in vals]) for r, vals in body)
-
-
-def write_header_only(out_dir: str, file_prefix: str, columns: Sequence[str], sheet_name: str) -> str:
-    """The header-only workbook written when an export has no rows."""
-    name = f"{file_prefix}_0001.xlsx"
-    _write_bytes(_join(out_dir, name), encode_workbook(sheet_name, iter([(1, list(columns))])))
-    return name
+    fields = [f for f in df.schema.fields if f.name != by]
+    cells = [F.date_format(f.name, "yyyy-MM-dd HH:mm:ss") if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))
+             else F.col(f.name).cast("string") for f in fields]
+    numbered = number_rows(df, order, [by] if by else [], name="__pos")
+    part = F.floor((F.col("__pos") - 1) / rows_per_file)
+    stem = F.concat_ws("_", F.lit(file_prefix), *([F.col(by)] if by else []))
+    staged = numbered.select(
+        F.format_string("%s_%04d.xlsx", stem, part + 1).alias("file"), F.lit(sheet_name).alias("sheet_name"),
+        (F.col("__pos") - part * rows_per_file + 1).alias("row_no"), F.array(*[F.lit((headers or {}).get(f.name, f.name)) for f in fields]).alias("headers"),
+        F.array(*cells).alias("cells"), "__pos")
+    write_sheet_rows(staged, out_dir, [i for i, f in enumerate(fields) if isinstance(f.dataType, T.DateType)])
+    return staged.groupBy("file").agg(F.first("sheet_name").alias("sheet_name"), F.min("__pos").alias("first_pos"), F.count("*").alias("rows"))
+
+
+def write_header_only(spark: SparkSession, out_dir: str, file_prefix: str, columns: Sequence[str], sheet_name: str) -> DataFrame:
+    """The header-only workbook written when an export has no rows, and its manifest."""
+    row = (f"{file_prefix}_0001.xlsx", sheet_name, None, list(columns), None)
+    schema = "file string, sheet_name string, row_no long, headers array<string>, cells array<string>"
+    return write_sheet_rows(spark.createDataFrame([row], schema), out_dir)

@@ -28,6 +28,7 @@ HEADERS = [
     ("Obs.:\tveja (1ª)", "obs.: veja (1a)", "obsveja_1a"),
     ("a\u00a0\u00a0b", "a b", "a__b"),
     ("e\u0301tica", "etica", "etica"),
+    ("Дата й ά ᾧ", "дата и α ω", "дата_и_α_ω"),
     ("", "", ""),
 ]
 

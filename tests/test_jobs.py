@@ -96,7 +96,10 @@ def test_upload_from_workbooks_equals_table_upload(spark, data_root, scratch):
 def test_page_grants_reach_the_system_log_and_legacy_rows_the_catalogue(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
     jobs.grant_commands(spark, d, scratch, "acervo.admin", NOW)
-    pages = spark.read.parquet(f"{scratch}/grant_audit").where(~F.col("page").startswith("DIVISAO:"))
+    outcomes = access.audit_grant_commands(spark, d)
+    # The grant log has every valid command, the system log the pages that changed.
+    assert spark.read.parquet(f"{scratch}/grant_audit").count() == outcomes.where("outcome != 'rejected'").count()
+    pages = access.apply_grant_commands(spark, d).where("kind = 'page'").withColumnRenamed("target", "page")
     logged = spark.read.parquet(f"{scratch}/audit_log").where("entity_type = 'PERMISSAO'")
     same = F.when(F.col("action") == "CONCEDIDO", "CONCEDER_PERMISSAO").otherwise("REMOVER_PERMISSAO")
     details = F.to_json(F.struct("page", "username"), {"ignoreNullFields": "false"})

@@ -203,7 +203,7 @@ def test_apply_grant_commands_matches_sequential_model(spark, tables):
         kind, target = ("division", page[8:]) if page is not None and page.startswith("DIVISAO:") else ("page", page)
         ok = target in (DIVISIONS if kind == "division" else pages)
         grant = {"CONCEDIDO": True, "GRANT": True, "REMOVIDO": False, "REMOVE": False}.get(c["action"])
-        if not ok or grant is None:
+        if not ok or grant is None or not c["username"]:
             continue
         key = (kind, c["username"], target)
         if grant and key not in state:
@@ -225,6 +225,18 @@ def test_apply_grant_commands_matches_sequential_model(spark, tables):
     assert ids == list(range(max_id + 1, max_id + 1 + len(changes)))
 
 
+def test_grant_commands_without_a_username_are_rejected(spark):
+    # Commands made up for the test.
+    log = [(1, "home", None, "GRANT"), (2, "home", "", "CONCEDIDO"), (3, "DIVISAO:DIJUD", None, "GRANT"), (4, "home", " ", "GRANT"), (5, "home", "ana", None)]
+    commands = spark.createDataFrame(log, "id long, page string, username string, action string")
+    held = spark.createDataFrame([("home", None)], "page string, username string")
+    none = spark.createDataFrame([], "username string, division string")
+    changes, grants, rejected = A.apply_grant_commands(commands, held, none)
+    assert [tuple(r) for r in changes.collect()] == [(4, "page", " ", "home", "CONCEDIDO")]
+    assert {tuple(r) for r in grants.collect()} == {("page", None, "home"), ("page", " ", "home")}
+    assert sorted(r.id for r in rejected.collect()) == [1, 2, 3, 5]
+
+
 def test_mark_found_is_idempotent(spark, tables):
     records = read_table(spark, tables, "records")
     attempts = read_table(spark, tables, "attempts")

@@ -21,14 +21,14 @@ CELL = st.one_of(st.none(), st.text(alphabet="abcçãÉ 0-/ \t\n\r&<>\"'", max_
 @given(st.lists(st.lists(CELL, max_size=6), min_size=1, max_size=8))
 def test_codec_round_trip(rows):
     data = W.encode_workbook("Folha 1", ((i + 1, r) for i, r in enumerate(rows)))
-    back = dict(W.decode_first_sheet(data))
+    back = dict(W.decode_first_sheet(io.BytesIO(data)))
     for i, r in enumerate(rows):
         cells = back.get(i + 1, [])
         want = [v for v in r]
         while want and want[-1] is None:
             want.pop()
         assert cells == want
-    assert W.sheet_name_of(data) == "Folha 1"
+    assert W.sheet_name_of(io.BytesIO(data)) == "Folha 1"
 
 
 def test_read_workbooks_round_trips_upload_rows(spark, data_root, scratch):
@@ -81,8 +81,8 @@ def test_empty_export_keeps_header(spark, data_root, scratch):
     manifest = E.export_case_files(cf, scratch).collect()
     assert [m.rows for m in manifest] == [0]
     data = open(os.path.join(scratch, manifest[0].file), "rb").read()
-    assert dict(W.decode_first_sheet(data))[1] == list(CASE_FILE_COLUMNS)
-    assert W.sheet_name_of(data) == "Resultados"
+    assert dict(W.decode_first_sheet(io.BytesIO(data)))[1] == list(CASE_FILE_COLUMNS)
+    assert W.sheet_name_of(io.BytesIO(data)) == "Resultados"
 
 
 def test_export_case_files_round_trip(spark, data_root, scratch):
@@ -134,7 +134,7 @@ def test_cells_formatted_as_dates_arrive_as_iso_text():
         '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>')
     out = io.BytesIO()
     with zipfile.ZipFile(io.BytesIO(data)) as old, zipfile.ZipFile(out, "w") as new:
-        for name in old.namelist():
+        for name in {*old.namelist()} - {"xl/styles.xml"}:
             new.writestr(name, sheet if name.endswith("sheet1.xml") else old.read(name))
         new.writestr("xl/styles.xml", styles)
-    assert list(W.decode_first_sheet(out.getvalue())) == [(1, ["2024-06-30", "2024-06-30 12:00:00", "45473", "7"])]
+    assert list(W.decode_first_sheet(out)) == [(1, ["2024-06-30", "2024-06-30 12:00:00", "45473", "7"])]
