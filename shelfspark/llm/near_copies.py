@@ -31,6 +31,9 @@ _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
+# Three integers each: about 30 MB. More are joined by a shuffle of the texts.
+_BROADCAST_ROWS = 1_000_000
+
 # The lists and the sketch of each of some sets.
 Listing = Callable[[list[np.ndarray]], tuple[list[np.ndarray], list[np.ndarray]]]
 
@@ -117,14 +120,15 @@ def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, p
 
     pairs = materialize(pairs)
     wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-    wanted = wanted.select("node", F.col("id").alias("_id"), F.col("version").alias("_version"))
+    wanted = materialize(wanted.select("node", F.col("id").alias("_id"), F.col("version").alias("_version")))
+    few = F.broadcast(wanted) if wanted.count() <= _BROADCAST_ROWS else wanted
     # Repeats of one document are reduced to one before its text is sent to its pairs.
-    told = texts.join(wanted, (F.col("version") == F.col("_version")) & F.col("id").eqNullSafe(F.col("_id")))
+    told = texts.join(few, (F.col("version") == F.col("_version")) & F.col("id").eqNullSafe(F.col("_id")))
     told = told.groupBy("node").agg(F.first("text").alias("text"))
     most = pairs.count() // 1000 + 1
     found = _with_texts(_with_texts(pairs, told, "a", most), told, "b", most)
     links = materialize(found.where(check("text_a", "text_b")).select("a", "b"))
-    discard(pairs)
+    discard(pairs, wanted)
     return links
 
 

@@ -29,8 +29,8 @@ _RUN_OF_SPACE = re.compile(r"\s\s|\0")
 _PLAIN_WORD = re.compile(r" ?\S+")
 # Signs that never belong to the same token as a letter or digit before them.
 _SIGNS = string.punctuation.replace("'", "")
-# Entries kept per lookup table: about 200 MB each.
-_MOST_WORDS = 1_000_000
+# Entries of a lookup table before room is made: about 200 MB in all.
+_MOST_WORDS, _MOST_PIECES = 250_000, 500_000
 
 
 class Encoder:
@@ -54,6 +54,7 @@ class Encoder:
         (self.gap_id,) = self._ids(self.gap)
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -82,16 +83,18 @@ class Encoder:
             yield word, array("I", found.ids).tobytes()
 
     def _learn(self, pieces: set[str]) -> None:
+        # Words in use move on from the older table; the others go with it.
         if len(self.words) > _MOST_WORDS:
-            self.words.clear()
+            self.older, self.words = self.words, {}
         # A word and the signs after it are encoded apart, unless that cut is unsure.
         new = list(pieces)
         words = [w if (w := p.rstrip(_SIGNS))[-1:].isalnum() else p for p in new]
         signs = [p[len(w):] for p, w in zip(new, words)]
         if self.ignores_case:
             words = [w.lower() if w.isascii() else w for w in words]
-        unknown = [w for w in {*words, *signs} if w not in self.words]
-        self.words.update(self._encode_words(unknown))
+        wanted = [w for w in {*words, *signs} if w not in self.words]
+        self.words.update((w, self.older[w]) for w in wanted if w in self.older)
+        self.words.update(self._encode_words([w for w in wanted if w not in self.older]))
         look = self.words.__getitem__
         self.pieces.update(zip(new, map(bytes.__add__, map(look, words), map(look, signs))))
 
@@ -100,7 +103,7 @@ class Encoder:
         end = b"" if end_id is None else array("I", [end_id]).tobytes()
         out: list[bytes] = []
         for i in range(0, len(texts), 500):
-            if len(self.pieces) > _MOST_WORDS:
+            if len(self.pieces) > _MOST_PIECES:
                 self.pieces.clear()
             some = [t or "" for t in texts[i : i + 500]]
             whole = {t for t in some if any(s in t for s in self.special)}
