@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.plans import access
 from shelfspark.plans import changes as plans_changes
 from shelfspark.plans import jobs
 from shelfspark.sources.tables import read_table

@@ -7,6 +7,7 @@ import zipfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.ingest import distinct_upload_rows
@@ -138,3 +139,16 @@ def test_cells_formatted_as_dates_arrive_as_iso_text():
             new.writestr(name, sheet if name.endswith("sheet1.xml") else old.read(name))
         new.writestr("xl/styles.xml", styles)
     assert list(W.decode_first_sheet(out)) == [(1, ["2024-06-30", "2024-06-30 12:00:00", "45473", "7"])]
+
+
+def test_failed_export_leaves_no_files(spark, scratch):
+    # Made-up rows; the last one of file b cannot be computed.
+    rows = spark.range(2, 4000).select(
+        F.when(F.col("id") % 2 == 0, "a.xlsx").otherwise("b.xlsx").alias("file"), F.lit("Folha").alias("sheet_name"), F.col("id").alias("row_no"),
+        F.array(F.lit("x")).alias("headers"), F.array(F.col("id").cast("string")).alias("cells"))
+    checked = F.when(F.col("cells")[0] == "3999", F.raise_error(F.lit("broken row"))).otherwise(F.col("cells"))
+    with pytest.raises(Exception, match="broken row"):
+        W.write_sheet_rows(rows.withColumn("cells", checked), f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out") or os.listdir(f"{scratch}/out") == []
+    W.write_sheet_rows(rows, f"{scratch}/out")
+    assert sorted(os.listdir(f"{scratch}/out")) == ["a.xlsx", "b.xlsx"]
