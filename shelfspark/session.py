@@ -11,8 +11,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Checkpoint files written by numbering and streaming steps are removed once
-    # their DataFrames are no longer referenced.
+    # Files of checkpointed DataFrames are removed once these are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (ids already seen) kept on local disk, not in the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -27,8 +26,3 @@ def builder(app_name: str = "shelfspark", master: str | None = None) -> SparkSes
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
     return b
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
