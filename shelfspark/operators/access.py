@@ -20,13 +20,21 @@ from pyspark.sql import functions as F
 from ..functions.dates import ts_lit
 from ..functions.rules import DIVISIONS, MENU_PAGES, PAGES, grant_target, split_grant_target
 from ..functions.text import division_key, trimmed_or_null
-from .common import join_null_safe, number_rows, top_k
+from .common import join_null_safe, number_rows, running_totals, top_k
 
 GRANTED, REMOVED = "CONCEDIDO", "REMOVIDO"
 GRANT_ACTIONS = ("CONCEDIDO", "GRANT")
 REMOVE_ACTIONS = ("REMOVIDO", "REMOVE")
 DIVISION_PARTS = 16
 
+# The page that a logged action needs; the permissions page is for administrators only.
+ADMIN_PAGE = "permissions"
+PAGE_OF_ACTION = {
+    "UPLOAD_PLANILHA": "inserir_dados", "INSERIR_OU_ATUALIZAR_MANUAL": "inserir_dados",
+    "EDITAR_REGISTRO": "editar_registro", "REGISTRAR_TENTATIVA": "editar_registro",
+    "CONCEDER_PERMISSAO": ADMIN_PAGE, "REMOVER_PERMISSAO": ADMIN_PAGE,
+}
+
 
 def _str_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
@@ -351,3 +359,36 @@ def audit_grant_commands(commands: DataFrame, page_grants: DataFrame, division_g
         F.when(outcome != "rejected", entry(GRANTED, REMOVED)).alias("grant_entry"),
         F.when((outcome == "changed") & (F.col("kind") == "page"), entry("CONCEDER_PERMISSAO", "REMOVER_PERMISSAO")).alias("system_entry"),
     )
+
+
+def actions_without_access(audit_log: DataFrame, grant_audit: DataFrame, users: DataFrame) -> DataFrame:
+    """Logged actions of people who could not open the page they needed at that
+    moment, with the reason.
+
+    Names match ignoring case, and a grant to any spelling of a name counts. Each
+    spelling is granted and removed by itself, so what is added up over time is
+    how many spellings hold the page.
+    """
+    accounts = users.groupBy(F.lower("username").alias("_user")).agg(F.bool_or(F.col("is_admin") == 1).alias("_admin"))
+    page = F.create_map(*[F.lit(x) for pair in PAGE_OF_ACTION.items() for x in pair])[F.col("action")]
+    actions = audit_log.select("id", "created_by", "created_at", page.alias("page"), F.lower("created_by").alias("_user"))
+    actions = actions.where(F.col("page").isNotNull()).join(accounts.withColumn("_known", F.lit(True)), "_user", "left")
+    actions = actions.where(~F.coalesce("_admin", F.lit(False)))
+    by_grant = F.col("_user").isNotNull() & (F.col("page") != ADMIN_PAGE)
+
+    granted = F.col("action").isin(*GRANT_ACTIONS)
+    log = grant_audit.where(F.col("page").isin(*PAGE_OF_ACTION.values()) & F.col("action").isin(*GRANT_ACTIONS, *REMOVE_ACTIONS))
+    log = log.select("page", "username", F.col("changed_at").alias("created_at"), "id", granted.cast("int").alias("_given"))
+    earlier = F.lag("_given", 1, 0).over(Window.partitionBy("page", "username").orderBy("created_at", "id"))
+    changes = log.select("page", F.lower("username").alias("_user"), "created_at", "_given", (F.col("_given") - earlier).alias("_holders"))
+
+    # At equal times, changes come before actions.
+    events = changes.withColumn("_acts", F.lit(0)).unionByName(
+        actions.where(by_grant).select("*", F.lit(1).alias("_acts"), F.lit(0).alias("_given"), F.lit(0).alias("_holders")), allowMissingColumns=True)
+    events = running_totals(events, ["_user", "page"], "created_at", ["created_at", "_acts"], ["_given", "_holders"])
+    refused = events.where("_acts = 1 and _holders_so_far = 0").unionByName(actions.where(~by_grant), allowMissingColumns=True)
+    reason = (
+        F.when(F.col("_known").isNull(), "unknown_user").when(F.col("page") == ADMIN_PAGE, "not_admin")
+        .when(F.col("_given_so_far") > 0, "revoked").otherwise("never_granted")
+    )
+    return refused.select("id", "created_by", "created_at", "page", reason.alias("reason"))

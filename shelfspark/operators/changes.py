@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date, ts_lit
 from ..functions.rules import DIVISIONS, FOUND, accepted_status
-from ..functions.text import compose_notation, is_blank, strip, strip_or_null
+from ..functions.text import compose_notation, is_blank, strip, strip_or_null, trim_spaces
 
 EDIT_FIELDS_BY_CODE = ("collection", "title", "notation", "shelf", "located_on", "notes", "division", "located")
 EDIT_FIELDS_BY_ID = (
@@ -251,3 +251,51 @@ def migrate_legacy_codes(legacy: DataFrame, records: DataFrame) -> DataFrame:
     )
     without = coded.where(F.col("code").isNull()).select("id", F.lit("no_code").alias("outcome"), "code")
     return judged.unionByName(without, allowMissingColumns=True)
+
+
+def replaced_doubles(records: DataFrame) -> DataFrame:
+    """``id`` and ``kept_id`` of every record whose code, trimmed and upper-cased, others have too.
+
+    The record with the greatest id stays, the one that lookups by code show."""
+    coded = records.where(~is_blank("code")).select("id", F.upper(trim_spaces("code")).alias("_code"))
+    groups = coded.groupBy("_code").agg(F.max("id").alias("kept_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return coded.join(groups, "_code").select("id", "kept_id")
+
+
+def merge_doubles(records: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The catalogue with every group of ``replaced_doubles`` merged into its kept record.
+
+    Details that the kept record lacks come from the greatest id that has them,
+    and it is located if any of the group is."""
+    joined = records.join(replaced, "id", "left")
+    filled = []
+    for name in records.columns:
+        own = F.max_by(name, "id")
+        if name == "id":
+            value = F.max("id")
+        elif name == "code":
+            value = F.upper(trim_spaces(own))
+        elif name == "located":
+            value = F.when(F.bool_or("located"), True).otherwise(own)
+        else:
+            lacking = is_blank(name) if dict(records.dtypes)[name] == "string" else F.col(name).isNull()
+            value = F.coalesce(F.max_by(name, F.when(~lacking, F.col("id"))), own)
+        filled.append(value.alias(name))
+    merged = joined.where(F.col("kept_id").isNotNull()).groupBy("kept_id").agg(*filled)
+    return joined.where(F.col("kept_id").isNull()).select(*records.columns).unionByName(merged.select(*records.columns))
+
+
+def under_kept_ids(attempts: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Search attempts with the record ids of removed doubles replaced by those of the kept records."""
+    kept = replaced.where("id != kept_id").withColumnRenamed("id", "record_id")
+    moved = attempts.join(kept, "record_id", "left")
+    return moved.withColumn("record_id", F.coalesce("kept_id", "record_id")).select(*attempts.columns)
+
+
+def merge_double_entries(records: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The catalogue without double entries, and how many attempts were made for each record."""
+    replaced = replaced_doubles(records)
+    # Attempts shrink to one row per record before doubles are looked up.
+    made = attempts.select("id", "record_id").distinct().groupBy("record_id").agg(F.count(F.lit(1)).alias("attempts"))
+    made = under_kept_ids(made, replaced).groupBy(F.col("record_id").alias("id")).agg(F.sum("attempts").alias("attempts"))
+    return merge_doubles(records, replaced).join(made, "id", "left").withColumn("attempts", F.coalesce("attempts", F.lit(0)))

@@ -119,6 +119,24 @@ def number_rows(
     return joined.withColumn(name, pos).drop("__nr_pid", "__nr_mid", "__nr_first", "__nr_before")
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], at: str, order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add ``<amount>_so_far`` for each of ``amounts``: its total over the rows of
+    the same group up to this row, by ``order``, which must begin with the timestamp ``at``.
+
+    Rows are added up within their day, and the days before come as one total
+    each, so a group that holds a large share of all rows spreads over its days.
+    Rows in which a key or ``at`` is NULL drop out.
+    """
+    dated = df.withColumn("_day", F.to_date(at))
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(*keys, "_day").agg(*[F.sum(a).alias(a) for a in amounts])
+    days = days.select(*keys, "_day", *[F.coalesce(F.sum(a).over(before), F.lit(0)).alias(f"_{a}_before") for a in amounts])
+    within = Window.partitionBy(*keys, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return dated.join(days, [*keys, "_day"]).select(
+        *df.columns, *[(F.sum(a).over(within) + F.col(f"_{a}_before")).alias(f"{a}_so_far") for a in amounts]
+    )
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; keeps one copy of the keys.
 

@@ -451,3 +451,22 @@ def upload_quality(batch: UploadBatch) -> DataFrame:
         *[F.coalesce(c, z).alias(c) for c in ("rows", "valid_rows", "no_code", "no_division")],
         "accepted", "reason",
     )
+
+
+def preview_uploads(records: DataFrame, valid_rows: DataFrame) -> DataFrame:
+    """Each catalogue value that the valid upload rows would change, before they are
+    loaded: old and new value as text, whether a detail would be erased, and the
+    row that does it (the last one with the record's code)."""
+    row = F.struct("source_file", "row_no")
+    last = valid_rows.groupBy("code").agg(F.max(row).alias("_row"), F.max_by(F.struct(*MERGED_FIELDS), row).alias("_new"))
+    values = F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("old"), F.col(f"_new.{f}").cast("string").alias("new"))
+        for f in MERGED_FIELDS
+    ])
+    changed = F.filter(values, lambda v: ~v["old"].eqNullSafe(v["new"]))
+    cells = records.where(~is_blank("code")).join(last, "code").select("id", F.explode(changed).alias("v"), "_row.*")
+    holds = lambda c: F.coalesce(strip(c) != "", F.lit(False))
+    return cells.select(
+        "id", "v.field", F.col("v.old").alias("old_value"), F.col("v.new").alias("new_value"),
+        (holds("v.old") & ~holds("v.new")).alias("erased"), "source_file", "row_no",
+    )

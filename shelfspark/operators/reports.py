@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from ..functions.dates import add_months, as_date, filter_period, trailing_year_start, ts_lit
 from ..functions.rules import (
     FOUND, accepted_status, count_if, exact_note_missing, flag_missing, is_located,
-    located_true, note_missing, percent,
+    located_true, normalized_status, note_missing, percent,
 )
 from ..functions.text import division_key, division_upper_key, format_count_br, is_blank, trim_spaces
-from .common import day_spine, month_spine, number_rows, top_k, top_k_per_group
+from .common import day_spine, month_spine, number_rows, running_totals, top_k, top_k_per_group
 
 NO_NOTATION = "Sem notação"  # label shown for records without a notation
 
@@ -563,3 +563,47 @@ def search_cohorts(records: DataFrame, attempts: DataFrame) -> DataFrame:
     middle = placed.join(counts.select(*cohort, "found"), cohort).where(F.abs(2 * F.col("pos") - F.col("found") - 1) <= 1)
     medians = middle.groupBy(*cohort).agg(F.avg(_in_days(F.col("_delay"))).alias("median_days"))
     return counts.join(medians, cohort, "left")
+
+
+def follow_searches(records: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Every search for a record, from its first attempt to the find that ends it.
+
+    The attempt after a find begins the record's next search; a search without a
+    find is still open. Attempts for unknown records are left out.
+    """
+    rows = counted_attempts(attempts).withColumn("found", F.col("successful").cast("long"))
+    placed = running_totals(rows, ["record_id"], "created_at", ["created_at", "id"], ["found"])
+    searches = placed.groupBy("record_id", (F.col("found_so_far") - F.col("found") + 1).alias("search_no")).agg(
+        F.min("created_at").alias("started_at"), F.max(F.when(F.col("successful"), F.col("created_at"))).alias("found_at"),
+        F.count(F.lit(1)).alias("attempts"), F.count_distinct("created_by").alias("searchers"),
+    )
+    return searches.join(records.select(F.col("id").alias("record_id")), "record_id", "left_semi")
+
+
+def missing_backlog(records: DataFrame, attempts: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Per division and month of the year that ends with ``as_of``'s month: records in
+    the catalogue at the month's end, and those of them not found by then.
+
+    A located record without a date counts as found on the day of its first
+    successful attempt, and as never missing if it has none.
+    """
+    last = as_date(as_of)
+    first, after = F.lit(add_months(last, -11)), F.lit(add_months(last, 1))
+    month = lambda c: F.least(F.greatest(F.trunc(c, "month"), first), after)
+    known = records.select("id", division_upper_key().alias("division"), "inserted_at", "located", "located_on").where("division is not null")
+    undated = located_true() & F.col("located_on").isNull()
+    finds = attempts.where(normalized_status() == FOUND).groupBy(F.col("record_id").alias("id")).agg(
+        F.to_date(F.min("created_at")).alias("_found_on"))
+    # Only undated finds need the attempts.
+    dated = known.where(~F.coalesce(undated, F.lit(False))).withColumn("_found_on", F.col("located_on"))
+    known = dated.unionByName(known.where(undated).join(finds, "id", "left"))
+    spans = known.groupBy(
+        "division", F.coalesce(month(F.to_date("inserted_at")), first).alias("_entered"),
+        F.when(is_located(), F.coalesce(month("_found_on"), first)).otherwise(after).alias("_found"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    # At most 13 x 13 rows per division are left to repeat for each month.
+    months = spans.withColumn("month", F.explode(F.sequence(first, F.lit(add_months(last, 0)), F.expr("interval 1 month"))))
+    there = F.col("_entered") <= F.col("month")
+    total = lambda cond: F.sum(F.when(cond, F.col("_n")).otherwise(0))
+    return months.groupBy("month", "division").agg(
+        total(there).alias("records"), total(there & (F.col("_found") > F.col("month"))).alias("missing"))

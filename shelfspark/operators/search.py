@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import day_range
 from ..functions.rules import is_located, note_missing
 from ..functions.text import (
-    division_key, division_upper_key, ilike_term, is_blank, strip,
+    division_key, division_upper_key, ilike_term, is_blank, strip, strip_accents,
     strip_or_null, trim_spaces, trimmed_or_null,
 )
 from .common import number_rows, page, top_k, top_k_per_group
@@ -347,3 +347,37 @@ def match_fragments(records: DataFrame, fragments: DataFrame) -> DataFrame:
         F.min_by("_piece", F.struct(F.coalesce("_codes", F.lit(0)), "_piece")).alias("_piece")
     )
     return codes.join(rarest, "_piece").where(F.col("_c").contains(F.col("_f"))).select("fragment", "id", "code")
+
+
+def missing_under_other_entry(records: DataFrame) -> DataFrame:
+    """Missing records that a located record with another code seems to describe in other words.
+
+    Descriptions are reworded, but the document's number and year and the names in
+    them stay: two titles match if they share a number with its year and two names
+    (capitalized words behind the first word; case and accents don't count). Titles
+    without a number match nothing. One row per missing record, with the located
+    record that shares most with it. Of the located records that share the same
+    number and names, those with the first and the last code stand for all, so
+    that common numbers don't multiply.
+    """
+    numbers = F.transform(
+        F.regexp_extract_all("title", F.lit(r"(\d[\d.]*\s*/\s*\d{4})(?!\d)"), 1),
+        lambda n: F.regexp_replace(F.regexp_replace(n, r"[\s.]", ""), "^0+(?=[0-9])", ""))
+    names = F.array_sort(F.array_distinct(F.split(F.lower(strip_accents(
+        F.array_join(F.regexp_extract_all("title", F.lit(r"(?<=[^\p{L}])(\p{Lu}\p{L}{2,})"), 1), " "))), " ")))
+    titled = records.where(F.col("title").rlike(r"\d\s*/\s*\d{4}")).select(
+        "id", F.upper(trimmed_or_null("code")).alias("code"), is_located().alias("located"), F.array_distinct(numbers).alias("numbers"), names.alias("names"))
+    pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
+        F.slice("names", i + 2, F.size("names")), lambda b: F.concat_ws(" ", a, b))))
+    keys = titled.select("id", "code", "located", F.explode("numbers").alias("number"), pairs.alias("pairs"))
+    keys = keys.select("id", "code", "located", "number", F.explode("pairs").alias("names"))
+    entry = F.struct(F.coalesce("code", F.lit("")).alias("code"), "id")
+    found = keys.where("located").groupBy("number", "names").agg(F.array(F.min(entry), F.max(entry)).alias("entries"))
+    other = keys.where("not located").join(found, ["number", "names"]).select("id", "code", F.explode(F.array_distinct("entries")).alias("other"))
+    other = other.where((F.col("other.code") != F.coalesce("code", F.lit(""))) | F.col("code").isNull())
+    shared = other.groupBy("id", F.col("other.id").alias("found_id")).agg(F.count(F.lit(1)).alias("shared"))
+    best = shared.groupBy("id").agg(F.min_by("found_id", F.struct(-F.col("shared"), "found_id")).alias("found_id"))
+    shown = ["code", "title", "notation", "shelf", "located_on"]
+    located = records.select(F.col("id").alias("found_id"), *[F.col(c).alias(f"found_{c}") for c in shown])
+    return best.join(records.select("id", "division", "code", "title"), "id").join(located, "found_id").select(
+        "id", "division", "code", "title", "found_id", *[f"found_{c}" for c in shown])

@@ -110,3 +110,10 @@ def access_review(spark: SparkSession, tables_dir: str, as_of=CHANGE_TIME.date()
 def audit_grant_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each grant command changed anything, and the entries both logs owe it."""
     return A.audit_grant_commands(*[read_table(spark, tables_dir, t) for t in ("grant_audit", "page_grants", "division_grants")])
+
+
+def actions_without_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged actions by people who had no access to the page they needed at that moment."""
+    return A.actions_without_access(
+        read_table(spark, tables_dir, "audit_log", ["id", "created_at", "created_by", "action"]),
+        read_table(spark, tables_dir, "grant_audit"), read_table(spark, tables_dir, "users"))

@@ -92,6 +92,11 @@ def upload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.upload_quality(I.prepare_upload(*_upload(spark, tables_dir)))
 
 
+def preview_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which catalogue values the uploads would change, and which details they would erase."""
+    return I.preview_uploads(read_table(spark, tables_dir, "records"), I.prepare_upload(*_upload(spark, tables_dir)).valid)
+
+
 # ------------------------------------------------------------------ form edits
 def validate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manual entries checked: division required, exactly one of code and notation."""
@@ -194,3 +199,8 @@ def catalogue_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def migrate_legacy_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What becomes of every row of the legacy code tables when they move into the catalogue."""
     return C.migrate_legacy_codes(read_table(spark, tables_dir, "legacy_codes"), read_table(spark, tables_dir, "records", ["id", "code"]))
+
+
+def merge_double_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue with entries of the same document under differently written codes merged."""
+    return C.merge_double_entries(read_table(spark, tables_dir, "records"), read_table(spark, tables_dir, "attempts", ["id", "record_id"]))

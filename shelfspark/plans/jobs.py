@@ -233,3 +233,16 @@ def merge_spellings(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.
     """Write which spelling to keep for every stored division and notation."""
     records = read_table(spark, tables_dir, "records", ["division", "notation", "notes"])
     return {"spellings": sinks.write_version(R.spelling_map(records), f"{out_dir}/spellings", f"{now:%Y%m%d%H%M%S}")}
+
+
+def merge_double_entries(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.datetime) -> dict:
+    """Merge records whose codes differ only by case and outer spaces: a new version of
+    the catalogue, all attempts under the ids that stay, and which id replaces each removed one."""
+    records, attempts = read_table(spark, tables_dir, "records"), read_table(spark, tables_dir, "attempts")
+    replaced = materialize(C.replaced_doubles(records))
+    version = f"{now:%Y%m%d%H%M%S}"
+    return {
+        "removed_records": sinks.write_version(replaced.where("id != kept_id"), f"{out_dir}/removed_records", version),
+        "attempts": sinks.write_version(C.under_kept_ids(attempts, replaced), f"{out_dir}/attempts", version),
+        "records": sinks.write_version(C.merge_doubles(records, replaced), f"{out_dir}/records", version),
+    }

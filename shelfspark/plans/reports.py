@@ -231,3 +231,17 @@ def merge_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """By month of first search and division: how many documents turned up later, and how fast."""
     return R.search_cohorts(_records(spark, tables_dir, "id", "division"), read_table(spark, tables_dir, "attempts"))
+
+
+def follow_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search for a document from first attempt to find; long hunts, and documents lost again."""
+    return R.follow_searches(_records(spark, tables_dir, "id"), read_table(spark, tables_dir, "attempts"))
+
+
+def missing_backlog(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Each division's stock of missing documents, month by month over the last year."""
+    return R.missing_backlog(
+        _records(spark, tables_dir, "id", "division", "inserted_at", "located", "located_on"),
+        read_table(spark, tables_dir, "attempts", ["record_id", "status", "created_at"]),
+        as_of,
+    )

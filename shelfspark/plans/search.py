@@ -130,3 +130,8 @@ def user_page(spark: SparkSession, tables_dir: str, filters=None, page_no=USER_P
     """One page of users filtered by name and department, clamped to existing pages."""
     f = filters or USER_FILTERS
     return S.user_page(read_table(spark, tables_dir, "users"), f["name"], f["department"], page_no, size)
+
+
+def missing_under_other_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing documents that another entry, under a different code and wording, shows as located."""
+    return S.missing_under_other_entry(read_table(spark, tables_dir, "records"))
