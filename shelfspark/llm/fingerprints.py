@@ -22,6 +22,8 @@ from ..operators.common import materialize
 # Cells in each of a table's three rows; together they hold about 36 differences.
 _CELLS = 16
 _EXPECTED, _ROUNDS, _RETRIES = 24, 12, 6
+# Characters above which a line is cut into sentences.
+_LONG = 400
 _FOUND = "array<struct<key: bigint, sign: int>>"
 
 
@@ -31,9 +33,12 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def digests(text: Column) -> Column:
-    """The different paragraphs (lines that aren't blank) of a text, hashed."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda x: F.trim(x) != "")
-    return F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))
+    """The different paragraphs of a text, hashed: lines that aren't blank, long ones by sentence.
+
+    So an edit inside a long paragraph leaves its other sentences as they were."""
+    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    cut = F.transform(lines, lambda x: F.when(F.length(x) > _LONG, F.split(x, r"(?<=[.!?]) ", -1)).otherwise(F.array(x)))
+    return F.array_distinct(F.transform(F.filter(F.flatten(cut), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
 
 
 def _signed(keys: Column, sign: int) -> Column:

@@ -80,6 +80,13 @@ def test_likeness_counts_common_paragraphs(spark, no_docs):
     assert fingerprints.with_next(no_docs, ["text"]).count() == 0
 
 
+def test_edits_in_a_long_paragraph_leave_its_other_sentences(spark):
+    sentences = [f"Sentence {i} of a paragraph that is one line." for i in range(40)]
+    rows = spark.createDataFrame([(" ".join(sentences), " ".join(sentences[:20] + ["Cut off."]))], "a string, b string")
+    near = rows.select(fingerprints.likeness(fingerprints.digests(F.col("a")), fingerprints.digests(F.col("b")))).first()[0]
+    assert abs(near - 20 / 41) < 1e-12
+
+
 def test_next_row_by_descending_id(spark):
     ids = [*range(0, 9000, 3), 50_000, 10**12]
     rows = fingerprints.with_next(spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string"), ["text"]).collect()
