@@ -366,7 +366,8 @@ def missing_under_other_entry(records: DataFrame) -> DataFrame:
     names = F.array_sort(F.array_distinct(F.split(F.lower(strip_accents(
         F.array_join(F.regexp_extract_all("title", F.lit(r"(?<=[^\p{L}])(\p{Lu}\p{L}{2,})"), 1), " "))), " ")))
     titled = records.where(F.col("title").rlike(r"\d\s*/\s*\d{4}")).select(
-        "id", F.upper(trimmed_or_null("code")).alias("code"), is_located().alias("located"), F.array_distinct(numbers).alias("numbers"), names.alias("names"))
+        "id", F.upper(trimmed_or_null("code")).alias("code"), is_located().alias("located"), F.array_distinct(numbers).alias("numbers"),
+        F.explode(F.array(names)).alias("names"))  # exploded so that the names are found once, not for every pair
     pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
         F.slice("names", i + 2, F.size("names")), lambda b: F.concat_ws(" ", a, b))))
     keys = titled.select("id", "code", "located", F.explode("numbers").alias("number"), pairs.alias("pairs"))
