@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.common import discard, materialize
@@ -66,10 +66,10 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(found)
 
 
-def parity(members: np.ndarray) -> np.ndarray:
-    """For each of 512 hash values, whether an odd number of members has it, as 8 integers.
+def parity(members: np.ndarray, bits: int = 512) -> np.ndarray:
+    """For each of ``bits`` hash values, whether an odd number of members has it, as 64-bit integers.
     Two sets differ in at least as many members as these bits."""
-    odd = np.bincount((members >> np.uint64(40)).astype(np.int64) % 512, minlength=512) % 2
+    odd = np.bincount((members >> np.uint64(40)).astype(np.int64) % bits, minlength=bits) % 2
     return np.packbits(odd.astype(bool)).view(np.uint64)
 
 
@@ -155,10 +155,11 @@ def join_uneven(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: s
 
 
 def _linked(sets: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int, may_link: Callable[[str, str], Column]) -> DataFrame:
-    """``node`` and ``component`` of the sets with links to others."""
+    """``node`` and ``component`` of the sets with links to others. The table ``sets`` is deleted after its last use."""
     listed = sets.select("node", "keys").join(nodes.select("node"), "node", "left_semi").select("node", F.explode("keys").alias("key"))
-    shared = listed.groupBy("key").agg(F.count("*").alias("sharing")).where("sharing > 1")
-    meeting = materialize(listed.join(shared, "key"))
+    # Most lists have one member. They are dealt once, to be counted and kept; a set is in many lists, so none has a large share.
+    meeting = materialize(listed.withColumn("sharing", F.count("*").over(Window.partitionBy("key"))).where("sharing > 1"))
+    discard(sets)
     # A list's head is its member that shares most with others: of a text and its copies, the text.
     central = meeting.groupBy("node").agg(F.sum("sharing").alias("central"))
     heads = meeting.join(central, "node").groupBy("key").agg(F.min(F.struct(-F.col("central"), "node")).alias("best"))
@@ -204,10 +205,9 @@ def group_texts(docs: DataFrame, words: int, percent: int, listing: Listing, may
     nodes = sets.where("n > 0").groupBy("n", "same", "same2").agg(F.min(ahead).alias("own"), F.count("*").alias("copies"))
     nodes = nodes.select("n", "same", "same2", "own.*", "copies").join(sets.select("node", "sketch"), "node")
     nodes = materialize(nodes)
+    small = materialize(sets.select("id", "version", "n", "same", "same2"))
     groups = _linked(sets, nodes, texts, words, percent, may_link)
 
-    small = materialize(sets.select("id", "version", "n", "same", "same2"))
-    discard(sets)
     named = nodes.join(groups, "node", "left").select(
         "n", "same", "same2", "copies", F.struct("last", "id", "version").alias("own"), F.coalesce("component", "node").alias("component"))
     firsts = named.groupBy("component").agg(F.min("own").alias("own"), F.count("*").alias("sets"))
@@ -219,8 +219,17 @@ def group_texts(docs: DataFrame, words: int, percent: int, listing: Listing, may
 
 
 def first_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that are the first of their group in ``groups`` (from ``group_texts``). Repeated rows stay once."""
-    firsts = groups.select("first.*").distinct().toDF("_first_id", "_first_version")
-    own = docs.withColumn("_version", F.xxhash64(text_col)).dropDuplicates([id_col, "_version"])
-    same = (F.col("_version") == F.col("_first_version")) & F.col(id_col).eqNullSafe(F.col("_first_id"))
-    return own.join(firsts, same, "left_semi").drop("_version")
+    """The rows of ``docs`` that are the first of their group in ``groups`` (from ``group_texts``). Repeated rows stay once.
+
+    Only ids and versions are compared: those of rows that go, or that are there more
+    than once, are sent to the documents, whose texts stay where they are.
+    """
+    first = (F.col("version") == F.col("first.version")) & F.col("id").eqNullSafe(F.col("first.id"))
+    rows = groups.groupBy(F.col("id").alias("_id"), F.col("version").alias("_own")).agg(
+        F.bool_or(first).alias("_stays"), F.count("*").alias("_rows"))
+    listed = materialize(rows.where("not _stays or _rows > 1").select("_id", "_own", "_stays"))
+    few = F.broadcast if listed.count() <= _BROADCAST_ROWS else lambda table: table
+    own = docs.withColumn("_version", F.xxhash64(text_col))
+    same = (F.col("_version") == F.col("_own")) & F.col(id_col).eqNullSafe(F.col("_id"))
+    repeated = own.join(few(listed.where("_stays")), same, "left_semi").dropDuplicates([id_col, "_version"])
+    return own.join(few(listed), same, "left_anti").unionByName(repeated).drop("_version")

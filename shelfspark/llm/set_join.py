@@ -9,8 +9,8 @@ A size-aware heavy-light join. Similar sets differ in few members, so:
   equal, it does to list each set under its few smallest parts.
 
 The boundary is the largest size at which the subsets cost no more rows than the
-parts. Sets in the same list are candidates. Sizes and a few parity bits rule most
-wrong ones out; the similarity of the others is computed from their texts.
+parts. Sets in the same list are candidates. Sizes and parity bits, more for larger
+sets, rule most wrong ones out; the similarity of the others is computed from their texts.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from itertools import combinations
 from math import ceil, comb
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .near_copies import ODD, group_texts, parity, parity_allows, scramble
+from .near_copies import ODD, group_texts, parity, scramble
 
 # A heavy group spans sizes up to this many times its smallest.
 _SPAN = 1.5
@@ -86,6 +86,24 @@ class Plan:
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def sketch(members: np.ndarray) -> np.ndarray:
+    """A set's parities: 512 bits, doubled until there is one for each member. With fewer, large sets would all look alike."""
+    return parity(members, 512 << max(0, (len(members) - 1).bit_length() - 9))
+
+
+def may_link(one: str, two: str, percent: int) -> Column:
+    """Whether sizes and parities of two sets leave it open that they are similar.
+
+    The longer sketch is folded to the length of the other. Where once isn't enough,
+    one set is over twice as large as the other, and their sizes rule the pair out."""
+    a, b = F.col(f"{one}.sketch"), F.col(f"{two}.sketch")
+    length = F.least(F.size(a), F.size(b))
+    folded = lambda x: F.transform(F.slice(x, 1, length), lambda v, i: v.bitwiseXOR(F.coalesce(F.get(x, i + length), F.lit(0))))
+    bits = F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    most = (100 - percent) * (F.col(f"{one}.n") + F.col(f"{two}.n"))
+    return ((100 + percent) * F.abs(F.col(f"{one}.n") - F.col(f"{two}.n")) <= most) & ((100 + percent) * bits <= most)
+
+
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's group, in the form of ``near_copies.group_texts``."""
     if percent < 50:
@@ -93,9 +111,9 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     plan = Plan(percent)
 
     def listing(sets: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        return list(map(plan.keys, sets)), list(map(parity, sets))
+        return list(map(plan.keys, sets)), list(map(sketch, sets))
 
-    return group_texts(docs, words, percent, listing, lambda one, two: parity_allows(one, two, percent), id_col, text_col)
+    return group_texts(docs, words, percent, listing, lambda one, two: may_link(one, two, percent), id_col, text_col)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

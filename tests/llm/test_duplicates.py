@@ -103,6 +103,17 @@ def test_every_row_is_judged_by_its_own_text(spark):
     assert sorted(kept.collect(), key=str) == sorted([(3, two + " more", 1), (5, one, 1), (None, "alone", 1), (None, None, 1)], key=str)
 
 
+def test_sketches_tell_large_sets_apart(spark):
+    rng = np.random.default_rng(4)
+    pool = [rng.integers(0, 1 << 63, 6000, dtype=np.uint64) for _ in range(2)]
+    pairs = [(pool[0][:5000], pool[1][:5000], False), (pool[0][:3900], pool[1][:4300], False), (pool[0][:4600], pool[0][:3900], True),
+             (pool[0][:5000], pool[0][300:5300], True), (pool[0][:500], pool[0][:560], True), (pool[0][:500], pool[0][:3000], False)]
+    rows = [tuple((len(s), set_join.sketch(s).view(np.int64).tolist()) for s in (a, b)) for a, b, _ in pairs]
+    side = "struct<n: long, sketch: array<long>>"
+    told = spark.createDataFrame(rows, f"one {side}, two {side}").select(set_join.may_link("one", "two", 80).alias("may"))
+    assert [r.may for r in told.collect()] == [may for _, _, may in pairs]
+
+
 def test_signatures_estimate_similarity():
     rng, bands = np.random.default_rng(3), minhash.Bands(80)
     pool = rng.integers(0, 1 << 63, (400, 50), dtype=np.uint64)
