@@ -7,29 +7,25 @@ that digest out of its other cells frees more of them, until the table is empty
 and the difference known. When that gets stuck, the digests are dealt out to
 twice as many tables and the comparison is tried again.
 
-Only DataFrame operations are used, and everything happens inside a document's row.
+The tables of a batch of documents are filled and taken apart together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.common import materialize
+from .near_copies import scramble
 
 # Cells in each of a table's three rows; together they hold about 36 differences.
 _CELLS = 16
 _EXPECTED, _ROUNDS, _RETRIES = 24, 12, 6
 # Characters above which a line is cut into sentences.
 _LONG = 400
-_FOUND = "array<struct<key: bigint, sign: int>>"
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def digests(text: Column) -> Column:
@@ -41,70 +37,91 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(F.flatten(cut), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
 
 
-def _signed(keys: Column, sign: int) -> Column:
-    return F.transform(keys, lambda k: F.struct(k.alias("key"), F.lit(sign).alias("sign")))
-
-
-def _table(signed: Column) -> Column:
-    """Cells of count, combined keys and combined check sums, one row after another."""
-    zero = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("keys"), F.lit(0).cast("long").alias("checks"))
-
-    def row(i: int) -> Column:
-        at = lambda e: F.pmod(F.shiftright(e["key"], 20 * i), F.lit(_CELLS)).cast("int")
-        add = lambda c, e: F.struct(
-            (c["n"] + e["sign"]).alias("n"), c["keys"].bitwiseXOR(e["key"]).alias("keys"),
-            c["checks"].bitwiseXOR(F.xxhash64(e["key"])).alias("checks"))
-        cell = lambda j, own: F.aggregate(F.filter(own, lambda e: e["at"] == j), zero, add)
-        placed = F.transform(signed, lambda e: F.struct(e["key"].alias("key"), e["sign"].alias("sign"), at(e).alias("at")))
-        return _let(placed, lambda own: F.transform(F.sequence(F.lit(0), F.lit(_CELLS - 1)), lambda j: cell(j, own)))
-
-    return F.concat(*[row(i) for i in range(3)])
-
-
-def _subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["keys"].bitwiseXOR(y["keys"]).alias("keys"),
-        x["checks"].bitwiseXOR(y["checks"]).alias("checks")))
-
-
-def _peel(cells: Column) -> Column:
-    """How many digests a difference of tables holds, or null if it doesn't come apart."""
-    single = lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == F.xxhash64(c["keys"]))
-    lone = lambda cs: F.array_distinct(F.transform(
-        F.filter(cs, single), lambda c: F.struct(c["keys"].alias("key"), c["n"].cast("int").alias("sign"))))
-    state = lambda cs, n, found: F.struct(cs.alias("cells"), n.alias("n"), found.alias("lone"))
-    next_state = lambda s: _let(
-        _subtract(s["cells"], _table(s["lone"])), lambda cs: state(cs, s["n"] + F.size(s["lone"]), lone(cs)))
-    step = lambda s, _: F.when(F.size(s["lone"]) > 0, next_state(s)).otherwise(s)
-    done = lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["keys"] != 0)), s["n"])
-    return _let(cells, lambda cs: F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), state(cs, F.lit(0), lone(cs)), step, done))
-
-
-def _difference(a: Column, b: Column) -> Column:
-    """How many digests only one of two texts has."""
-    def dealt(tables: Column) -> Column:
-        own = lambda keys, i: F.filter(keys, lambda k: F.pmod(F.shiftright(k, 8), tables) == i)
-        each = F.transform(F.sequence(F.lit(0), tables - 1), lambda i: _peel(_subtract(
-            _table(_signed(own(a, i), 1)), _table(_signed(own(b, i), 1)))))
-        return F.aggregate(each, F.lit(0), lambda n, x: n + x)
-
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All digests of a column of lists, and the row of each."""
+    sizes = np.asarray(pc.fill_null(pc.list_value_length(column), 0))
+    return np.asarray(column.flatten()).view(np.uint64), np.repeat(np.arange(len(column)), sizes)
+
+
+class _Tables:
+    """Tables of cells with the count, the combined keys and the combined check sums of their digests."""
+
+    def __init__(self, tables: int) -> None:
+        self.n = np.zeros(tables * 3 * _CELLS, np.int64)
+        self.keys, self.checks = np.zeros((2, len(self.n)), np.uint64)
+
+    def add(self, table: np.ndarray, keys: np.ndarray, sign: np.ndarray | int) -> None:
+        """Add digests (sign 1) to their tables, or take them out (-1)."""
+        checks = scramble(keys)
+        for row in range(3):
+            at = (table * 3 + row) * _CELLS + ((keys >> np.uint64(20 * row)) % np.uint64(_CELLS)).astype(np.int64)
+            np.add.at(self.n, at, sign)
+            np.bitwise_xor.at(self.keys, at, keys)
+            np.bitwise_xor.at(self.checks, at, checks)
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many digests each table's difference holds, and whether it came apart."""
+        found = np.zeros(len(self.n) // (3 * _CELLS), np.int64)
+        for _ in range(_ROUNDS):
+            lone = np.flatnonzero((np.abs(self.n) == 1) & (self.checks == scramble(self.keys)))
+            if not len(lone):
+                break
+            # A digest can be alone in several cells of its table.
+            table, keys = lone // (3 * _CELLS), self.keys[lone]
+            order = np.lexsort((keys, table))
+            table, keys, sign = table[order], keys[order], self.n[lone][order]
+            new = np.append(True, (table[1:] != table[:-1]) | (keys[1:] != keys[:-1]))
+            self.add(table[new], keys[new], -sign[new])
+            found += np.bincount(table[new], minlength=len(found))
+        return found, ~((self.n != 0) | (self.keys != 0)).reshape(len(found), -1).any(axis=1)
+
+
+def _differences(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """How many digests only one of two texts has, for each row."""
+    (keys_a, row_a), (keys_b, row_b) = _lists(a), _lists(b)
+    keys, rows, sign = np.concatenate([keys_a, keys_b]), np.concatenate([row_a, row_b]), np.repeat([1, -1], [len(keys_a), len(keys_b)])
     # Enough tables for texts without a common paragraph, then twice as many at each retry.
-    first = F.greatest(F.ceil((F.size(a) + F.size(b)) / _EXPECTED), F.lit(1)).cast("int")
-    retry = lambda n, i: F.when(n.isNotNull(), n).otherwise(dealt((first * F.pow(F.lit(2), i)).cast("int")))
-    found = F.aggregate(F.sequence(F.lit(0), F.lit(_RETRIES)), F.lit(None).cast("int"), retry)
-    return F.coalesce(found, F.size(F.array_except(a, b)) + F.size(F.array_except(b, a)))
+    tables = np.maximum(-(-np.bincount(rows, minlength=len(a)) // _EXPECTED), 1)
+    found, left = np.zeros(len(a), np.int64), np.arange(len(a))
+    for _ in range(_RETRIES + 1):
+        if not len(left):
+            return found
+        first = np.zeros(len(a), np.int64)
+        first[left] = np.cumsum(tables[left]) - tables[left]
+        cells = _Tables(int(tables[left].sum()))
+        cells.add(first[rows] + ((keys >> np.uint64(8)) % tables[rows].astype(np.uint64)).astype(np.int64), keys, sign)
+        counts, apart = cells.peel()
+        found[left] = np.add.reduceat(counts, first[left])
+        left = left[~np.logical_and.reduceat(apart, first[left])]
+        still = np.isin(rows, left)
+        keys, rows, sign = keys[still], rows[still], sign[still]
+        tables[left] *= 2
+    for row in left:
+        found[row] = len(np.setxor1d(keys[(rows == row) & (sign > 0)], keys[(rows == row) & (sign < 0)]))
+    return found
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of the two texts' paragraphs that both have, from 0 to 1; given as ``digests``."""
-    both = F.size(a) + F.size(b)
-    return F.when(both == 0, 1.0).otherwise(_let(_difference(a, b), lambda d: (both - d) / (both + d)))
+    @F.arrow_udf("long")
+    def differences(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(_differences(a, b))
+
+    both, apart = F.size(a) + F.size(b), differences(a, b)
+    return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))
 
 
 def fingerprint(keys: Column) -> Column:
     """A text's table as a string: for each cell in use its place, count and combined keys."""
-    cells = F.transform(_table(_signed(keys, 1)), lambda c, i: F.when(c["n"] > 0, F.concat_ws(":", i, c["n"], F.hex(c["keys"]))))
-    return F.array_join(cells, ",")
+    @F.arrow_udf("string")
+    def written(lists: pa.Array) -> pa.Array:
+        cells = _Tables(len(lists))
+        digests, rows = _lists(lists)
+        cells.add(rows, digests, 1)
+        tables = zip(cells.n.reshape(len(lists), -1).tolist(), cells.keys.reshape(len(lists), -1).tolist())
+        return pa.array([",".join(f"{i}:{n}:{k:X}" for i, (n, k) in enumerate(zip(*table)) if n) for table in tables], pa.string())
+
+    return written(keys)
 
 
 def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:

@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfspark.llm import fingerprints, line_dedup, minhash, near_copies, set_join
@@ -114,6 +115,14 @@ def test_sketches_tell_large_sets_apart(spark):
     assert [r.may for r in told.collect()] == [may for _, _, may in pairs]
 
 
+def test_unlike_texts_of_a_batch_come_apart():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(-1 << 63, 1 << 63, 30_000).tolist()
+    pairs = [(pool[i : i + n], pool[i + n // 3 : i + n // 3 + m]) for i, n, m in [(0, 0, 0), (5, 1, 0), (9, 40, 35), *((i, i % 90, i % 70) for i in range(900)), (0, 20_000, 9_000)]]
+    found = fingerprints._differences(*(pa.array([p[i] for p in pairs], pa.list_(pa.int64())) for i in (0, 1)))
+    assert found.tolist() == [len(set(a) ^ set(b)) for a, b in pairs]
+
+
 def test_signatures_estimate_similarity():
     rng, bands = np.random.default_rng(3), minhash.Bands(80)
     pool = rng.integers(0, 1 << 63, (400, 50), dtype=np.uint64)
