@@ -330,6 +330,8 @@ def match_fragments(records: DataFrame, fragments: DataFrame) -> DataFrame:
 
     Codes and fragments meet in an equi-join on pieces of equal size. Each
     fragment looks under its rarest piece only, so common ones bring no candidates.
+    Codes are only cut into pieces of sizes that fragments look under, and while
+    pieces are counted, no codes move with them.
     """
     def pieces(text: Column, size: int) -> Column:
         starts = F.sequence(F.lit(1), F.length(text) - size + 1)
@@ -337,16 +339,16 @@ def match_fragments(records: DataFrame, fragments: DataFrame) -> DataFrame:
         return F.when(F.length(text) >= size, cut).otherwise(F.array().cast("array<string>"))
 
     wanted = fragments.select("fragment", F.upper("fragment").alias("_f"))
-    largest = F.coalesce(*[F.when(F.length("_f") >= n, pieces(F.col("_f"), n)) for n in _PIECES])
-    wanted = wanted.withColumn("_piece", F.explode(largest))
-    codes = records.where(F.col("code").isNotNull()).select("id", "code", F.upper("code").alias("_c"))
-    codes = codes.withColumn("_piece", F.explode(F.concat(*[pieces(F.col("_c"), n) for n in _PIECES])))
-    codes = codes.join(wanted.select("_piece").distinct(), "_piece", "left_semi")
+    size = F.coalesce(*[F.when(F.length("_f") >= n, n) for n in _PIECES])
+    sizes = sorted(r[0] for r in wanted.select(size).distinct().collect() if r[0])
+    if not sizes:
+        return fragments.select("fragment").join(records.select("id", "code"), F.lit(False))
+    wanted = wanted.withColumn("_piece", F.explode(F.coalesce(*[F.when(size == n, pieces(F.col("_f"), n)) for n in sizes])))
+    codes = records.where(F.col("code").isNotNull()).select("id", "code")
+    codes = codes.withColumn("_piece", F.explode(F.concat(*[pieces(F.upper("code"), n) for n in sizes])))
     common = codes.groupBy("_piece").agg(F.count(F.lit(1)).alias("_codes"))
-    rarest = wanted.join(common, "_piece", "left").groupBy("fragment", "_f").agg(
-        F.min_by("_piece", F.struct(F.coalesce("_codes", F.lit(0)), "_piece")).alias("_piece")
-    )
-    return codes.join(rarest, "_piece").where(F.col("_c").contains(F.col("_f"))).select("fragment", "id", "code")
+    rarest = wanted.join(common, "_piece").groupBy("fragment", "_f").agg(F.min_by("_piece", F.struct("_codes", "_piece")).alias("_piece"))
+    return codes.join(rarest, "_piece").where(F.upper("code").contains(F.col("_f"))).select("fragment", "id", "code")
 
 
 def missing_under_other_entry(records: DataFrame) -> DataFrame:

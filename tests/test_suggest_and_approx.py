@@ -29,6 +29,16 @@ def test_suggest_codes_brute_force(spark, data_root):
         assert [c for _, c in sorted(got.get(p, []))] == want, p
 
 
+def test_long_fragments_cut_codes_into_long_pieces_only(spark):
+    codes = spark.createDataFrame([(1, "AB_CDE_0001"), (2, " ab_cde_0002"), (3, None)], "id long, code string")
+    found = S.match_fragments(codes, spark.createDataFrame([("b_cde_000",), ("CDE_0002",)], "fragment string"))
+    assert sorted((r.fragment, r.id) for r in found.collect()) == [("CDE_0002", 2), ("b_cde_000", 1), ("b_cde_000", 2)]
+    sizes = re.findall(r"substring\([^()]*(?:\([^()]*\))?[^()]*, (\d+)\)", found._jdf.queryExecution().optimizedPlan().toString())
+    assert set(sizes) == {"8"}
+    none = S.match_fragments(codes, spark.createDataFrame([], "fragment string"))
+    assert none.columns == found.columns and none.count() == 0
+
+
 def test_approx_top_notations_within_bounds(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     records = read_table(spark, d, "records", ["notation"])
