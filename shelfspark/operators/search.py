@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -236,6 +238,9 @@ def attempt_history(attempts: DataFrame, records: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ suggestions
+_FEW_PREFIXES = 100_000
+
+
 def _lead(prefix: Column) -> Column:
     """Literal part of a LIKE prefix, before its first wildcard."""
     return F.regexp_extract(prefix, r"^([^%_\\]*)", 1)
@@ -248,17 +253,23 @@ def suggest(values: DataFrame, prefixes: DataFrame, value_col: str, k: int = 20,
 
     The join is an equi-join on the prefix's literal lead: each value is keyed
     by its upper-cased first ``n`` characters for every lead length ``n`` in use
-    (a short, bounded list), then the full LIKE runs on the joined pairs. Values
-    are only made distinct once they match, so with few prefixes hardly any row is
-    shuffled. A lead shared by many values is an ordinary skewed equi-join that
-    adaptive execution splits; the prefix table is never broadcast blindly.
+    (a short, bounded list), then the full LIKE runs on the joined pairs. Of the
+    matches, every batch of rows keeps its first ``k`` distinct values per prefix, so
+    that no task holds all values of a short prefix. Up to ``_FEW_PREFIXES`` are broadcast, and
+    the values stay where they are; with more, a lead shared by many values is an
+    ordinary skewed equi-join that adaptive execution splits.
     """
+    def first_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.drop_duplicates().sort_values(["prefix", "_v"]).groupby("prefix").head(k)
+
     p = prefixes.select(F.col("prefix"), F.upper(strip("prefix")).alias("_p"))
     p = p.where(F.length("_p") >= min_len).withColumn("_lead", _lead(F.col("_p")))
     # A backslash in a typed prefix is a literal character, not a LIKE escape.
     literal_bs = F.regexp_replace(F.col("_p"), r"\\", r"\\\\")
     p = p.withColumn("_n", F.length("_lead")).withColumn("_pattern", F.concat(literal_bs, F.lit("%")))
-    lengths = sorted({r[0] for r in p.select("_n").distinct().collect()})
+    counted = p.groupBy("_n").count().collect()
+    lengths = sorted(r[0] for r in counted)
     if not lengths:
         return prefixes.sparkSession.createDataFrame([], f"prefix string, rank int, {value_col} string")
     v = values.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
@@ -267,8 +278,10 @@ def suggest(values: DataFrame, prefixes: DataFrame, value_col: str, k: int = 20,
         "_v", "_u", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n")
     ).withColumn("_lead", F.expr("substring(_u, 1, _n)"))
     keyed = keyed.where(F.length("_u") >= F.col("_n"))
+    p = F.broadcast(p) if sum(r[1] for r in counted) <= _FEW_PREFIXES else p
     j = p.join(keyed, ["_n", "_lead"], "inner").where(F.expr("_u LIKE _pattern"))
-    ranked = top_k_per_group(j.select("prefix", "_v").distinct(), ["prefix"], [F.asc("_v")], k)
+    first = j.select("prefix", "_v").mapInPandas(first_values, "prefix string, _v string")
+    ranked = top_k_per_group(first.distinct(), ["prefix"], [F.asc("_v")], k)
     return ranked.select("prefix", F.col("rank").cast("int"), F.col("_v").alias(value_col))
 
 

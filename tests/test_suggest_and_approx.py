@@ -29,6 +29,16 @@ def test_suggest_codes_brute_force(spark, data_root):
         assert [c for _, c in sorted(got.get(p, []))] == want, p
 
 
+def test_suggestions_leave_values_where_they_are(spark):
+    values = spark.range(5000).select(F.concat(F.lit("ab"), F.col("id") % 1000).alias("code"))
+    found = S.suggest_codes(values, spark.createDataFrame([("ab",), ("AB99",)], "prefix string"), k=3)
+    assert sorted(map(tuple, found.collect())) == [
+        ("AB99", 1, "ab99"), ("AB99", 2, "ab990"), ("AB99", 3, "ab991"), ("ab", 1, "ab0"), ("ab", 2, "ab1"), ("ab", 3, "ab10")]
+    # Only the first values of each batch of rows reach the step that makes them distinct.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "SortMergeJoin" not in plan
+
+
 def test_long_fragments_cut_codes_into_long_pieces_only(spark):
     codes = spark.createDataFrame([(1, "AB_CDE_0001"), (2, " ab_cde_0002"), (3, None)], "id long, code string")
     found = S.match_fragments(codes, spark.createDataFrame([("b_cde_000",), ("CDE_0002",)], "fragment string"))
