@@ -262,12 +262,16 @@ def replaced_doubles(records: DataFrame) -> DataFrame:
     return coded.join(groups, "_code").select("id", "kept_id")
 
 
-def merge_doubles(records: DataFrame, replaced: DataFrame) -> DataFrame:
+def merge_doubles(records: DataFrame, replaced: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The catalogue with every group of ``replaced_doubles`` merged into its kept record.
 
     Details that the kept record lacks come from the greatest id that has them,
-    and it is located if any of the group is."""
-    joined = records.join(replaced, "id", "left")
+    and it is located if any of the group is. ``counts`` may give ``attempts`` for the
+    ids that stay, to be added to them (others get 0)."""
+    added = [] if counts is None else ["attempts"]
+    known = replaced if counts is None else replaced.join(counts, "id", "full")
+    # Without rows that have no id, both parts below read the same rows, so these are dealt by id only once.
+    joined = records.where("id is not null").join(known, "id", "left")
     filled = []
     for name in records.columns:
         own = F.max_by(name, "id")
@@ -281,8 +285,11 @@ def merge_doubles(records: DataFrame, replaced: DataFrame) -> DataFrame:
             lacking = is_blank(name) if dict(records.dtypes)[name] == "string" else F.col(name).isNull()
             value = F.coalesce(F.max_by(name, F.when(~lacking, F.col("id"))), own)
         filled.append(value.alias(name))
+    filled += [F.max(name).alias(name) for name in added]
     merged = joined.where(F.col("kept_id").isNotNull()).groupBy("kept_id").agg(*filled)
-    return joined.where(F.col("kept_id").isNull()).select(*records.columns).unionByName(merged.select(*records.columns))
+    columns = [*records.columns, *added]
+    merged = joined.where(F.col("kept_id").isNull()).select(*columns).unionByName(merged.select(*columns))
+    return merged.unionByName(records.where("id is null"), allowMissingColumns=True).fillna(0, added)
 
 
 def under_kept_ids(attempts: DataFrame, replaced: DataFrame) -> DataFrame:
@@ -298,4 +305,4 @@ def merge_double_entries(records: DataFrame, attempts: DataFrame) -> DataFrame:
     # Attempts shrink to one row per record before doubles are looked up.
     made = attempts.select("id", "record_id").distinct().groupBy("record_id").agg(F.count(F.lit(1)).alias("attempts"))
     made = under_kept_ids(made, replaced).groupBy(F.col("record_id").alias("id")).agg(F.sum("attempts").alias("attempts"))
-    return merge_doubles(records, replaced).join(made, "id", "left").withColumn("attempts", F.coalesce("attempts", F.lit(0)))
+    return merge_doubles(records, replaced, made)

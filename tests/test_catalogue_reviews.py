@@ -2,6 +2,7 @@
 
 import os
 
+from shelfspark.operators import changes as C
 from shelfspark.operators import search as S
 from shelfspark.plans import changes, jobs
 from shelfspark.sources.tables import RECORD_COLUMNS, SCHEMAS, read_table
@@ -52,3 +53,21 @@ def test_merging_doubles_loses_no_attempt(spark, data_root, scratch):
     assert attempts.count() == given.count()
     assert attempts.join(removed, attempts.record_id == removed.id, "left_semi").count() == 0
     assert removed.join(records, removed.kept_id == records.id, "left_anti").count() == 0
+
+
+def test_merging_doubles_deals_the_catalogue_once(spark):
+    """Invented entries, some without an id or there twice."""
+    rows = [(1, "a1", "old"), (2, " A1", None), (3, "B", "x"), (4, None, "y"), (4, None, "y"), (None, "C", "z")]
+    names = SCHEMAS["records"].names
+    records = spark.createDataFrame([tuple(dict(zip(("id", "code", "title"), r)).get(c) for c in names) for r in rows], SCHEMAS["records"])
+    attempts = spark.createDataFrame([(1, 1), (2, 2), (2, 2), (3, 4), (4, 9), (5, None)], "id long, record_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = C.merge_double_entries(records, attempts)
+        got = sorted(((r.id, r.code, r.title, r.attempts) for r in merged.collect()), key=str)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [(2, "A1", "old", 2), (3, "B", "x", 0), (4, None, "y", 1), (4, None, "y", 1), (None, "C", "z", 0)]
+    assert "ReusedExchange" in plan.split("Initial Plan")[0]
