@@ -152,3 +152,38 @@ def test_failed_export_leaves_no_files(spark, scratch):
     assert not os.path.exists(f"{scratch}/out") or os.listdir(f"{scratch}/out") == []
     W.write_sheet_rows(rows, f"{scratch}/out")
     assert sorted(os.listdir(f"{scratch}/out")) == ["a.xlsx", "b.xlsx"]
+
+
+def test_sheets_are_written_many_rows_at_a_time():
+    class Counted(io.BytesIO):
+        writes = 0
+
+        def write(self, data):
+            self.writes += 1
+            return super().write(data)
+
+    book = W.SheetWriter(io.BytesIO(), "x")
+    book.sheet.close()
+    book.sheet = Counted()
+    for i in range(1000):
+        book.row(i + 1, ["a<b", None, str(i)])
+    assert 0 < book.sheet.writes <= 20
+
+
+def test_sheets_of_other_programs_and_broken_ones():
+    """A made-up sheet with prefixed tags, rich text, a formula and cells without a place."""
+    rows = ('<x:row r="2"><x:c r="B2" t="inlineStr"><x:is><x:r><x:t>a&amp;</x:t></x:r><x:r><x:t>b_x0041_</x:t></x:r></x:is></x:c>'
+            '<x:c r="D2"><x:f>1+1</x:f><x:v>2</x:v></x:c><x:c t="b"><x:v>1</x:v></x:c></x:row><x:row r="5"/>')
+    name = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    sheet = f'<x:worksheet xmlns:x="{name}"><x:sheetData>{rows}</x:sheetData></x:worksheet>'
+
+    def decode(text):
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(W.encode_workbook("x", []))) as plain, zipfile.ZipFile(out, "w") as book:
+            for part in plain.namelist():
+                book.writestr(part, text if part.endswith("sheet1.xml") else plain.read(part))
+        return list(W.decode_first_sheet(out))
+
+    assert decode(sheet) == [(2, [None, "a&bA", "TRUE", "2"]), (5, [])]
+    with pytest.raises(Exception, match="no element found|unclosed token"):
+        decode(sheet[:-30])
