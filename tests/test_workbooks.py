@@ -187,3 +187,36 @@ def test_sheets_of_other_programs_and_broken_ones():
     assert decode(sheet) == [(2, [None, "a&bA", "TRUE", "2"]), (5, [])]
     with pytest.raises(Exception, match="no element found|unclosed token"):
         decode(sheet[:-30])
+
+
+def test_each_task_reads_one_workbook(spark, scratch):
+    rows = spark.range(60).select(
+        F.format_string("f%02d.xlsx", F.col("id") % 12).alias("file"), F.lit("x").alias("sheet_name"), (F.col("id") + 2).alias("row_no"),
+        F.array(F.lit("Id")).alias("headers"), F.array(F.col("id").cast("string")).alias("cells"))
+    W.write_sheet_rows(rows, scratch)
+    # Small enough splits that the list of files comes from several partitions.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        read = W.read_workbooks(spark, scratch).withColumn("task", F.spark_partition_id())
+        per_task = read.groupBy("task").agg(F.countDistinct("source_file").alias("files")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.files for r in per_task] == [1] * 12
+
+
+def test_rows_in_any_valid_notation_are_read():
+    # Made up: the first and last rows are as most programs write them, the others are not.
+    sheet = (
+        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+        '<row r="1" spans="1:3"><c r="A1" t="inlineStr"><is><t>a &amp;lt; b</t></is></c><c r="B1" s="1"/><c r="C1"><v>7</v></c></row>'
+        '<row r="2"><c t="inlineStr" r="A2"><is><t>x</t></is></c><c r="C2"><f>1+1</f><v>2</v></c></row><row r="3"/>'
+        '<row r="4"><c r="A4" t="inlineStr"><is><t><![CDATA[<c>]]></t></is></c><c r="B4" t="inlineStr"><is><t>&#233;</t></is></c></row>\n'
+        '<row r="5"><!-- <c r="Z5"><v>1</v></c> --><c r="A5" t="b"><v>1</v></c></row>'
+        '<row r="6"><c r="A6" t="inlineStr"><is><r><t>in </t></r><r><t>parts</t></r></is></c></row>'
+        '<row r="7"><c r="B7" t="inlineStr"><is><t xml:space="preserve"> _x0041_ </t></is></c></row></sheetData></worksheet>')
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(W.encode_workbook("x", []))) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if name.endswith("sheet1.xml") else old.read(name))
+    assert list(W.decode_first_sheet(out)) == [
+        (1, ["a &lt; b", None, "7"]), (2, ["x", None, "2"]), (3, []), (4, ["<c>", "é"]), (5, ["TRUE"]), (6, ["in parts"]), (7, [None, " A "])]
