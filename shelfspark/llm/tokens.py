@@ -52,6 +52,11 @@ class Encoder:
         # Stands between words that are encoded together; always one token of its own.
         self.gap = " \x01 " if self.ignores_space else "\n"
         (self.gap_id,) = self._ids(self.gap)
+        # Words of plain letters go straight to the model, unless the tokenizer changes or cuts them first.
+        long = string.ascii_letters if not self.ignores_case else string.ascii_lowercase
+        self.model = self.tokenizer.model
+        probes = [w for x in ("a", "the", "aabab", long) for w in ((x,) if self.ignores_space else (x, f" {x}"))]
+        self.direct = all(self._direct(w) == array("I", self._ids(w)).tobytes() for w in probes)
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -59,18 +64,25 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _direct(self, word: str) -> bytes:
+        """The ids of a word of plain letters, without the steps that come before the model."""
+        return array("I", [t.id for t in self.model.tokenize(word.replace(" ", "Ġ"))]).tobytes()
+
     def _cut(self, text: str) -> list[str]:
         if self.ignores_space:
             return _WORD.findall(text) if _SEPARATORS.search(text) else text.split()
         if _RUN_OF_SPACE.search(text):
             return _SPACED_WORD.findall(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its ids. One call for many words costs half as much as one for each."""
         plain, others = [], []
         for w in words:
-            (plain if _PLAIN_WORD.fullmatch(w) and "\x01" not in w else others).append(w)
+            if self.direct and w.isascii() and w.lstrip(" ").isalpha():
+                yield w, self._direct(w)
+            else:
+                (plain if _PLAIN_WORD.fullmatch(w) and "\x01" not in w else others).append(w)
         for i in range(0, len(plain), 1000):
             some = plain[i : i + 1000]
             ids = np.array(self._ids(self.gap.join(some)), np.uint32)

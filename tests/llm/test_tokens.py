@@ -55,3 +55,10 @@ def test_token_files_round_trip(spark, scratch, docs, no_docs, texts):
         start += r.n_tokens
     token_files.write_token_files(no_docs, f"file://{path}-none", os.path.join(FOLDER, "byte_bpe_50k.json"), 2)
     assert token_files.read_token_files(spark, f"file://{path}-none").count() == 0
+
+
+def test_words_are_known_wherever_they_stand():
+    known = Encoder(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    known.encode(["word\nword word\nword"])
+    # A word at the start of a line is no other word, and plain words skip the steps before the model.
+    assert known.direct and set(known.pieces) == {"word", " word", "\n"}
