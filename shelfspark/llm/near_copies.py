@@ -102,6 +102,7 @@ def _described(texts: DataFrame, words: int, listing: Listing) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [ids, versions, pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, same), long_lists(sketches), long_lists(keys)],
                     names=["id", "version", "n", "same", "same2", "sketch", "keys"])
+        pa.default_memory_pool().release_unused()  # the worker lives on and would keep it
 
     rows = texts.mapInArrow(task, "id long, version long, n long, same long, same2 long, sketch array<long>, keys array<long>")
     return materialize(rows.withColumn("node", F.monotonically_increasing_id()))

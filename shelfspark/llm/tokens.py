@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # White space as Unicode defines it; str.split() also cuts at U+001C to U+001F.
@@ -133,6 +134,7 @@ class Encoder:
 
 def encoder(path: str) -> Encoder:
     """The worker's encoder for ``path``; workers are reused, and so are the words they know."""
+    pa.default_memory_pool().release_unused()  # what the worker's earlier tasks needed
     kept = sys.modules.setdefault("_encoders_of_this_worker", ModuleType("_encoders_of_this_worker"))
     if path not in kept.__dict__:
         kept.__dict__[path] = Encoder(path)
