@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import encoder
+from .tokens import encoder, parts
 
 # Examples a task chooses from.
 _POOL = 256
@@ -126,9 +126,9 @@ def pack(
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         known = encoder(tokenizer)
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                ids, texts, prompts = (c.to_pylist() for c in batch.slice(i, 500).columns)
-                for doc, before, own in zip(ids, known.encode(prompts), known.encode(texts, end_id)):
+            for part in parts(batch):
+                ids, texts, prompts = part.columns
+                for doc, before, own in zip(ids.to_pylist(), known.encode(prompts), known.encode(texts, end_id)):
                     yield (len(before) + len(own)) // 4, len(before) // 4, doc, before + own
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

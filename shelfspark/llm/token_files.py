@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tokens import encoder
+from .tokens import encoder, parts
 
 # Stands in the files for a null document id; such documents come first.
 _NO_ID = -(1 << 63)
@@ -52,11 +52,11 @@ def write_token_files(
         name, part = f"{folder}/{shard:05d}", f"{folder}/.{uuid4().hex}"
         with store.open_output_stream(part) as out:
             for batch in batches:
-                for i in range(0, batch.num_rows, 500):
-                    some, texts = (c.to_pylist() for c in batch.slice(i, 500).columns)
+                for rows in parts(batch):
+                    some, texts = rows.columns
                     encoded = known.encode(texts, end_id)
                     out.write(np.frombuffer(b"".join(encoded), "<u4").astype(kind).tobytes())
-                    ids += some
+                    ids += some.to_pylist()
                     sizes += [len(e) // 4 for e in encoded]
         if not ids:
             store.delete_file(part)

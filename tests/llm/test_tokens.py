@@ -1,7 +1,9 @@
 import os
+import tracemalloc
 from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -62,3 +64,14 @@ def test_words_are_known_wherever_they_stand():
     known.encode(["word\nword word\nword"])
     # A word at the start of a line is no other word, and plain words skip the steps before the model.
     assert known.direct and set(known.pieces) == {"word", " word", "\n"}
+
+
+def test_known_words_take_little_room():
+    known = Encoder(os.path.join(FOLDER, "word_bpe_49k.json"))
+    # Made-up words, as many as a worker meets in some thousand documents.
+    words = ["".join(chr(97 + n // 26**i % 26) for i in range(5)) for n in range(100_000)]
+    tracemalloc.start()
+    known.encode([" ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)])
+    left, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert left + pa.total_allocated_bytes() < 10_000_000
