@@ -21,7 +21,6 @@ def components(edges: DataFrame) -> DataFrame:
         both = pairs.union(pairs.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = materialize(large)
         small = large.groupBy("a").agg(F.min("b").alias("least"))
         moved = large.join(small, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         pairs = materialize(moved.union(small.select("a", "least")).toDF("a", "b").distinct())

@@ -83,8 +83,9 @@ class Bands:
             slot = slot + step
             slot[slot >= slots] -= slots
 
-    def list_sets(self, sets: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Each set's bands as 64-bit keys, none for an empty set; and its parities, then one bit of every slot."""
+    def list_sets(self, sets: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+        """Each set's bands as 64-bit keys, none for an empty set; that no band can be left out; and
+        the set's parities, then one bit of every slot."""
         found = self.signatures(sets)
         banded = found[:, : self.bands * self.rows].reshape(len(sets), self.bands, self.rows)
         keys = np.tile(scramble(np.arange(1, self.bands + 1, dtype=np.uint64)), (len(sets), 1))
@@ -92,7 +93,8 @@ class Bands:
             keys = scramble(keys * ODD + banded[:, :, i])
         bits = np.zeros((len(sets), 64 * self.longs), bool)
         bits[:, : self.slots] = found & np.uint64(1)
-        return [k if len(s) else k[:0] for k, s in zip(keys, sets)], [
+        keys = [k if len(s) else k[:0] for k, s in zip(keys, sets)]
+        return keys, [np.zeros(len(k), np.int64) for k in keys], [
             np.append(parity(s), b) for s, b in zip(sets, np.packbits(bits, axis=1).view(np.uint64))]
 
     @property

@@ -34,8 +34,9 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 # Three integers each: about 30 MB. More are joined by a shuffle of the texts.
 _BROADCAST_ROWS = 1_000_000
 
-# The lists and the sketch of each of some sets.
-Listing = Callable[[list[np.ndarray]], tuple[list[np.ndarray], list[np.ndarray]]]
+# For each of some sets: its lists; for each list, how many of the set's lists with that same
+# number it can do without; and its sketch.
+Listing = Callable[[list[np.ndarray]], tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]]
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -98,13 +99,13 @@ def _described(texts: DataFrame, words: int, listing: Listing) -> DataFrame:
                 ids, versions, some = batch.slice(i, 500).columns
                 sets = [shingles(t, words) for t in some.to_pylist()]
                 same = [[int(scramble(s ^ np.uint64(x)).sum(dtype=np.uint64).astype(np.int64)) for s in sets] for x in (1, 2)]
-                keys, sketches = listing(sets)
+                keys, spare, sketches = listing(sets)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, versions, pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, same), long_lists(sketches), long_lists(keys)],
-                    names=["id", "version", "n", "same", "same2", "sketch", "keys"])
+                    [ids, versions, pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, same), long_lists(sketches), long_lists(keys), long_lists(spare)],
+                    names=["id", "version", "n", "same", "same2", "sketch", "keys", "spare"])
         pa.default_memory_pool().release_unused()  # the worker lives on and would keep it
 
-    rows = texts.mapInArrow(task, "id long, version long, n long, same long, same2 long, sketch array<long>, keys array<long>")
+    rows = texts.mapInArrow(task, "id long, version long, n long, same long, same2 long, sketch array<long>, keys array<long>, spare array<long>")
     return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -155,15 +156,27 @@ def join_uneven(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: s
     return rows.join(hot, [*keys]).unionByName(rest)
 
 
+def shared_lists(sets: DataFrame) -> DataFrame:
+    """``node`` and ``key`` of the lists in which sets meet, and ``central``, how much a set shares with others.
+
+    A set leaves the longest lists that it can do without. All sets see the same
+    order of lists, so similar ones still meet in one.
+    """
+    listed = sets.select("node", F.explode(F.arrays_zip("keys", "spare")).alias("list")).select("node", F.col("list.keys").alias("key"), "list.spare")
+    # Most lists have one member. A set is in many lists, so none has a large share.
+    shared = listed.withColumn("sharing", F.count("*").over(Window.partitionBy("key"))).where("sharing > 1")
+    longest = Window.partitionBy("node", "spare").orderBy(F.desc("sharing"), "key")
+    shared = shared.withColumn("central", F.sum("sharing").over(Window.partitionBy("node"))).withColumn("place", F.row_number().over(longest))
+    return shared.where("place > spare").select("node", "key", "central")
+
+
 def _linked(sets: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int, may_link: Callable[[str, str], Column]) -> DataFrame:
     """``node`` and ``component`` of the sets with links to others. The table ``sets`` is deleted after its last use."""
-    listed = sets.select("node", "keys").join(nodes.select("node"), "node", "left_semi").select("node", F.explode("keys").alias("key"))
-    # Most lists have one member. They are dealt once, to be counted and kept; a set is in many lists, so none has a large share.
-    meeting = materialize(listed.withColumn("sharing", F.count("*").over(Window.partitionBy("key"))).where("sharing > 1"))
+    meeting = materialize(shared_lists(sets.join(nodes.select("node"), "node", "left_semi")))
     discard(sets)
     # A list's head is its member that shares most with others: of a text and its copies, the text.
-    central = meeting.groupBy("node").agg(F.sum("sharing").alias("central"))
-    heads = meeting.join(central, "node").groupBy("key").agg(F.min(F.struct(-F.col("central"), "node")).alias("best"))
+    heads = meeting.groupBy("key").agg(F.min(F.struct(-F.col("central"), "node")).alias("best"), F.count("*").alias("sharing"))
+    heads = heads.where("sharing > 1")
     members = materialize(meeting.join(heads, "key").select("key", "node", F.col("best.node").alias("head")))
     discard(meeting)
 

@@ -6,7 +6,8 @@ A size-aware heavy-light join. Similar sets differ in few members, so:
   can share with them, and meet in a common subset;
 - heavy (large) sets are dealt into parts by hash, more than a similar set can
   differ in, and meet in the inverted list of an equal part. As enough parts are
-  equal, it does to list each set under its few smallest parts.
+  equal, it does to list each set under its rarest parts. So texts that have no more
+  than a frequent passage in common don't meet.
 
 The boundary is the largest size at which the subsets cost no more rows than the
 parts. Sets in the same list are candidates. Sizes and parity bits, more for larger
@@ -22,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .near_copies import ODD, group_texts, parity, scramble
+from .near_copies import ODD, differing_bits, group_texts, parity, scramble
 
 # A heavy group spans sizes up to this many times its smallest.
 _SPAN = 1.5
@@ -66,24 +67,25 @@ class Plan:
                 found.append(top)
         return tuple(found)
 
-    def keys(self, members: np.ndarray) -> np.ndarray:
-        """The lists that a set belongs to."""
+    def keys(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists that a set could belong to, and for each how many of its kind can be left out."""
         size, codes = len(members), scramble(members ^ ODD)
-        found = []
+        found, spare = [], []
         if 0 < size <= self.light:
             total = codes.sum(dtype=np.uint64)
             for lacking in range(self.missing(size) + 1):
                 gone = np.array([sum(int(codes[i]) for i in some) % (1 << 64) for some in combinations(range(size), lacking)], np.uint64)
                 found.append(scramble(np.uint64(total) - gone + np.full(1, size - lacking, np.uint64) * ODD))
+                spare.append(0)
         for largest in self.groups(size) if size else ():
             n = self.parts(largest)
             part = (members % np.uint64(n)).astype(np.int64)
             sums = np.zeros(n, np.uint64)
             np.add.at(sums, part, codes)
             used = np.flatnonzero(np.bincount(part, minlength=n))
-            listed = np.sort(scramble(sums[used] + scramble(used.astype(np.uint64) + np.uint64(largest << 20))))
-            found.append(listed[: self.apart(size, min(largest, 100 * size // self.percent)) + 1])
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+            found.append(scramble(sums[used] + scramble(used.astype(np.uint64) + np.uint64(largest << 20))))
+            spare.append(max(0, len(used) - 1 - self.apart(size, min(largest, 100 * size // self.percent))))
+        return np.concatenate([np.zeros(0, np.uint64), *found]), np.repeat(np.array(spare, np.int64), [len(x) for x in found])
 
 
 def sketch(members: np.ndarray) -> np.ndarray:
@@ -100,6 +102,8 @@ def may_link(one: str, two: str, percent: int) -> Column:
     length = F.least(F.size(a), F.size(b))
     folded = lambda x: F.transform(F.slice(x, 1, length), lambda v, i: v.bitwiseXOR(F.coalesce(F.get(x, i + length), F.lit(0))))
     bits = F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    # Most sketches have the least length, 8 integers. Comparing those one by one is many times faster.
+    bits = F.when(F.greatest(F.size(a), F.size(b)) == 8, differing_bits(one, two, range(8))).otherwise(bits)
     most = (100 - percent) * (F.col(f"{one}.n") + F.col(f"{two}.n"))
     return ((100 + percent) * F.abs(F.col(f"{one}.n") - F.col(f"{two}.n")) <= most) & ((100 + percent) * bits <= most)
 
@@ -110,8 +114,9 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
         raise ValueError("below a similarity of 50 in a hundred, small sets could miss each other")
     plan = Plan(percent)
 
-    def listing(sets: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        return list(map(plan.keys, sets)), list(map(sketch, sets))
+    def listing(sets: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+        listed = list(map(plan.keys, sets))
+        return [keys for keys, _ in listed], [spare for _, spare in listed], list(map(sketch, sets))
 
     return group_texts(docs, words, percent, listing, lambda one, two: may_link(one, two, percent), id_col, text_col)
 

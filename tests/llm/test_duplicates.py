@@ -115,6 +115,18 @@ def test_sketches_tell_large_sets_apart(spark):
     assert [r.may for r in told.collect()] == [may for _, _, may in pairs]
 
 
+def test_a_frequent_passage_brings_no_unlike_sets_together(spark):
+    rng, plan = np.random.default_rng(6), set_join.Plan(85)
+    new = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    passage, alike = new(40), new(100)
+    sets = [np.append(passage, new(60)) for _ in range(50)] + [np.append(alike[i : 95 + i], passage[:5]) for i in range(5)]
+    rows = [(i, *(x.view(np.int64).tolist() for x in plan.keys(s))) for i, s in enumerate(sets)]
+    found = near_copies.shared_lists(spark.createDataFrame(rows, "node long, keys array<long>, spare array<long>")).collect()
+    lists = {i: {r.key for r in found if r.node == i} for i in range(55)}
+    assert not any(lists[a] & lists[b] for a in range(50) for b in range(a))
+    assert all(lists[a] & lists[b] for a in range(50, 55) for b in range(50, a))
+
+
 def test_unlike_texts_of_a_batch_come_apart():
     rng = np.random.default_rng(5)
     pool = rng.integers(-1 << 63, 1 << 63, 30_000).tolist()
