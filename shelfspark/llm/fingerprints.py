@@ -7,27 +7,30 @@ that digest out of its other cells frees more of them, until the table is empty
 and the difference known. When that gets stuck, the digests are dealt out to
 twice as many tables and the comparison is tried again.
 
-The tables of a batch of documents are filled and taken apart together.
+Only DataFrame operations are used, and everything happens inside a document's row.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.common import materialize
-from .near_copies import scramble
 
-# Cells in each of a table's three rows; together they hold about 36 differences.
+# Cells in each of a table's three rows; together they hold about 36 differences. A long has a bit for each.
 _CELLS = 16
 _EXPECTED, _ROUNDS, _RETRIES = 24, 12, 6
 # Characters above which a line is cut into sentences.
 _LONG = 400
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def digests(text: Column) -> Column:
     """The different paragraphs of a text, hashed: lines that aren't blank, long ones by sentence.
 
@@ -37,91 +40,76 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(F.flatten(cut), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All digests of a column of lists, and the row of each."""
-    sizes = np.asarray(pc.fill_null(pc.list_value_length(column), 0))
-    return np.asarray(column.flatten()).view(np.uint64), np.repeat(np.arange(len(column)), sizes)
-
-
-class _Tables:
-    """Tables of cells with the count, the combined keys and the combined check sums of their digests."""
-
-    def __init__(self, tables: int) -> None:
-        self.n = np.zeros(tables * 3 * _CELLS, np.int64)
-        self.keys, self.checks = np.zeros((2, len(self.n)), np.uint64)
-
-    def add(self, table: np.ndarray, keys: np.ndarray, sign: np.ndarray | int) -> None:
-        """Add digests (sign 1) to their tables, or take them out (-1)."""
-        checks = scramble(keys)
-        for row in range(3):
-            at = (table * 3 + row) * _CELLS + ((keys >> np.uint64(20 * row)) % np.uint64(_CELLS)).astype(np.int64)
-            np.add.at(self.n, at, sign)
-            np.bitwise_xor.at(self.keys, at, keys)
-            np.bitwise_xor.at(self.checks, at, checks)
-
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """How many digests each table's difference holds, and whether it came apart."""
-        found = np.zeros(len(self.n) // (3 * _CELLS), np.int64)
-        for _ in range(_ROUNDS):
-            lone = np.flatnonzero((np.abs(self.n) == 1) & (self.checks == scramble(self.keys)))
-            if not len(lone):
-                break
-            # A digest can be alone in several cells of its table.
-            table, keys = lone // (3 * _CELLS), self.keys[lone]
-            order = np.lexsort((keys, table))
-            table, keys, sign = table[order], keys[order], self.n[lone][order]
-            new = np.append(True, (table[1:] != table[:-1]) | (keys[1:] != keys[:-1]))
-            self.add(table[new], keys[new], -sign[new])
-            found += np.bincount(table[new], minlength=len(found))
-        return found, ~((self.n != 0) | (self.keys != 0)).reshape(len(found), -1).any(axis=1)
-
-
-def _differences(a: pa.Array, b: pa.Array) -> np.ndarray:
-    """How many digests only one of two texts has, for each row."""
-    (keys_a, row_a), (keys_b, row_b) = _lists(a), _lists(b)
-    keys, rows, sign = np.concatenate([keys_a, keys_b]), np.concatenate([row_a, row_b]), np.repeat([1, -1], [len(keys_a), len(keys_b)])
-    # Enough tables for texts without a common paragraph, then twice as many at each retry.
-    tables = np.maximum(-(-np.bincount(rows, minlength=len(a)) // _EXPECTED), 1)
-    found, left = np.zeros(len(a), np.int64), np.arange(len(a))
-    for _ in range(_RETRIES + 1):
-        if not len(left):
-            return found
-        first = np.zeros(len(a), np.int64)
-        first[left] = np.cumsum(tables[left]) - tables[left]
-        cells = _Tables(int(tables[left].sum()))
-        cells.add(first[rows] + ((keys >> np.uint64(8)) % tables[rows].astype(np.uint64)).astype(np.int64), keys, sign)
-        counts, apart = cells.peel()
-        found[left] = np.add.reduceat(counts, first[left])
-        left = left[~np.logical_and.reduceat(apart, first[left])]
-        still = np.isin(rows, left)
-        keys, rows, sign = keys[still], rows[still], sign[still]
-        tables[left] *= 2
-    for row in left:
-        found[row] = len(np.setxor1d(keys[(rows == row) & (sign > 0)], keys[(rows == row) & (sign < 0)]))
-    return found
+def _entry(key: Column, sign: Column) -> Column:
+    """A digest to add to a table (sign 1) or take out (-1), with its check sum and a bit for each of its cells."""
+    place = lambda row: (F.shiftrightunsigned(key, 20 * row).bitwiseAND(F.lit(_CELLS - 1)) + row * _CELLS).cast("int")
+    bit = lambda row: F.call_function("shiftleft", F.lit(1).cast("long"), place(row))
+    cells = bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
+    return F.struct(key.alias("key"), F.xxhash64(key).alias("check"), cells.alias("cells"), sign.alias("sign"))
+
+
+def _entries(keys: Column, sign: int) -> Column:
+    return F.transform(keys, lambda k: _entry(k, F.lit(sign)))
+
+
+def _add(table: Column, entries: Column) -> Column:
+    """A table after some entries: cells of count, combined keys and combined check sums, one row after another."""
+    add = lambda c, e: F.struct((c["n"] + e["sign"]).alias("n"), c["keys"].bitwiseXOR(e["key"]).alias("keys"),
+                                c["checks"].bitwiseXOR(e["check"]).alias("checks"))
+    return _let(entries, lambda es: F.transform(table, lambda c, i: F.aggregate(F.filter(es, lambda e: F.getbit(e["cells"], i) == 1), c, add)))
+
+
+def _empty() -> Column:
+    none = F.lit(0).cast("long")
+    return F.array_repeat(F.struct(F.lit(0).alias("n"), none.alias("keys"), none.alias("checks")), 3 * _CELLS)
+
+
+def _peel(cells: Column) -> Column:
+    """How many digests a difference of tables holds, or null if it doesn't come apart."""
+    single = lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == F.xxhash64(c["keys"]))
+    # A digest can be alone in several cells.
+    lone = lambda cs: F.array_distinct(F.transform(F.filter(cs, single), lambda c: F.struct(c["keys"].alias("key"), (-c["n"]).alias("sign"))))
+    state = lambda cs, n: F.struct(cs.alias("cells"), n.alias("n"), lone(cs).alias("lone"))
+    taken = lambda s: _add(s["cells"], F.transform(s["lone"], lambda e: _entry(e["key"], e["sign"])))
+    step = lambda s, _: F.when(F.size(s["lone"]) > 0, _let(taken(s), lambda cs: state(cs, s["n"] + F.size(s["lone"])))).otherwise(s)
+    done = lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["keys"] != 0)), s["n"])
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), _let(cells, lambda cs: state(cs, F.lit(0))), step, done)
+
+
+def _halve(parts: Column, level: Column) -> Column:
+    """Deal each part's entries out to two, by a bit of their digests that no cell depends on."""
+    half = lambda part, bit: F.filter(part, lambda e: F.getbit(e["key"], 63 - level) == bit)
+    return F.flatten(F.transform(parts, lambda part: F.array(half(part, 0), half(part, 1))))
+
+
+def differences(a: Column, b: Column) -> Column:
+    """How many digests only one of two texts has; given as ``digests``."""
+    # Enough tables for texts without a common paragraph, then twice as many for those that get stuck.
+    levels = F.greatest(F.ceil(F.log2((F.size(a) + F.size(b) + 1) / _EXPECTED)), F.lit(0)).cast("int")
+    numbers = F.transform(F.array_repeat(F.lit(0), levels), lambda _, i: i)
+    parts = F.aggregate(numbers, F.array(F.concat(_entries(a, 1), _entries(b, -1))), _halve)
+    state = lambda parts, n, level: F.struct(parts.alias("parts"), n.cast("int").alias("n"), level.alias("level"))
+    counted = lambda parts: F.transform(parts, lambda p: F.struct(p.alias("part"), _peel(_add(_empty(), p)).alias("n")))
+    total = lambda tried: F.aggregate(tried, F.lit(0), lambda n, t: n + F.coalesce(t["n"], F.lit(0)))
+    stuck = lambda tried: F.transform(F.filter(tried, lambda t: t["n"].isNull()), lambda t: t["part"])
+    step = lambda s, _: F.when(F.size(s["parts"]) > 0, _let(counted(s["parts"]), lambda tried: state(
+        _halve(stuck(tried), s["level"]), s["n"] + total(tried), s["level"] + 1))).otherwise(s)
+    own = lambda part, sign: F.transform(F.filter(part, lambda e: e["sign"] == sign), lambda e: e["key"])
+    apart = lambda part: F.size(F.array_except(own(part, 1), own(part, -1))) + F.size(F.array_except(own(part, -1), own(part, 1)))
+    rest = lambda s: s["n"] + F.aggregate(s["parts"], F.lit(0), lambda n, part: n + apart(part))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_RETRIES)), state(parts, F.lit(0), levels), step, rest)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of the two texts' paragraphs that both have, from 0 to 1; given as ``digests``."""
-    @F.arrow_udf("long")
-    def differences(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(_differences(a, b))
-
-    both, apart = F.size(a) + F.size(b), differences(a, b)
-    return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))
+    both = F.size(a) + F.size(b)
+    return F.when(both == 0, 1.0).otherwise(_let(differences(a, b), lambda apart: (both - apart) / (both + apart)))
 
 
 def fingerprint(keys: Column) -> Column:
     """A text's table as a string: for each cell in use its place, count and combined keys."""
-    @F.arrow_udf("string")
-    def written(lists: pa.Array) -> pa.Array:
-        cells = _Tables(len(lists))
-        digests, rows = _lists(lists)
-        cells.add(rows, digests, 1)
-        tables = zip(cells.n.reshape(len(lists), -1).tolist(), cells.keys.reshape(len(lists), -1).tolist())
-        return pa.array([",".join(f"{i}:{n}:{k:X}" for i, (n, k) in enumerate(zip(*table)) if n) for table in tables], pa.string())
-
-    return written(keys)
+    cells = F.transform(_add(_empty(), _entries(keys, 1)), lambda c, i: F.when(c["n"] > 0, F.concat_ws(":", i, c["n"], F.hex(c["keys"]))))
+    return F.array_join(cells, ",")
 
 
 def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:

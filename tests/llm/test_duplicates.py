@@ -1,7 +1,6 @@
 import re
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfspark.llm import fingerprints, line_dedup, minhash, near_copies, set_join
@@ -127,12 +126,21 @@ def test_a_frequent_passage_brings_no_unlike_sets_together(spark):
     assert all(lists[a] & lists[b] for a in range(50, 55) for b in range(50, a))
 
 
-def test_unlike_texts_of_a_batch_come_apart():
+def test_unlike_texts_of_a_batch_come_apart(spark):
     rng = np.random.default_rng(5)
     pool = rng.integers(-1 << 63, 1 << 63, 30_000).tolist()
     pairs = [(pool[i : i + n], pool[i + n // 3 : i + n // 3 + m]) for i, n, m in [(0, 0, 0), (5, 1, 0), (9, 40, 35), *((i, i % 90, i % 70) for i in range(900)), (0, 20_000, 9_000)]]
-    found = fingerprints._differences(*(pa.array([p[i] for p in pairs], pa.list_(pa.int64())) for i in (0, 1)))
-    assert found.tolist() == [len(set(a) ^ set(b)) for a, b in pairs]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a array<long>, b array<long>").repartition(8)
+    found = {r.i: r.apart for r in rows.select("i", fingerprints.differences(F.col("a"), F.col("b")).alias("apart")).collect()}
+    assert [found[i] for i in range(len(pairs))] == [len(set(a) ^ set(b)) for a, b in pairs]
+
+
+def test_fingerprints_need_no_python_in_tasks(spark):
+    keys = fingerprints.digests(F.col("text"))
+    found = spark.range(9).select(F.concat_ws("\n", "id", F.lit("a")).alias("text")).select(
+        fingerprints.fingerprint(keys).alias("own"), fingerprints.likeness(keys, F.array(F.xxhash64(F.lit("a")))).alias("near"))
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.near for r in found.collect()} == {0.5}
 
 
 def test_signatures_estimate_similarity():
